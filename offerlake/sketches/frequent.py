@@ -1,0 +1,36 @@
+"""The values that fill the most rows, found with mergeable frequent-items sketches."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sketches are merged in two levels, so that no task has to take in one from every split of the input.
+_MERGE_GROUPS = 512
+
+
+def frequent_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0.001) -> DataFrame:
+    """For each text column, the values in at least `share` of the rows, from a single scan.
+
+    A sketch tracks `10 / share` values and so errs by less than 0.3 times the threshold. No frequent
+    value is missed, and none is reported that has under half the threshold.
+    """
+    tracked, reported = math.ceil(10 / share), math.ceil(2 / share)
+    merged = (
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("_rows"),
+            *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in dimensions],
+        )
+        .selectExpr(
+            "sum(_rows) AS _rows",
+            *[f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}" for name in dimensions],
+        )
+    )
+    return (
+        merged.unpivot("_rows", list(dimensions), "dimension", "leaders")
+        .selectExpr("dimension", "inline(leaders) AS (value, estimated_rows)", "_rows")
+        .where(F.isnotnull("value") & (F.col("estimated_rows") >= 0.9 * share * F.col("_rows")))
+        .drop("_rows")
+    )

@@ -1,0 +1,23 @@
+"""Bringing a new stream job up to date from an archived table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlake.streaming.job import StreamJob
+
+
+def replay(job: StreamJob, archive: DataFrame, deliveries: int = 2) -> DataFrame:
+    """Feed an archive to a job in order of arrival, and return the job's result.
+
+    The rows are landed unchanged in `deliveries` parts of about equal size, in the folder `landing` below
+    the job's path. The job stops after each part and resumes from its checkpoint for the next.
+    """
+    landing, arrival = f"{job.path}/landing", F.unix_micros("landed_at")
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    limits = archive.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    waiting = archive
+    for limit in sorted(set(limits)):
+        waiting.where(arrival <= limit).write.parquet(landing, mode="append")
+        job.catch_up(landing)
+        waiting = archive.where(arrival > limit)
+    return job.result()
