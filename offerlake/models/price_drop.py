@@ -1,7 +1,11 @@
 """Buy now or wait: will an item be seen cheaper within a week?
 
 The model is trained by going back in time. Each of several earlier days serves as a trial cutoff whose
-following week is already known. Using many of them keeps one sale from setting the base rate.
+following week is already known.
+
+A site-wide sale must not be mistaken for something about single items. Each feature is therefore taken
+relative to its cutoff's mean, and training is told how the whole market moved in the following week.
+The forecast is for a market that stays level.
 """
 
 from datetime import datetime
@@ -63,6 +67,7 @@ def _examples(sightings: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy("item_id", "cutoff")
         .agg(
             F.expr("min(low) FILTER (WHERE day >= cutoff) AS coming_low"),
+            F.expr("avg(log1p(close)) FILTER (WHERE day >= cutoff) AS coming_log_price"),
             *[F.expr(f"{value} FILTER (WHERE day < cutoff) AS {name}") for name, value in past.items()],
         )
         .where("last_price IS NOT NULL")
@@ -71,6 +76,8 @@ def _examples(sightings: DataFrame, cutoff: datetime) -> DataFrame:
             "cutoff",
             "last_price",
             "double(coalesce(coming_low < last_price, false)) AS dropped",
+            # Bounded, so that a misread price cannot move the market.
+            "tanh(5 * (coming_log_price - log1p(last_price))) AS coming_move",
             *[f"{value} AS {name}" for name, value in _FEATURES.items()],
         )
     )
@@ -79,14 +86,22 @@ def _examples(sightings: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_price_drop(sightings: DataFrame, cutoff: datetime) -> DataFrame:
     """A `drop_probability` for each item observed in the week before `cutoff`, from earlier sightings only."""
     examples = materialize(_examples(sightings, cutoff))
-    trials, today = examples.where("cutoff < 0"), examples.where("cutoff = 0")
-    count, drops = trials.selectExpr("count(*)", "count_if(dropped = 1)").first()
+    count, drops = examples.where("cutoff < 0").selectExpr("count(*)", "count_if(dropped = 1)").first()
+    # One row per cutoff, and their number is fixed.
+    market = examples.groupBy("cutoff").agg(
+        F.struct(*[F.avg(name).alias(name) for name in _FEATURES]).alias("mean"),
+        F.zeroifnull(F.avg("coming_move")).alias("market_move"),
+    )
+    relative = examples.join(F.broadcast(market), "cutoff").withColumns(
+        {name: F.expr(f"{name} - mean.{name}") for name in _FEATURES}
+    )
+    trials, today = relative.where("cutoff < 0"), relative.where("cutoff = 0")
 
     # Without both outcomes to learn from, the smoothed base rate is all that can be said.
     probability = F.lit((drops + 1) / (count + 2))
     if 0 < drops < count:
         stages = [
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=[*_FEATURES, "market_move"], outputCol="features"),
             LogisticRegression(labelCol="dropped", regParam=0.001, maxIter=30, tol=1e-4),
         ]
         today = Pipeline(stages=stages).fit(trials).transform(today)

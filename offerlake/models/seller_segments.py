@@ -28,7 +28,7 @@ def seller_profiles(history: DataFrame) -> DataFrame:
 def segment_sellers(history: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Each seller's profile and `segment`, by k-means on the standardised profiles."""
     profiles = materialize(seller_profiles(history))
-    if profiles.isEmpty():
+    if profiles.select(_TRAITS).distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=_TRAITS, outputCol="traits").transform(profiles)
     scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)

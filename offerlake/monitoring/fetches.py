@@ -15,8 +15,7 @@ from offerlake.operators.skew import with_group_values
 from offerlake.operators.timeline import look_back
 from offerlake.schemas import ATTEMPT_ID, PAGE_ID
 
-# A slice of a source's attempts spans this many page numbers and this many attempt numbers.
-_SLICE_WIDTH = 256
+_ATTEMPTS_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
         distinct,
         ["execution_id", "source_index"],
         ["page", "attempt"],
-        F.expr(f"struct(floor(page / {_SLICE_WIDTH}), floor(attempt / {_SLICE_WIDTH}))"),
+        F.struct("page", F.floor(F.col("attempt") / _ATTEMPTS_PER_SLICE)),
         before=latest("page", "attempt", ended.alias("ended"), is_transient().alias("transient")),
     )
     pause = started - F.col("before.ended")

@@ -1,8 +1,9 @@
 """Learning replacement selectors after a layout change.
 
 Most items outlive a layout, so the history says what their cards ought to show. A replacement is a
-selector that reads such known values on cards that have lost a field, and that does not contradict the
-present selector on cards where that one still works.
+selector that reads such known values on cards that have lost a field, and that seldom matches on cards
+where the present selector still works. The second test keeps an undiscounted card's price from being
+taken for its missing previous price.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,19 +65,19 @@ def propose_selectors(
     history: DataFrame,
     selectors: Selectors = DEFAULT_SELECTORS,
     min_confirmed: int = 3,
-    max_conflict_share: float = 0.02,
+    max_overlap: float = 0.1,
 ) -> DataFrame:
     """The best replacement for each field that has lost its selector, with the evidence for it.
 
-    `recovered_cards` lack the field and get a value from the proposal, and `confirmed_cards` get one
-    that the history knows for their item. `extended_selector` accepts both layouts and can be passed to
-    `Selectors` under the name of the field.
+    `recovered_cards` lack the field and get a value from the proposal, `confirmed_cards` get one that
+    the history knows for their item, and on `overlapping_cards` both selectors match. `extended_selector`
+    accepts both layouts and can be passed to `Selectors` under the name of the field.
     """
     readings = _readings(pages, selectors)
-    conflicts = (
+    overlaps = (
         readings.groupBy("selector")
-        .agg(*[F.expr(f"count_if(present.{field} != text) AS {field}") for field in _FIELDS])
-        .unpivot("selector", _FIELDS, "field", "conflicting_cards")
+        .agg(*[F.count(f"present.{field}").alias(field) for field in _FIELDS])
+        .unpivot("selector", _FIELDS, "field", "overlapping_cards")
     )
     lost = names_where({field: F.isnull(f"present.{field}") for field in _FIELDS})
     evidence = (
@@ -92,9 +93,9 @@ def propose_selectors(
             F.min("first").alias("first_seen_at"),
             F.max("last").alias("last_seen_at"),
         )
-        .join(conflicts, ["field", "selector"])
+        .join(overlaps, ["field", "selector"])
         .where(F.col("confirmed_cards") >= min_confirmed)
-        .where(F.col("conflicting_cards") <= max_conflict_share * F.col("confirmed_cards"))
+        .where(F.col("overlapping_cards") <= max_overlap * F.col("recovered_cards"))
     )
     present = F.create_map(*[F.lit(text) for field in _FIELDS for text in (field, getattr(selectors, field))])
     best_first = [F.desc("confirmed_cards"), F.length("selector"), "selector"]
@@ -104,7 +105,7 @@ def propose_selectors(
         F.concat_ws(", ", present[F.col("field")], "selector").alias("extended_selector"),
         "recovered_cards",
         "confirmed_cards",
-        "conflicting_cards",
+        "overlapping_cards",
         "first_seen_at",
         "last_seen_at",
     )

@@ -17,16 +17,17 @@ def frequent_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0
     value is missed, and none is reported that has under half the threshold.
     """
     tracked, reported = math.ceil(10 / share), math.ceil(2 / share)
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in dimensions]
+    leaders = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}")
+        for name in dimensions
+    ]
     merged = (
         rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("_rows"),
-            *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in dimensions],
-        )
-        .selectExpr(
-            "sum(_rows) AS _rows",
-            *[f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported}) AS {name}" for name in dimensions],
-        )
+        .agg(F.count("*").alias("_rows"), *sketches)
+        # Spark cannot combine zero sketches. With a constant key, an empty input gives no group to combine.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *leaders)
     )
     return (
         merged.unpivot("_rows", list(dimensions), "dimension", "leaders")

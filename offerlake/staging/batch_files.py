@@ -14,15 +14,16 @@ from offerlake.schemas import LINE_ID
 
 def read_batch_files(spark: SparkSession, inbox: str) -> DataFrame:
     """Every `line` of the inbox with its run, `run_ts` and `line_no`. Files are split like any others."""
-    lines = (
-        spark.read.schema("value string, run string")
-        .text(inbox, lineSep="\n")
-        .selectExpr(
-            "run",
-            "value AS line",
-            "struct(_metadata.file_name, _metadata.file_block_start) AS split",
-            "monotonically_increasing_id() AS place",
-        )
+    files = spark.read.text(inbox, lineSep="\n")
+    if "run" not in files.columns:
+        if not files.isEmpty():
+            raise ValueError(f"the files in {inbox} lie in no run folder")
+        files = files.withColumn("run", F.lit(None).cast("string"))
+    lines = files.selectExpr(
+        "run",
+        "value AS line",
+        "struct(_metadata.file_name, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS place",
     )
     return look_back(lines, ["run"], ["place"], F.col("split"), before=row_count()).selectExpr(
         "substring(run, instr(run, '_') + 1) AS execution_id",
