@@ -34,8 +34,11 @@ def _existing_history(path: str) -> HistoryTable:
 def collect(args: argparse.Namespace) -> int:
     """Merge the real promotions of landed pages into the history, and report on each run."""
     spark, settings = build_session(), CollectSettings(args.sources, args.max_pages)
-    categories, persist = _categories(spark, args.categories), not args.dry_run
-    reports = ingest(spark, args.pages, args.history, args.reports, categories, settings, persist, args.limit)
+    if not (args.history or args.dry_run):
+        raise SystemExit("give either --history or --dry-run")
+    history = HistoryTable(spark, args.history) if not args.dry_run else None
+    categories = _categories(spark, args.categories)
+    reports = ingest(spark, args.pages, history, args.reports, categories, settings, not args.dry_run, args.limit)
     reports.select("summary.*").show()
     return 0
 
@@ -50,7 +53,8 @@ def follow(args: argparse.Namespace) -> int:
 
 def upsert(args: argparse.Namespace) -> int:
     """Merge an inbox of JSON batches into the history, refusing bad batches whole."""
-    upsert_batches(build_session(), args.inbox, args.history, args.reports).show()
+    spark = build_session()
+    upsert_batches(spark, args.inbox, HistoryTable(spark, args.history), args.reports).show()
     return 0
 
 

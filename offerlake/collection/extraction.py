@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.markup import Field, card_fields
+from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import use_all_cores
 from offerlake.schemas import CARD_ID
 
@@ -75,4 +76,4 @@ def read_cards(pages: DataFrame, selectors: Selectors = DEFAULT_SELECTORS) -> Da
 
 def extract_cards(pages: DataFrame, selectors: Selectors = DEFAULT_SELECTORS) -> DataFrame:
     """Every distinct card of the pages as raw strings, numbered from 0 in document order."""
-    return read_cards(pages, selectors).where("card_index IS NOT NULL").dropDuplicates(CARD_ID)
+    return read_cards(pages, selectors).where("card_index IS NOT NULL").transform(drop_copies, CARD_ID)

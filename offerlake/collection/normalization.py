@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from offerlake.functions import cards as card_rules
 from offerlake.functions import money
 from offerlake.functions.columns import ColumnOrName
-from offerlake.functions.text import empty_to_null, stripped
+from offerlake.functions.text import empty_to_null, has_text, stripped
+from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import lookup_join
 from offerlake.schemas import CARD_ID, OFFER
 from offerlake.sources.scratch import cached
@@ -27,7 +28,7 @@ def reject_reason(
 ) -> Column:
     """Why a raw card cannot become an offer; null if it can."""
     return (
-        F.when(stripped(title).isNull(), "no_title")
+        F.when(~has_text(title), "no_title")
         .when(empty_to_null(url).isNull(), "no_url")
         .when(card_rules.item_id(url).isNull(), "no_item_id")
         .when(money.parse_price(price_fraction, F.lit("")).isNull(), "no_price")
@@ -107,7 +108,7 @@ def normalize_offers(
     cards: DataFrame, categories: DataFrame, marketplace: str = MARKETPLACE, currency: str = CURRENCY
 ) -> DataFrame:
     """One offer per distinct valid card, discounted or not."""
-    valid = type_cards(cards.dropDuplicates(CARD_ID), marketplace, currency).where("reason IS NULL")
+    valid = type_cards(drop_copies(cards, CARD_ID), marketplace, currency).where("reason IS NULL")
     return assign_categories(valid, categories).select(PLACED_OFFER)
 
 
@@ -116,7 +117,7 @@ def quarantine_cards(cards: DataFrame, valid_path: str, quarantine_path: str) ->
 
     Rejected cards keep all their raw fields, so they can be read again once the fault is understood.
     """
-    with cached(validate_offers(cards.dropDuplicates(CARD_ID))) as judged:
+    with cached(validate_offers(drop_copies(cards, CARD_ID))) as judged:
         judged.where("reason IS NULL").drop("reason").write.parquet(valid_path, mode="overwrite")
         judged.where("reason IS NOT NULL").write.parquet(quarantine_path, mode="overwrite")
     return cards.sparkSession.read.schema(judged.schema).parquet(quarantine_path)

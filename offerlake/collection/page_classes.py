@@ -1,15 +1,15 @@
 """Telling good pages from failed, empty and walled ones, so that a login wall is never a quiet success."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.collection.extraction import DEFAULT_SELECTORS, Selectors, read_cards
 from offerlake.collection.normalization import CURRENCY, MARKETPLACE, type_cards
+from offerlake.functions.columns import any_of
 from offerlake.functions.http import succeeded
+from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import CARD_ID, PAGE_ID
 
 # Substrings by which the marketplace's login wall shows in a final URL or a body.
@@ -24,7 +24,7 @@ WALL_MARKERS = (
 def carries_marker(markers: Sequence[str] = WALL_MARKERS) -> Column:
     """Whether a page's final URL or raw body holds any of the markers, in the same case."""
     found = [F.col(text).contains(marker) for text in ("final_url", "html") for marker in markers]
-    return F.coalesce(reduce(operator.or_, found, F.lit(False)), F.lit(False))
+    return F.coalesce(any_of(found), F.lit(False))
 
 
 def inspect_pages(
@@ -43,7 +43,7 @@ def inspect_pages(
     return (
         type_cards(cards, marketplace, currency)
         .withColumn("is_offer", succeeded() & F.col("reason").isNull())
-        .dropDuplicates(CARD_ID)
+        .transform(drop_copies, CARD_ID)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlake.collection import extraction, normalization, page_classes, pagination, runs
 from offerlake.collection.reextraction import reextract_changed_pages
 from offerlake.functions.money import is_promotion
+from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import CARD_FIELDS, CARD_ID, CARDS, PAGE_ID
 from offerlake.sources import pages
 from offerlake.sources.scratch import Scratch
@@ -25,7 +26,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.scan_pages(spark, table_path(data_dir, "offer_pages"))
         .withColumn("html_bytes", F.octet_length("html").cast("long"))
         .select(*PAGE_ID, "source", "run_ts", "collected_at", "status", "final_url", "html_bytes")
-        .dropDuplicates(PAGE_ID)
+        .transform(drop_copies, PAGE_ID)
     )
 
 
@@ -40,7 +41,7 @@ def parse_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "offer_cards")
         .transform(normalization.normalize_prices)
-        .dropDuplicates(CARD_ID)
+        .transform(drop_copies, CARD_ID)
         .transform(normalization.derive_discounts)
         .select(*CARD_ID, "price", "original_price", is_promotion().alias("is_promotion"), "discount_percent")
     )
@@ -48,7 +49,7 @@ def parse_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_card_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item id, title, seller, picture and promotion badge of every card."""
-    cleaned = normalization.clean_fields(read_table(spark, data_dir, "offer_cards").dropDuplicates(CARD_ID))
+    cleaned = normalization.clean_fields(read_table(spark, data_dir, "offer_cards").transform(drop_copies, CARD_ID))
     return cleaned.select(*CARD_ID, "item_id", "title", "seller", "image_url", "promotion_type")
 
 

@@ -1,18 +1,37 @@
 """Reading archived pages again after the site has changed its layout."""
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.collection.extraction import Selectors
 from offerlake.collection.normalization import normalize_offers, valid_cards
 from offerlake.functions.cards import seller_name
+from offerlake.functions.columns import all_of, any_of
 from offerlake.functions.http import succeeded
+from offerlake.functions.markup import Selector
 from offerlake.functions.money import is_promotion, parse_price
+from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import use_all_cores
 from offerlake.schemas import PAGE_ID
 from offerlake.sources.scratch import materialize
 
 _COUNTS = ("offers", "promotions", "sellers")
+_ESCAPED_CLASS = r"""(?i)class\s*=\s*("[^"&]*+|'[^'&]*+|[^\s>&]*+)&"""
+
+
+def _may_differ(old: Selectors, new: Selectors) -> Column:
+    """A cheap test that spares most pages the parser.
+
+    The sets can only disagree on a page that names all classes of a selector path that just one of them
+    has, or that spells a class name with an entity.
+    """
+    pairs = zip(astuple(old), astuple(new), strict=True)
+    paths = {path for before, after in pairs for path in Selector(before).paths ^ Selector(after).paths}
+    html = F.col("html")
+    named = any_of(all_of(html.contains(name) for _, classes in path for name in classes) for path in paths)
+    return named | html.rlike(_ESCAPED_CLASS)
 
 
 def _counts(offers: str) -> Column:
@@ -37,12 +56,12 @@ def reextract_changed_pages(
     """
     carried = [*PAGE_ID, "run_ts", "source", "collected_at"]
     changed = materialize(
-        use_all_cores(pages.where(succeeded()))
+        use_all_cores(pages.where(succeeded() & _may_differ(old, new)))
         .select(*carried, old.cards().alias("old_cards"), new.cards().alias("cards"))
         .withColumns({"old": valid_cards("old_cards"), "new": valid_cards("cards")})
         .select(*carried, "cards", _counts("old").alias("old"), _counts("new").alias("new"))
         .where("old != new")
-        .dropDuplicates(PAGE_ID)
+        .transform(drop_copies, PAGE_ID)
     )
     cards = changed.select(*carried, F.posexplode("cards").alias("card_index", "card"))
     offers = normalize_offers(cards.select(*carried, "card_index", "card.*"), categories)

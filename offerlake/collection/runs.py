@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.collection.normalization import PLACED_OFFER, add_dedupe_keys, derive_discounts
 from offerlake.functions.money import is_promotion
-from offerlake.operators.ranking import top_per_group
+from offerlake.operators.ranking import drop_copies, top_per_group
 from offerlake.schemas import CARD_ID, PAGE_ID
 
 DEFAULT_SAMPLE_SIZE = 5
@@ -26,7 +26,7 @@ def keep_real_promotions(offers: DataFrame) -> DataFrame:
 
 def collected_offers(sightings: DataFrame) -> DataFrame:
     """What each run collected: its distinct sightings, keyed and deduplicated, discounted or not."""
-    keyed = add_dedupe_keys(sightings.dropDuplicates(CARD_ID))
+    keyed = add_dedupe_keys(drop_copies(sightings, CARD_ID))
     return derive_discounts(dedupe_first_seen(keyed)).select(PLACED_OFFER)
 
 
@@ -46,16 +46,10 @@ def sample_run(promotions: DataFrame, size: int = DEFAULT_SAMPLE_SIZE) -> DataFr
 
 def page_yield(sightings: DataFrame) -> DataFrame:
     """Per page, how many offers it showed and how many of them were new to the run."""
-    key = ["marketplace", "item_id", "price"]
-    cards = sightings.select(*CARD_ID, *key).distinct()
-    per_key = cards.groupBy(*PAGE_ID, *key).agg(F.count("*").alias("found"))
-    first_pages = (
-        per_key.groupBy("execution_id", *key)
-        .agg(F.min(F.struct("source_index", "page", F.col("found").alias("new"))).alias("first"))
-        .select("execution_id", "first.*")
-    )
+    found = add_dedupe_keys(sightings).select(*CARD_ID, "dedupe_key").distinct()
+    new = dedupe_first_seen(found).withColumn("is_new", F.lit(True))
     return (
-        per_key.unionByName(first_pages, allowMissingColumns=True)
+        found.unionByName(new, allowMissingColumns=True)
         .groupBy(PAGE_ID)
-        .agg(F.sum("found").alias("found"), F.zeroifnull(F.sum("new")).alias("new"))
+        .agg((F.count("*") - F.count("is_new")).alias("found"), F.count("is_new").alias("new"))
     )

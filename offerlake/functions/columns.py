@@ -1,6 +1,8 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names of the conditions that hold."""
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))

@@ -18,11 +18,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A Unicode noncharacter, reserved for a program's own use.
 _MARK = "\ufdd0"
 
-# From the end of the last match, skip strings and punctuation up to the next number that is a value.
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
-)
+# A quote that follows a letter is neither escaped nor the start of a string, so before a colon it ends a key.
+_NUMBER_AFTER_KEY = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
 
 
 def json_object(line: ColumnOrName, fields: Sequence[str]) -> Column:
@@ -37,8 +34,8 @@ def json_object(line: ColumnOrName, fields: Sequence[str]) -> Column:
 
 
 def mark_numbers(line: ColumnOrName) -> Column:
-    """The line with each bare number made a marked string, so that it is read digit for digit."""
-    return F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    """The line with each numeric field made a marked string, so that it is read digit for digit."""
+    return F.regexp_replace(line, _NUMBER_AFTER_KEY, f'":"{_MARK}$1"')
 
 
 def was_number(value: Column) -> Column:

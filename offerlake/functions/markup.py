@@ -2,13 +2,16 @@
 
 Broken markup is never an error: a stray end tag is ignored, an unclosed element ends with its parent
 or the document, and a tag that is cut short is dropped.
+
+Which selectors an element matches depends only on the tags and classes around it, and listing pages
+repeat a few such nestings endlessly. Each nesting is therefore judged once, and remembers where each tag
+leads from it, so that reading a page is mostly one dictionary lookup per tag.
 """
 
 import re
 import sys
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -29,34 +32,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-            | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
+    r"""(<(?: (?i:script)(?=[\s/>])(?:[^<]++|<(?!/(?i:script)))*+[^>]*+>?
+            | (?i:style)(?=[\s/>])(?:[^<]++|<(?!/(?i:style)))*+[^>]*+>?
+            | /?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?
+            | !--.*?(?:-->|\Z)
             | [!?][^>]*+>? ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
-_STEP = re.compile(r"([a-zA-Z][\w-]*)?((?:\.[\w-]+)*)")
-
-
-class Tag(NamedTuple):
-    name: str
-    attributes: dict[str, str]
-    classes: frozenset[str]
-    closing: bool
-    empty: bool
-
-
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element, with its text as a range of the page's text nodes."""
-
-    tag: Tag
-    parent: "Element | None"
-    text_start: int
-    text_end: int | None
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
+_SELECTOR_STEP = re.compile(r"([a-zA-Z][\w-]*)?((?:\.[\w-]+)*)")
 
 
 class Field(NamedTuple):
@@ -66,148 +51,141 @@ class Field(NamedTuple):
     attribute: str | None = None
 
 
-class Step(NamedTuple):
-    """One `tag.class` part of a selector."""
-
-    name: str
-    classes: frozenset[str]
-
-    def accepts(self, name: str, classes: frozenset[str]) -> bool:
-        return self.classes <= classes and self.name in ("", name)
-
-
-def _alternatives(selector: str) -> list[list[Step]]:
-    """The alternatives of a selector such as `.old .price, div.new .price`, innermost step first."""
-    paths = [[_STEP.fullmatch(step) for step in reversed(path.split())] for path in selector.split(",")]
-    if not all(path and all(path) for path in paths):
-        raise ValueError(f"{selector!r}: only tags, classes, descendants and commas are supported")
-    return [[Step((m[1] or "").lower(), frozenset(m[2].split(".")[1:])) for m in path] for path in paths]
-
-
-def _read_tag(markup: str) -> Tag | None:
-    """The tag that a piece of markup is; None for comments, declarations, scripts and styles."""
-    match = _TAG_NAME.match(markup)
-    if not match or markup[-1] != ">" or (name := match[1].lower()) in ("script", "style"):
-        return None
-    found = _ATTRIBUTE.findall(markup, match.end())
-    attributes = {key.lower(): unescape("".join(value)) for key, *value, _ in reversed(found) if key}
-    empty = name in _VOID or bool(found and found[-1][-1])
-    return Tag(name, attributes, frozenset(attributes.get("class", "").split()), markup[1] == "/", empty)
-
+@dataclass(slots=True, eq=False)
+class Nesting:
+    """An element's tag and classes, with those of its ancestors."""
+
+    name: str = ""
+    classes: frozenset[str] = frozenset()
+    parent: "Nesting | None" = None
+    depth: int = 0
+    is_card: bool = False
+    # What an element here supplies to the cards around it: names, each with an attribute or None for text.
+    supplies: list[tuple[str, str | None]] = field(default_factory=list)
+    children: dict[tuple[str, str], "Nesting"] = field(default_factory=dict)
+    moves: dict[str, tuple] = field(default_factory=dict)
+
+
+class Selector:
+    """A CSS selector made of tags, classes, descendants and commas, such as `.old .price, div.new .price`."""
+
+    def __init__(self, text: str):
+        paths = [[_SELECTOR_STEP.fullmatch(step) for step in path.split()] for path in text.split(",")]
+        if not all(path and all(path) for path in paths):
+            raise ValueError(f"{text!r}: only tags, classes, descendants and commas are supported")
+        self.paths = {
+            tuple(((step[1] or "").lower(), frozenset(step[2].split(".")[1:])) for step in path) for path in paths
+        }
 
-def _read_page(html: str, read_tag: Callable[[str], Tag | None]) -> tuple[list[Element], list[str]]:
-    """A page's elements and non-empty text nodes, both in document order."""
-    elements, texts, innermost = [], [], None
-    pieces = _MARKUP.split(html) + [""]
-    for text, tag in zip(pieces[::2], map(read_tag, pieces[1::2]), strict=True):
-        if text and (text := unescape(text).strip(WHITE_SPACE)):
-            texts.append(text)
-        if tag is None:
-            continue
-        if tag.closing:
-            opener = innermost
-            while opener and opener.tag.name != tag.name:
+    def matches(self, element: Nesting) -> bool:
+        for path in self.paths:
+            steps, here = list(path), element
+            while steps and here:
+                name, classes = steps[-1]
+                if classes <= here.classes and name in ("", here.name):
+                    steps.pop()
+                elif here is element:
+                    break
+                here = here.parent
+            if not steps:
+                return True
+        return False
+
+
+@dataclass
+class _CardReader:
+    card: Selector
+    supplies: Callable[[Nesting], list[tuple[str, str | None]]]
+
+    def read(self, pages: pa.Array) -> Iterator[list[dict[str, str | None]]]:
+        document = Nesting()
+        for html in pages:
+            yield self._read_page(document, _MARKUP.split(html.as_py() or ""))
+
+    def _move(self, here: Nesting, markup: str) -> tuple[Nesting, Nesting | None, dict[str, str] | None]:
+        """Where a piece of markup leads, and the element that it opens with its attributes, if any."""
+        tag = _TAG_NAME.match(markup)
+        if not tag or markup[-1] != ">" or (name := tag[1].lower()) in ("script", "style"):
+            return here, None, None
+        if markup[1] == "/":
+            opener = here
+            while opener and opener.name != name:
                 opener = opener.parent
-            while opener and opener.text_end is None:
-                innermost.text_end = len(texts)
-                innermost = innermost.parent
-        elif tag.empty:
-            elements.append(Element(tag, innermost, len(texts), len(texts)))
-        else:
-            innermost = Element(tag, innermost, len(texts), None)
-            elements.append(innermost)
-    return elements, texts
-
-
-def _lies_under(element: Element, steps: list[Step]) -> bool:
-    for step in steps:
-        element = element.parent
-        while element and not step.accepts(element.tag.name, element.tag.classes):
-            element = element.parent
-        if element is None:
-            return False
-    return True
-
-
-def _matcher(paths: list[tuple[str, list[Step]]]) -> Callable[[Element], list[str]]:
-    """A function giving the labels of the selector paths that an element matches."""
-
-    @lru_cache(maxsize=4096)
-    def ending_in(name: str, classes: frozenset[str]) -> list[tuple[str, list[Step]]]:
-        return [(label, path[1:]) for label, path in paths if path[0].accepts(name, classes)]
-
-    def labels(element: Element) -> list[str]:
-        candidates = ending_in(element.tag.name, element.tag.classes)
-        return candidates and [label for label, outer in candidates if _lies_under(element, outer)]
-
-    return labels
-
-
-def _map_cards(pages: pa.Array, card_paths: list[list[Step]], describe: Callable) -> list[list]:
-    """For each page, `describe(descendants, text nodes)` of each of its cards."""
-    read_tag = lru_cache(maxsize=4096)(_read_tag)
-    is_card = _matcher([("card", path) for path in card_paths])
-    described = []
-    for html in pages:
-        elements, texts = _read_page(html.as_py() or "", read_tag)
-        cards, cards_around = [], {None: ()}
-        for element in elements:
-            cards_around[element] = around = cards_around[element.parent]
-            for descendants in around:
-                descendants.append(element)
-            if is_card(element):
-                cards.append([])
-                cards_around[element] = (*around, cards[-1])
-        described.append([describe(descendants, texts) for descendants in cards])
-    return described
+            return here.moves.setdefault(markup, (opener.parent if opener else here, None, None))
 
-
-def _value(element: Element, attribute: str | None, texts: list[str]) -> str | None:
-    if attribute:
-        return element.tag.attributes.get(attribute)
-    return " ".join(texts[element.text_start : element.text_end]) or None
+        found = _ATTRIBUTE.findall(markup, tag.end())
+        attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in found[::-1]}
+        kind = (name, attributes.get("class", ""))
+        element = here.children.get(kind)
+        if element is None:
+            element = here.children[kind] = Nesting(name, frozenset(kind[1].split()), here, here.depth + 1)
+            element.is_card, element.supplies = self.card.matches(element), self.supplies(element)
+        # A final slash closes the element, unless it belongs to an unquoted attribute value.
+        empty = name in _VOID or (markup[-2] == "/" and not (found and found[-1][-1].endswith("/")))
+        return here.moves.setdefault(markup, (here if empty else element, element, attributes))
+
+    def _read_page(self, here: Nesting, pieces: list[str]) -> list[dict[str, str | None]]:
+        """The cards of a page whose pieces are text and markup in turn."""
+        cards, open_cards, open_texts = [], [], []
+        for index in range(1, len(pieces), 2):
+            here, opened, attributes = here.moves.get(pieces[index]) or self._move(here, pieces[index])
+            if opened is None:
+                while open_texts and open_texts[-1][0] > here.depth:
+                    _, card, name, start = open_texts.pop()
+                    card[name] = _text(pieces[start:index:2])
+                while open_cards and open_cards[-1][0] > here.depth:
+                    open_cards.pop()
+                continue
+            for name, attribute in opened.supplies:
+                for _, card in open_cards:
+                    if name not in card:
+                        card[name] = attributes.get(attribute)
+                        if attribute is None and opened is here:
+                            open_texts.append((here.depth, card, name, index + 1))
+            if opened.is_card:
+                cards.append({})
+                if opened is here:
+                    open_cards.append((here.depth, cards[-1]))
+        for _, card, name, start in open_texts:
+            card[name] = _text(pieces[start::2])
+        return cards
+
+
+def _text(nodes: list[str]) -> str | None:
+    return " ".join([text for node in nodes if (text := unescape(node).strip(WHITE_SPACE))]) or None
 
 
 def card_fields(html: ColumnOrName, card: str, fields: Mapping[str, Field]) -> Column:
     """An array with a struct of raw field values for each element that matches the `card` selector."""
-    card_paths = _alternatives(card)
-    field_paths = [(name, path) for name, field in fields.items() for path in _alternatives(field.selector)]
+    wanted = [(Selector(selector), (name, attribute)) for name, (selector, attribute) in fields.items()]
+    reader = _CardReader(Selector(card), lambda here: [value for where, value in wanted if where.matches(here)])
 
     @F.arrow_udf(ArrayType(StructType(optional(TEXT, *fields))))
     def read_cards(pages: pa.Array) -> pa.Array:
-        fields_of = _matcher(field_paths)
-
-        def first_matches(descendants: list[Element], texts: list[str]) -> dict[str, str | None]:
-            first = {name: element for element in reversed(descendants) for name in fields_of(element)}
-            return {name: _value(element, fields[name].attribute, texts) for name, element in first.items()}
-
-        card_type = pa.struct([(name, pa.string()) for name in fields])
-        return pa.array(_map_cards(pages, card_paths, first_matches), pa.list_(card_type))
+        return pa.array(reader.read(pages), pa.list_(pa.struct([(name, pa.string()) for name in fields])))
 
     # The flag keeps the optimizer from copying the call into filters, which would parse pages twice.
     return read_cards.asNondeterministic()(html)
 
 
 def card_readings(html: ColumnOrName, card: str) -> Column:
-    """For each card, its `links` and the `texts` that every selector `.class` and `.outer .class` would read."""
-    card_paths = _alternatives(card)
-
-    def read_all(descendants: list[Element], texts: list[str]) -> dict:
-        first, classes_down_to = {}, {}
-        for element in descendants:
-            outer = classes_down_to.get(element.parent, frozenset())
-            classes_down_to[element] = outer | element.tag.classes
-            for name in element.tag.classes:
-                for selector in (f".{name}", *(f".{around} .{name}" for around in outer)):
-                    first.setdefault(selector, element)
-        return {
-            "links": " ".join(filter(None, (_value(element, "href", texts) for element in descendants))),
-            "texts": [(key, text) for key, element in first.items() if (text := _value(element, None, texts))],
-        }
+    """For each card, a map from every selector `.class` and `.outer .class` in it to the text that it reads.
+
+    The card's links are in the map as well, under keys that begin with `href`.
+    """
+
+    def all_readings(element: Nesting) -> list[tuple[str, str | None]]:
+        scopes, outer = {""}, element.parent
+        while outer and not outer.is_card:
+            scopes.update(f".{name} " for name in outer.classes)
+            outer = outer.parent
+        links = [(" ".join(["href", *sorted(element.classes)]), "href")] if element.name == "a" else []
+        return links + [(f"{scope}.{name}", None) for scope in sorted(scopes) for name in sorted(element.classes)]
+
+    reader = _CardReader(Selector(card), all_readings)
 
-    @F.arrow_udf("array<struct<links: string, texts: map<string, string>>>")
+    @F.arrow_udf("array<map<string, string>>")
     def read_cards(pages: pa.Array) -> pa.Array:
-        card_type = pa.struct([("links", pa.string()), ("texts", pa.map_(pa.string(), pa.string()))])
-        return pa.array(_map_cards(pages, card_paths, read_all), pa.list_(card_type))
+        return pa.array(reader.read(pages), pa.list_(pa.map_(pa.string(), pa.string())))
 
     return read_cards.asNondeterministic()(html)

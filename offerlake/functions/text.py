@@ -16,6 +16,11 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def has_text(text: ColumnOrName) -> Column:
+    """Whether there is anything but white space. Never null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"(?U)\S")), F.lit(False))
+
+
 def stripped(text: ColumnOrName) -> Column:
     """The text without white space at its ends; null if nothing is left."""
     return empty_to_null(F.btrim(text, F.lit(WHITE_SPACE)))

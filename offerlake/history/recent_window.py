@@ -14,7 +14,7 @@ from offerlake.functions.times import latest_first, micros, micros_between
 from offerlake.history.merge import LAST_WRITTEN, MARKED_HISTORY, dedupe_latest
 from offerlake.operators.measures import lowest
 from offerlake.operators.ranking import first_per_group
-from offerlake.operators.skew import salted_join, with_group_values
+from offerlake.operators.skew import with_group_values
 from offerlake.sources.scratch import Scratch
 
 VERSION_ID = ["dedupe_key", "inserted_at", "execution_id"]
@@ -30,37 +30,34 @@ def number_versions(history: DataFrame) -> DataFrame:
     return history.withColumn("version", F.row_number().over(by_age))
 
 
-def _assign_runs(runs: DataFrame, window: timedelta, scratch: Scratch) -> DataFrame:
-    """Point each run's `head` at the version it falls into, starting from the stored one.
+def _assign_runs(waiting: DataFrame, window: timedelta, scratch: Scratch) -> DataFrame:
+    """Point each row's `head` at the row that opens its version.
 
-    Runs that come too late for their head try the next version, which the earliest of them opens. All
-    keys advance together, so there is one pass per window that the batch spans.
+    A key's earliest waiting row opens a version, and the runs that come too late for it wait for the
+    next. All keys advance together, so there is one pass per window that the batch spans.
     """
-    in_time = micros_between("head.collected_at", "run_ts") <= micros(window)
-    fits = F.coalesce(in_time | (F.col("head.execution_id") == F.col("execution_id")), F.lit(False))
     opener = lowest(F.struct("run_ts", "execution_id", "collected_at"))
+    opens = F.col("head.execution_id").eqNullSafe(F.col("execution_id"))
+    fits = opens | (micros_between("head.collected_at", "run_ts") <= micros(window))
     assigned = []
-    while True:
-        runs = scratch.keep(runs)
-        assigned.append(runs.where(fits))
-        too_late = runs.where(~fits).drop("head")
-        if too_late.isEmpty():
-            return reduce(DataFrame.unionByName, assigned)
-        runs = with_group_values(too_late, ["dedupe_key"], ["execution_id"], head=opener)
+    while not assigned or not waiting.isEmpty():
+        tried = scratch.keep(with_group_values(waiting, ["dedupe_key"], ["execution_id"], head=opener))
+        assigned.append(tried.where(fits))
+        waiting = tried.where(~fits).drop("head")
+    return reduce(DataFrame.unionByName, assigned)
 
 
 def merge_recent(
     recent: DataFrame, batch: DataFrame, window: timedelta, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of `recent` that the batch sees again, brought up to date, and the versions it opens."""
-    known = recent.join(batch.select("dedupe_key").distinct(), "dedupe_key", "left_semi")
-    stored = first_per_group(known, ["dedupe_key"], [_version_order().desc()])
-    stored_heads = stored.selectExpr(
-        "dedupe_key", "struct(inserted_at AS run_ts, string(NULL) AS execution_id, collected_at) AS head"
+    offers = scratch.keep(dedupe_latest(batch))
+    known = recent.join(offers.select("dedupe_key").distinct(), "dedupe_key", "left_semi")
+    stored = scratch.keep(first_per_group(known, ["dedupe_key"], [_version_order().desc()]))
+    # A stored version takes part without a run, which places it before all runs.
+    runs = offers.select("dedupe_key", "execution_id", "run_ts", "collected_at", "promotion_type").unionByName(
+        stored.select("dedupe_key", "collected_at"), allowMissingColumns=True
     )
-    offers = dedupe_latest(batch)
-    runs = offers.select("dedupe_key", "execution_id", "run_ts", "collected_at", "promotion_type")
-    runs = salted_join(runs, stored_heads, ["dedupe_key"], ["execution_id"], "left")
 
     # Only a strictly later run counts as a new sighting, so of runs with equal times the first one stands.
     last_seen = F.min_by(
@@ -68,6 +65,7 @@ def merge_recent(
     )
     seen = scratch.keep(
         _assign_runs(runs, window, scratch)
+        .where("run_ts IS NOT NULL")
         .groupBy("dedupe_key", F.col("head.execution_id").alias("inserted_by"))
         .agg(last_seen.alias("last"))
         .select("dedupe_key", "inserted_by", "last.*")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import stripped
+from offerlake.functions.text import has_text
 from offerlake.functions.times import utc_date
 from offerlake.schemas import CARD_ID
 
@@ -14,7 +14,7 @@ WATCHED_FIELDS = ("title", "url", "price_fraction", "previous_fraction", "seller
 
 def selector_drift(cards: DataFrame, fields: Sequence[str] = WATCHED_FIELDS, baseline_days: int = 7) -> DataFrame:
     """Each field's fill rate per UTC day, with an `alert` when it is under half that of the days before."""
-    flags = [stripped(field).isNotNull().alias(field) for field in fields]
+    flags = [has_text(field).alias(field) for field in fields]
     before = Window.partitionBy("field").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     return (
         cards.select(*CARD_ID, utc_date("collected_at").alias("day"), *flags)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import row_count, total
+from offerlake.operators.ranking import drop_copies
 from offerlake.operators.timeline import look_back
 from offerlake.sources.logs import FETCH_FAILED, PAGE_EMPTY, PAGE_READ, RUN_COMPLETE, WALL_SUSPECTED
 from offerlake.sources.scratch import materialize
@@ -14,7 +15,7 @@ def run_log_trace(entries: DataFrame) -> DataFrame:
     message, severity = F.col("message"), F.col("severity")
     read = message == PAGE_READ
     return (
-        entries.dropDuplicates(["entry_id"])
+        drop_copies(entries, ["entry_id"])
         .groupBy("execution_id")
         .agg(
             F.min("time").alias("first_at"),

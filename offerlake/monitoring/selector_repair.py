@@ -16,8 +16,8 @@ from offerlake.functions.http import succeeded
 from offerlake.functions.markup import card_readings
 from offerlake.functions.money import digits
 from offerlake.functions.text import folded
-from offerlake.operators.ranking import first_per_group
-from offerlake.operators.skew import use_all_cores
+from offerlake.operators.ranking import drop_copies, first_per_group
+from offerlake.operators.skew import lookup_join, use_all_cores
 from offerlake.schemas import PAGE_ID
 from offerlake.sources.scratch import materialize
 
@@ -44,20 +44,43 @@ def _known_values(history: DataFrame) -> DataFrame:
         for index, name in enumerate(names)
     ]
     shown = history.select("item_id", folded("title").alias("title"), folded("seller").alias("seller"), *parts)
-    return shown.unpivot("item_id", _FIELDS, "field", "value").distinct().withColumn("known", F.lit(True))
+    return shown.unpivot("item_id", _FIELDS, "field", "value").distinct()
 
 
-def _readings(pages: DataFrame, selectors: Selectors) -> DataFrame:
-    """Per distinct card and candidate `selector`: the `text` it reads, beside the `present` fields."""
-    both = F.arrays_zip("present", "possible")
-    cards = materialize(
-        use_all_cores(pages.where(succeeded()))
-        .withColumns({"present": selectors.cards(), "possible": card_readings("html", selectors.card)})
-        .dropDuplicates(PAGE_ID)
-        .select("collected_at", F.inline(both))
-        .select("collected_at", item_id("possible.links").alias("item_id"), "present", "possible.texts")
+def _read_cards(pages: DataFrame, selectors: Selectors) -> DataFrame:
+    """Each distinct card with its item, the fields it has `lost`, and the `texts` of all candidate selectors."""
+    links = F.expr("concat_ws(' ', map_values(map_filter(readings, (key, value) -> key LIKE 'href%')))")
+    # The readings are larger than the bodies, so here repeated pages are dropped before they are parsed.
+    distinct = pages.where(succeeded()).select(*PAGE_ID, "collected_at", "html").transform(drop_copies, PAGE_ID)
+    return (
+        use_all_cores(materialize(distinct))
+        .withColumns({"present": selectors.cards(), "readings": card_readings("html", selectors.card)})
+        .select("collected_at", F.inline(F.arrays_zip("present", "readings")))
+        .select(
+            "collected_at",
+            item_id(links).alias("item_id"),
+            names_where({field: F.isnull(f"present.{field}") for field in _FIELDS}).alias("lost"),
+            F.expr("map_filter(readings, (key, value) -> key LIKE '.%' AND value IS NOT NULL) AS texts"),
+        )
+    )
+
+
+def _candidates(readings: DataFrame, max_overlap: float) -> DataFrame:
+    """The selectors that match mostly on cards that have lost a field."""
+    recovers = F.array_contains("lost", F.col("field"))
+    return (
+        readings.groupBy("selector", "lost")
+        .agg(F.count("*").alias("cards"), F.min("collected_at").alias("first"), F.max("collected_at").alias("last"))
+        .withColumn("field", F.explode(F.lit(_FIELDS)))
+        .groupBy("field", "selector")
+        .agg(
+            F.sum(F.when(recovers, F.col("cards"))).alias("recovered_cards"),
+            F.sum(F.when(recovers, 0).otherwise(F.col("cards"))).alias("overlapping_cards"),
+            F.min(F.when(recovers, F.col("first"))).alias("first_seen_at"),
+            F.max(F.when(recovers, F.col("last"))).alias("last_seen_at"),
+        )
+        .where(F.col("overlapping_cards") <= max_overlap * F.col("recovered_cards"))
     )
-    return cards.select("collected_at", "item_id", "present", F.explode("texts").alias("selector", "text"))
 
 
 def propose_selectors(
@@ -73,29 +96,19 @@ def propose_selectors(
     the history knows for their item, and on `overlapping_cards` both selectors match. `extended_selector`
     accepts both layouts and can be passed to `Selectors` under the name of the field.
     """
-    readings = _readings(pages, selectors)
-    overlaps = (
-        readings.groupBy("selector")
-        .agg(*[F.count(f"present.{field}").alias(field) for field in _FIELDS])
-        .unpivot("selector", _FIELDS, "field", "overlapping_cards")
-    )
-    lost = names_where({field: F.isnull(f"present.{field}") for field in _FIELDS})
+    cards = materialize(_read_cards(pages, selectors))
+    readings = cards.select("collected_at", "item_id", "lost", F.explode("texts").alias("selector", "text"))
+    candidates = materialize(_candidates(readings, max_overlap))
     evidence = (
-        readings.withColumn("field", F.explode(lost))
-        .groupBy("field", "selector", "item_id", "text")
-        .agg(F.count("*").alias("cards"), F.min("collected_at").alias("first"), F.max("collected_at").alias("last"))
-        .withColumn("value", _comparable(F.col("field"), "text"))
-        .join(_known_values(history), ["item_id", "field", "value"], "left")
+        lookup_join(readings, candidates.select("selector", "field"), ["selector"], ["item_id", "collected_at"])
+        .where(F.array_contains("lost", F.col("field")))
+        .groupBy("field", "selector", "item_id", _comparable(F.col("field"), "text").alias("value"))
+        .count()
+        .join(_known_values(history), ["item_id", "field", "value"], "left_semi")
         .groupBy("field", "selector")
-        .agg(
-            F.sum("cards").alias("recovered_cards"),
-            F.expr("sum(IF(known, cards, 0)) AS confirmed_cards"),
-            F.min("first").alias("first_seen_at"),
-            F.max("last").alias("last_seen_at"),
-        )
-        .join(overlaps, ["field", "selector"])
+        .agg(F.sum("count").alias("confirmed_cards"))
         .where(F.col("confirmed_cards") >= min_confirmed)
-        .where(F.col("overlapping_cards") <= max_overlap * F.col("recovered_cards"))
+        .join(candidates, ["field", "selector"])
     )
     present = F.create_map(*[F.lit(text) for field in _FIELDS for text in (field, getattr(selectors, field))])
     best_first = [F.desc("confirmed_cards"), F.length("selector"), "selector"]

@@ -15,7 +15,7 @@ from offerlake.collection.normalization import valid_cards
 from offerlake.collection.page_classes import WALL_MARKERS, carries_marker, page_class
 from offerlake.functions.http import succeeded
 from offerlake.functions.text import folded, stripped
-from offerlake.operators.ranking import first_per_group
+from offerlake.operators.ranking import drop_copies, first_per_group
 from offerlake.operators.skew import salted_join, use_all_cores
 from offerlake.schemas import PAGE_ID
 from offerlake.sources.scratch import materialize
@@ -46,7 +46,7 @@ def _describe_pages(pages: DataFrame, selectors: Selectors, markers: Sequence[st
         .withColumn("signs", F.array_append(inputs, F.concat(F.lit("redirects to "), "redirect")))
         .withColumns({"page_class": page_class(), "signs": F.array_distinct(F.array_compact("signs"))})
         .select(*PAGE_ID, "source", "collected_at", "page_class", "redirect", "phrases", "signs")
-        .dropDuplicates(PAGE_ID)
+        .transform(drop_copies, PAGE_ID)
     )
 
 

@@ -65,15 +65,16 @@ def collect(pages: DataFrame, categories: DataFrame, settings: CollectSettings,
         assign_categories(cards, categories).select(*PLACED_OFFER, "status", "marked", "is_offer")
     )
 
-    kept = kept_pages(inspected, settings.max_pages, scratch)
+    kept = scratch.keep(kept_pages(inspected, settings.max_pages, scratch))
     offers = inspected.where("is_offer").select(PLACED_OFFER).join(kept, PAGE_ID, "left_semi")
     collected = scratch.keep(dedupe_first_seen(offers))
 
-    outcomes = page_outcomes(classify_pages(inspected), kept, settings.max_pages)
+    walls = page_outcomes(classify_pages(inspected.where("marked")), kept, settings.max_pages)
+    counted = collected.select("execution_id", is_promotion().alias("discounted"))
     counters = (
         inspected.select("execution_id", "run_ts")
-        .unionByName(collected.select("execution_id", is_promotion().alias("discounted")), allowMissingColumns=True)
-        .unionByName(outcomes.select("execution_id", "outcome"), allowMissingColumns=True)
+        .unionByName(counted, allowMissingColumns=True)
+        .unionByName(walls.select("execution_id", "outcome"), allowMissingColumns=True)
         .groupBy("execution_id")
         .agg(
             F.min("run_ts").alias("run_ts"),
@@ -100,7 +101,7 @@ def run_summary(collection: Collection, history: DataFrame | None) -> DataFrame:
 def ingest(
     spark: SparkSession,
     pages_path: str,
-    history_path: str | None,
+    history: HistoryTable | None,
     reports_path: str,
     categories: DataFrame | None = None,
     settings: CollectSettings = DEFAULT_SETTINGS,
@@ -112,15 +113,14 @@ def ingest(
     The history and its current view are created if absent. With `persist` off the history is neither
     read nor written. A stop at any point leaves it as it was or fully merged, so the job can be rerun.
     """
-    if persist and history_path is None:
-        raise ValueError("a history location is needed unless persist is off")
+    if persist and history is None:
+        raise ValueError("a history table is needed unless persist is off")
     pages = read_landed(spark, pages_path, PAGES)
     if categories is None:
         categories = default_categories(spark)
     with Scratch(spark) as scratch:
         collection, before = collect(pages, categories, settings, scratch), None
         if persist:
-            history = HistoryTable(spark, history_path)
             history.create()
             before = history.rows()
             history.merge(as_batch(collection.promotions))

@@ -24,22 +24,22 @@ SAMPLE_COLUMNS = (
 )
 
 
-def _ingest(spark: SparkSession, data_dir: str, history_path: str | None, **options) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, history: HistoryTable | None, **options) -> DataFrame:
     pages_path, reports_path = table_path(data_dir, "offer_pages"), Scratch(spark).path("reports")
     categories = read_table(spark, data_dir, "feed_categories")
-    return ingest(spark, pages_path, history_path, reports_path, categories, **options)
+    return ingest(spark, pages_path, history, reports_path, categories, **options)
 
 
 def collect_and_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the real promotions of all landed pages have been merged into it."""
-    history_path = working_copy(spark, data_dir).path
-    _ingest(spark, data_dir, history_path, sample_size=0)
-    return HistoryTable(spark, history_path).rows()
+    history = working_copy(spark, data_dir)
+    _ingest(spark, data_dir, history, sample_size=0)
+    return history.rows()
 
 
 def collect_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run of the main job: offers collected, filtered out, inserted and known, and any login wall."""
-    return _ingest(spark, data_dir, working_copy(spark, data_dir).path, sample_size=0).select("summary.*")
+    return _ingest(spark, data_dir, working_copy(spark, data_dir), sample_size=0).select("summary.*")
 
 
 def collect_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def collect_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after loading every archived JSON batch that has no bad line."""
-    folder, history_path = Scratch(spark), working_copy(spark, data_dir).path
+    folder, history = Scratch(spark), working_copy(spark, data_dir)
     restore_batch_files(read_table(spark, data_dir, "staged_lines"), folder.path("inbox"))
-    upsert_batches(spark, folder.path("inbox"), history_path, folder.path("reports"))
-    return HistoryTable(spark, history_path).rows()
+    upsert_batches(spark, folder.path("inbox"), history, folder.path("reports"))
+    return history.rows()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.history.merge import count_known_offers
 from offerlake.history.table import HistoryTable
-from offerlake.operators.measures import total
-from offerlake.operators.skew import with_group_values
+from offerlake.operators.skew import lookup_join
 from offerlake.plans.run_reports import new_report_folder
 from offerlake.schemas import LINE_ID
 from offerlake.sources.scratch import Scratch
@@ -14,23 +13,22 @@ from offerlake.staging.batch_files import read_batch_files
 from offerlake.staging.json_lines import parse_offer_lines
 
 
-def upsert_batches(spark: SparkSession, inbox: str, history_path: str, reports_path: str) -> DataFrame:
+def upsert_batches(spark: SparkSession, inbox: str, history: HistoryTable, reports_path: str) -> DataFrame:
     """Merge the batch files of an inbox, and return `inserted` and `duplicates` per accepted run.
 
     A new folder below `reports_path` gets those counts in `accepted`, and in `refused` all the lines of
     each batch that has a bad one, with their problems. Staging data is removed even after a failure.
     """
-    history = HistoryTable(spark, history_path)
     history.create()
     reports = new_report_folder(reports_path)
     with Scratch(spark) as staging:
         judged = staging.keep(parse_offer_lines(read_batch_files(spark, inbox)))
-        lines = with_group_values(judged, ["execution_id"], ["line_no"], faults=total(F.isnotnull("problem")))
-        refused = lines.where("faults > 0").select(*LINE_ID, "run_ts", "problem", "line")
-        refused.write.parquet(f"{reports}/refused")
+        faulty = judged.where("problem IS NOT NULL").selectExpr("execution_id", "true AS refused").distinct()
+        lines = lookup_join(judged, faulty, ["execution_id"], ["line_no"], "left")
+        lines.where("refused").select(*LINE_ID, "run_ts", "problem", "line").write.parquet(f"{reports}/refused")
 
-        accepted = lines.where("faults = 0").selectExpr("execution_id AS run_id", "run_ts", "line_no", "offer.*")
-        batch = staging.keep(accepted)
+        accepted = lines.where("refused IS NULL").withColumnRenamed("execution_id", "run_id")
+        batch = staging.keep(accepted.select("run_id", "run_ts", "line_no", "offer.*"))
         counts = count_known_offers(batch.withColumn("execution_id", F.col("run_id")), history.rows())
         history.merge(batch)
         counts.write.json(f"{reports}/accepted")

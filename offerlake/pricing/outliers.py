@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.measures import total
-from offerlake.operators.skew import salted_join, with_group_values
+from offerlake.operators.measures import highest, lowest, total
+from offerlake.operators.skew import lookup_join, with_group_values
 from offerlake.operators.timeline import look_back
 from offerlake.schemas import CARD_ID
 from offerlake.sources.scratch import materialize
@@ -13,31 +13,30 @@ from offerlake.sources.scratch import materialize
 _BANDS_PER_LOG_UNIT = 64
 
 
-def median_prices(cards: DataFrame) -> DataFrame:
-    """Each item's number of `sightings` and exact `median` price.
+def with_medians(counts: DataFrame) -> DataFrame:
+    """To the number `n` of sightings per item and price, add the item's `sightings` and exact `median`.
 
     Spark's `median` gathers all of a group's distinct values in one task. Here every price learns how
-    many sightings are cheaper, and the one or two prices that straddle the middle remain.
+    many sightings are cheaper, which singles out the one or two prices that straddle the middle.
     """
-    counts = cards.groupBy("item_id", "price").agg(F.count("*").alias("n"))
     band = F.floor(F.log1p("price") * _BANDS_PER_LOG_UNIT)
     sized = with_group_values(counts, ["item_id"], ["price"], sightings=total("n"))
-    return (
-        look_back(sized, ["item_id"], ["price"], band, cheaper=total("n"))
-        .where("sightings BETWEEN 2 * coalesce(cheaper, 0) AND 2 * (coalesce(cheaper, 0) + n)")
-        .groupBy("item_id", "sightings")
-        .agg(F.avg("price").alias("median"))
-    )
+    ranked = materialize(look_back(sized, ["item_id"], ["price"], band, cheaper=total("n")).fillna({"cheaper": 0}))
+    middle = F.expr("IF(sightings BETWEEN 2 * cheaper AND 2 * (cheaper + n), price, NULL)")
+    straddled = with_group_values(ranked, ["item_id"], ["price"], lower=lowest(middle), upper=highest(middle))
+    return straddled.selectExpr(*counts.columns, "sightings", "(lower + upper) / 2 AS median")
 
 
 def price_outliers(sightings: DataFrame, factor: int = 5, min_sightings: int = 5) -> DataFrame:
     """The distinct sightings whose price is more than `factor` times above or below their item's median."""
-    cards = materialize(sightings.select(*CARD_ID, "item_id", "price").distinct())
-    medians = median_prices(cards).where(F.col("sightings") >= min_sightings)
+    cards = sightings.select(*CARD_ID, "item_id", "price")
+    counts = cards.distinct().groupBy("item_id", "price").agg(F.count("*").alias("n"))
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return (
-        salted_join(cards, medians, ["item_id"], CARD_ID)
-        .select(*cards.columns, median.cast("double").alias("median_price"), direction.alias("direction"))
-        .where("direction IS NOT NULL")
+    odd_prices = materialize(
+        with_medians(counts)
+        .where((F.col("sightings") >= min_sightings) & direction.isNotNull())
+        .select("item_id", "price", median.cast("double").alias("median_price"), direction.alias("direction"))
     )
+    flagged = lookup_join(cards, odd_prices, ["item_id", "price"], CARD_ID)
+    return flagged.select(*cards.columns, "median_price", "direction").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.money import mean_discount
-from offerlake.functions.text import composed, folded, stripped
+from offerlake.functions.text import composed, folded, has_text
 from offerlake.history.current import current_offers
 from offerlake.operators.ranking import top
 
@@ -29,7 +29,7 @@ def seller_concentration(history: DataFrame) -> DataFrame:
     offers = F.sum("offers")
     return (
         current_offers(history)
-        .where(stripped("seller").isNotNull())
+        .where(has_text("seller"))
         .groupBy("category_name", "seller")
         .agg(F.count("*").alias("offers"))
         .withColumn("seller", folded(composed("seller")))

@@ -1,14 +1,13 @@
 """Offers to JSON lines and back, keeping exact money, nulls and microseconds."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.columns import any_of
 from offerlake.functions.json_text import json_object, mark_numbers, unmarked, was_number
-from offerlake.functions.text import stripped
+from offerlake.functions.text import has_text
 from offerlake.functions.times import parse_zoned_time
+from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import LINE_ID, MONEY, OFFER, required_names
 
 _MONEY_FIELDS = [field.name for field in OFFER if field.dataType == MONEY]
@@ -49,16 +48,13 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     )
     offer = F.struct(*[value.alias(name) for name, value in (typed | checked).items()])
 
-    def any_of(conditions: list[Column]) -> Column:
-        return reduce(operator.or_, conditions)
-
     problem = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(any_of([raw[name].isNull() for name in required_names(OFFER)]), "missing_field")
         .when(any_of([raw[name].isNotNull() & F.isnull(f"offer.{name}") for name in checked]), "bad_value")
     )
     return (
-        lines.where(stripped("line").isNotNull())
+        lines.where(has_text("line"))
         .withColumn("fields", json_object(mark_numbers("line"), OFFER.names))
         .withColumn("offer", offer)
         .withColumn("problem", problem)
@@ -74,7 +70,7 @@ def read_offers_json(spark: SparkSession, path: str) -> DataFrame:
 def load_batches(lines: DataFrame) -> DataFrame:
     """The distinct lines of staged batches, judged. Only bad lines keep their raw text."""
     judged = parse_offer_lines(lines.select(*LINE_ID, "run_ts", "line"))
-    return judged.withColumn("line", F.when(F.isnotnull("problem"), F.col("line"))).dropDuplicates(LINE_ID)
+    return judged.withColumn("line", F.when(F.isnotnull("problem"), F.col("line"))).transform(drop_copies, LINE_ID)
 
 
 def quarantine_lines(judged: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import LINE_ID
 from offerlake.sources.scratch import Scratch
 from offerlake.sources.tables import read_table
@@ -12,7 +13,7 @@ from offerlake.staging.json_lines import load_batches, quarantine_lines, read_of
 def export_offers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged offers as read back from their export, with each line's key count and literal price."""
     path = Scratch(spark).path("export")
-    write_offers_json(read_table(spark, data_dir, "staged_offers").dropDuplicates(LINE_ID), path)
+    write_offers_json(read_table(spark, data_dir, "staged_offers").transform(drop_copies, LINE_ID), path)
     return read_offers_json(spark, path).select(
         "offer.*",
         F.size(F.json_object_keys("line")).alias("field_count"),

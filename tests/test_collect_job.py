@@ -18,7 +18,8 @@ COUNTERS = ("execution_id", "collected", "promotions", "inserted", "duplicates",
 def run_job(spark, tmp_path):
     def run(pages, **options):
         landing = land(tmp_path / "landing" / "pages.parquet", pages, PAGES)
-        return ingest(spark, landing, str(tmp_path / "history"), str(tmp_path / "reports"), **options)
+        history = HistoryTable(spark, str(tmp_path / "history"))
+        return ingest(spark, landing, history, str(tmp_path / "reports"), **options)
 
     return run
 

@@ -82,9 +82,10 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, setting)
 
 def test_a_bad_batch_is_refused_whole_and_no_staging_data_remains(spark, tmp_path):
     lines = lines_of(GOOD, "", GOOD) + lines_of(json_line(offer("MLB2", name="r2")), "{", name="r2")
-    inbox, history, reports = (str(tmp_path / name) for name in ("inbox", "history", "reports"))
+    inbox, reports = str(tmp_path / "inbox"), str(tmp_path / "reports")
     restore_batch_files(frame(spark, lines, STAGED_LINES), inbox)
-    HistoryTable(spark, history).create()
+    history = HistoryTable(spark, str(tmp_path / "history"))
+    history.create()
     shared = Path(shared_root(spark))
     files = set(shared.iterdir())
 
@@ -94,7 +95,7 @@ def test_a_bad_batch_is_refused_whole_and_no_staging_data_remains(spark, tmp_pat
 
     assert set(shared.iterdir()) == files
     assert values_of(counts, "execution_id", "inserted", "duplicates") == [("r1", 2, 0)]
-    assert values_of(HistoryTable(spark, history).rows(), "item_id") == [("MLB1",)]
+    assert values_of(history.rows(), "item_id") == [("MLB1",)]
     refused = spark.read.parquet(f"{reports}/*/refused")
     assert values_of(refused, "execution_id", "line_no", "problem") == [("r2", 1, None), ("r2", 2, "malformed")]
     assert values_of(upsert_batches(spark, inbox, history, reports), "inserted", "duplicates") == [(0, 2)]
