@@ -10,7 +10,7 @@ from offerlake.functions.text import empty_to_null, has_text, stripped
 from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import lookup_join
 from offerlake.schemas import CARD_ID, OFFER
-from offerlake.sources.scratch import cached
+from offerlake.sources.editions import new_edition
 from offerlake.sources.tables import require_zoned
 
 # Defaults for an offer's origin, and the category of feeds whose URL names none.
@@ -112,12 +112,14 @@ def normalize_offers(
     return assign_categories(valid, categories).select(PLACED_OFFER)
 
 
-def quarantine_cards(cards: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid and rejected cards to separate folders, replacing both, and return the rejected ones.
+def quarantine_cards(cards: DataFrame, path: str) -> DataFrame:
+    """Publish an edition with the folders `store=valid` and `store=quarantine`, and return the latter.
 
     Rejected cards keep all their raw fields, so they can be read again once the fault is understood.
     """
-    with cached(validate_offers(drop_copies(cards, CARD_ID))) as judged:
-        judged.where("reason IS NULL").drop("reason").write.parquet(valid_path, mode="overwrite")
-        judged.where("reason IS NOT NULL").write.parquet(quarantine_path, mode="overwrite")
-    return cards.sparkSession.read.schema(judged.schema).parquet(quarantine_path)
+    judged = validate_offers(drop_copies(cards, CARD_ID))
+    store = F.when(F.isnull("reason"), "valid").otherwise("quarantine")
+    with new_edition(cards.sparkSession, path) as edition:
+        judged.withColumn("store", store).write.partitionBy("store").parquet(edition)
+    stored = cards.sparkSession.read.schema(f"{judged.schema.toDDL()}, store string").parquet(edition)
+    return stored.where("store = 'quarantine'").drop("store")

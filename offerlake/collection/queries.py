@@ -61,9 +61,7 @@ def normalize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that cannot become offers, each with its reason, as read back from quarantine."""
-    output = Scratch(spark)
-    cards = read_table(spark, data_dir, "offer_cards")
-    rejected = normalization.quarantine_cards(cards, output.path("valid"), output.path("quarantine"))
+    rejected = normalization.quarantine_cards(read_table(spark, data_dir, "offer_cards"), Scratch(spark).path("cards"))
     return rejected.select(*CARD_ID, "reason", "source", "title", "url", "price_fraction")
 
 
@@ -98,6 +96,11 @@ def run_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_promotions(read_table(spark, data_dir, "offer_sightings"))
 
 
+def hidden_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real promotions that deduplication within a run kept out of the history."""
+    return runs.hidden_promotions(read_table(spark, data_dir, "offer_sightings"))
+
+
 def sample_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five promotions of every run, for checking runs by eye."""
     return runs.sample_run(run_promotions(spark, data_dir))

@@ -15,6 +15,7 @@ from offerlake.functions.money import is_promotion, parse_price
 from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import use_all_cores
 from offerlake.schemas import PAGE_ID
+from offerlake.sources.editions import new_edition
 from offerlake.sources.scratch import materialize
 
 _COUNTS = ("offers", "promotions", "sellers")
@@ -51,7 +52,7 @@ def reextract_changed_pages(
 ) -> DataFrame:
     """Compare what two selector sets find on each fetched page, and return the pages where they differ.
 
-    The offers of those pages under the new selectors are written to `offers_path`. The comparison needs
+    The offers of those pages under the new selectors are published in `offers_path`. The comparison needs
     no shuffle, and only changed pages go any further.
     """
     carried = [*PAGE_ID, "run_ts", "source", "collected_at"]
@@ -65,6 +66,7 @@ def reextract_changed_pages(
     )
     cards = changed.select(*carried, F.posexplode("cards").alias("card_index", "card"))
     offers = normalize_offers(cards.select(*carried, "card_index", "card.*"), categories)
-    offers.write.parquet(offers_path, mode="overwrite")
+    with new_edition(pages.sparkSession, offers_path) as edition:
+        offers.write.parquet(edition)
     counts = [f"bigint({side}.{count}) AS {side}_{count}" for count in _COUNTS for side in ("old", "new")]
     return changed.selectExpr(*PAGE_ID, *counts)

@@ -53,3 +53,21 @@ def page_yield(sightings: DataFrame) -> DataFrame:
         .groupBy(PAGE_ID)
         .agg((F.count("*") - F.count("is_new")).alias("found"), F.count("is_new").alias("new"))
     )
+
+
+def hidden_promotions(sightings: DataFrame) -> DataFrame:
+    """Promotions that a run saw but did not stage, because an earlier page showed the price undiscounted.
+
+    There is one row per run and key, with the page that hid it and its first discounted card.
+    """
+    first_page = F.min(F.struct("source_index", "page"))
+    first_promotion = F.min(F.when(is_promotion(), F.struct("source_index", "page", "card_index", "original_price")))
+    return (
+        add_dedupe_keys(sightings)
+        .groupBy("execution_id", "dedupe_key", "item_id", "price")
+        .agg(first_page.alias("hider"), first_promotion.alias("hidden"))
+        .selectExpr("*", "hidden.*", "hider.source_index AS hiding_source_index", "hider.page AS hiding_page")
+        .where("hider < struct(source_index, page)")
+        .transform(derive_discounts)
+        .drop("hider", "hidden")
+    )

@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +91,9 @@ def select_feeds(sightings: DataFrame, budget: int = 10, shortlist: int = SHORTL
                 uncovered = scratch.keep(salted_join(uncovered, taken, ["item_id"], ["source"], "left_anti"))
             picks += _pick_from_shortlist(uncovered, budget - len(picks), shortlist, scratch)
 
-    rows, covered = [], 0
-    for pick_no, pick in enumerate(picks, start=1):
-        covered += pick.items
-        rows.append((pick_no, pick.source, pick.items, covered, covered / all_items))
+    chosen = pd.DataFrame(picks, columns=["source", "added_items"]).astype({"added_items": "int64"})
+    chosen.insert(0, "pick_no", chosen.index + 1)
+    chosen["covered_items"] = chosen["added_items"].cumsum()
+    chosen["coverage"] = chosen["covered_items"] / all_items
     schema = "pick_no int, source string, added_items bigint, covered_items bigint, coverage double"
-    return sightings.sparkSession.createDataFrame(rows, schema)
+    return sightings.sparkSession.createDataFrame(pa.Table.from_pandas(chosen), schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.feeds import budget, overlap, turnover
+from offerlake.feeds import budget, mixing, overlap, turnover
 from offerlake.feeds.union import union_sources
 from offerlake.schemas import OFFER
 from offerlake.sources.tables import read_table
@@ -32,3 +32,8 @@ def feed_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of sources that share at least a twentieth of their items."""
     return overlap.feed_overlap(read_table(spark, data_dir, "offer_sightings"))
+
+
+def cross_category_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that turn up in feeds of several categories, with the category that shows them most."""
+    return mixing.cross_category_items(read_table(spark, data_dir, "offer_sightings"))

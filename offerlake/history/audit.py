@@ -1,10 +1,12 @@
-"""Checking the history against its own rules."""
+"""Checking the history against its own rules and against what has been seen since."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.columns import names_where
 from offerlake.functions.money import dedupe_key, is_promotion, percent_below
+from offerlake.functions.times import latest_first
+from offerlake.history.current import current_offers
 
 # Rounding to two decimals moves a discount by 0.005 at most.
 DISCOUNT_TOLERANCE = 0.006
@@ -22,3 +24,25 @@ def audit_history(history: DataFrame) -> DataFrame:
         "time_order": F.expr("inserted_at < collected_at OR last_seen_at < inserted_at"),
     }
     return history.select("dedupe_key", F.explode(names_where(broken)).alias("rule"), "item_id", "execution_id")
+
+
+def confirm_current_promotions(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Whether each item's current row still holds: confirmed, repriced, ended, or unseen since.
+
+    Only promotions are merged, so an item that goes back to its full price stays in the current view for
+    ever. Its latest sighting, the cheapest if there are several at once, tells the difference.
+    """
+    latest = F.struct(latest_first("collected_at"), "price", (~is_promotion()).alias("undiscounted"), "collected_at")
+    verdict = (
+        F.when(F.isnull("seen"), "unseen")
+        .when(F.col("seen.undiscounted"), "ended")
+        .when(F.col("seen.price") != F.col("price"), "repriced")
+        .otherwise("confirmed")
+    )
+    return (
+        current_offers(history)
+        .join(sightings.groupBy("item_id").agg(F.min(latest).alias("seen")), "item_id", "left")
+        .withColumn("seen", F.expr("IF(seen.collected_at > last_seen_at, seen, NULL)"))
+        .withColumns({"sighted_at": F.col("seen.collected_at"), "sighted_price": F.col("seen.price")})
+        .select("item_id", "price", "last_seen_at", "sighted_at", "sighted_price", verdict.alias("verdict"))
+    )

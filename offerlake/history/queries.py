@@ -93,6 +93,12 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_history(read_table(spark, data_dir, "price_history"))
 
 
+def confirm_current_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rows of the current view later sightings confirm, and which promotions have ended."""
+    history, sightings = read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "offer_sightings")
+    return audit.confirm_current_promotions(history, sightings)
+
+
 def archive_stale_history(
     spark: SparkSession, data_dir: str, unseen_since: datetime = UNSEEN_SINCE
 ) -> DataFrame:

@@ -37,4 +37,6 @@ def classify_items(history: DataFrame, labels: DataFrame) -> DataFrame:
         items = bayes.transform(vectorizer.transform(items))
         category = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array(F.col("probability")))
-    return items.select("item_id", "feed_category", category.alias("predicted_category"), confidence.alias("confidence"))
+    return items.select(
+        "item_id", "feed_category", category.alias("predicted_category"), confidence.alias("confidence")
+    )

@@ -39,10 +39,11 @@ def estimate_fair_price(history: DataFrame, new_since: datetime) -> DataFrame:
 
     fair_price = F.lit(None).cast("double")
     if count:
+        penalty = PRIOR_ITEMS / count
         stages = [
             # A word in a single title says nothing about others, unless there are hardly any titles.
             CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=2 if count > 100 else 1),
-            LinearRegression(regParam=PRIOR_ITEMS / count, standardization=False, solver="l-bfgs", maxIter=60, tol=1e-4),
+            LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=60, tol=1e-4),
         ]
         new = Pipeline(stages=stages).fit(training).transform(new)
         fair_price = F.exp(F.greatest(F.lit(least), F.least(F.lit(greatest), "prediction")))

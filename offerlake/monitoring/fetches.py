@@ -10,7 +10,7 @@ from offerlake.functions.columns import names_where
 from offerlake.functions.http import is_transient, succeeded
 from offerlake.functions.times import micros
 from offerlake.operators.measures import highest, latest
-from offerlake.operators.ranking import first_per_group
+from offerlake.operators.ranking import drop_copies, first_per_group
 from offerlake.operators.skew import with_group_values
 from offerlake.operators.timeline import look_back
 from offerlake.schemas import ATTEMPT_ID, PAGE_ID
@@ -75,3 +75,15 @@ def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
         .select(*ATTEMPT_ID, F.lit("gave_up").alias("rule"), "started_at")
     )
     return ordered.select(*ATTEMPT_ID, F.explode(names_where(broken)).alias("rule"), "started_at").union(gave_up)
+
+
+def retry_value(attempts: DataFrame) -> DataFrame:
+    """What retrying is worth: per attempt number, the pages it wins and the fetch time it costs for each."""
+    seconds = F.sum("duration_ms") / 1000
+    return (
+        drop_copies(attempts, ATTEMPT_ID)
+        .groupBy("attempt")
+        .agg(F.count("*").alias("fetches"), F.count_if(succeeded()).alias("pages_won"), seconds.alias("fetch_seconds"))
+        .selectExpr("*", "pages_won / fetches AS success_rate")
+        .withColumn("seconds_per_page", F.try_divide("fetch_seconds", "pages_won"))
+    )

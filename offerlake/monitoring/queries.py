@@ -1,8 +1,11 @@
 """The health checks over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.monitoring import drift, fetches, run_logs, selector_repair, walls
+from offerlake.reports.queries import REPORT_TIME
 from offerlake.sources.logs import parse_log_lines, run_entries, set_aside_unreadable
 from offerlake.sources.scratch import Scratch
 from offerlake.sources.tables import read_table
@@ -22,6 +25,11 @@ def retry_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.retry_policy_audit(read_table(spark, data_dir, "fetch_attempts"))
 
 
+def retry_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages each further attempt wins, and at what cost in fetch time."""
+    return fetches.retry_value(read_table(spark, data_dir, "fetch_attempts"))
+
+
 def run_log_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's story from the log. Lines that are no JSON objects are set aside in a scratch folder."""
     output = Scratch(spark)
@@ -41,6 +49,11 @@ def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_logs.source_outages(run_entries(_parsed_log(spark, data_dir)))
 
 
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """When each source was last read, and the longest that it went unread."""
+    return run_logs.source_freshness(run_entries(_parsed_log(spark, data_dir)), as_of)
+
+
 def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily fill rates of the card fields, with an alert when one collapses."""
     return drift.selector_drift(read_table(spark, data_dir, "offer_cards"))

@@ -1,8 +1,11 @@
 """What the log entries say about runs and sources."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.times import HOUR, instant, period_number, periods_between
 from offerlake.operators.measures import row_count, total
 from offerlake.operators.ranking import drop_copies
 from offerlake.operators.timeline import look_back
@@ -81,3 +84,27 @@ def source_outages(entries: DataFrame) -> DataFrame:
         "walled",
         "recovered_at",
     )
+
+
+def source_freshness(entries: DataFrame, as_of: datetime) -> DataFrame:
+    """How well the schedule served each source up to `as_of`, in UTC clock hours in which a page was read.
+
+    This also shows sources that were simply not visited, which leave no outage in the log. The window
+    runs over one row per source and hour.
+    """
+    read_at = F.when(F.col("message") == PAGE_READ, F.col("time"))
+    earlier = Window.partitionBy("source").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        entries.where(F.isnotnull("source") & (F.col("time") <= instant(as_of)))
+        .groupBy("source", period_number("time").alias("hour"))
+        .agg(F.max(read_at).alias("read_at"))
+        .withColumn("gap", period_number("read_at") - period_number(F.max("read_at").over(earlier)) - 1)
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("hours_tried"),
+            F.count("read_at").alias("hours_read"),
+            F.max("gap").alias("longest_gap_hours"),
+            F.max("read_at").alias("last_read_at"),
+        )
+        .withColumn("age_hours", periods_between("last_read_at", instant(as_of), HOUR))
+    )

@@ -32,7 +32,8 @@ def _path(url: str) -> Column:
 def _describe_pages(pages: DataFrame, selectors: Selectors, markers: Sequence[str]) -> DataFrame:
     """Each distinct fetched page with its class, its visible `phrases`, and the `signs` of a wall it has."""
     html = F.coalesce("html", F.lit(""))
-    inputs = F.transform(F.regexp_extract_all(html, F.lit(_INPUT_NAME)), lambda name: F.concat(F.lit("asks for "), name))
+    input_names = F.regexp_extract_all(html, F.lit(_INPUT_NAME))
+    inputs = F.transform(input_names, lambda name: F.concat(F.lit("asks for "), name))
     return (
         use_all_cores(pages.where(succeeded()))
         .withColumns(

@@ -55,7 +55,7 @@ def default_categories(spark: SparkSession) -> DataFrame:
 
 
 def collect(pages: DataFrame, categories: DataFrame, settings: CollectSettings, scratch: Scratch) -> Collection:
-    """Turn whole runs of pages into promotions. Bodies are read once and never shuffled."""
+    """Turn whole runs of pages into promotions. The bodies are read and parsed once."""
     if settings.sources:
         pages = pages.where(F.col("source").isin(*settings.sources))
     # Pages beyond the limit lose their bodies but stay, so that a run with no others is still reported.

@@ -1,13 +1,12 @@
 """The JSON report that the main job leaves for each run: its summary and a sample of its promotions."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from offerlake.collection.runs import sample_run
 from offerlake.schemas import INSTANT, OFFER, TEXT, optional, required
+from offerlake.sources.editions import new_edition
 from offerlake.staging.json_lines import JSON_OPTIONS, json_fields
 
 SUMMARY = StructType(
@@ -20,13 +19,8 @@ TIMED_SUMMARY = StructType(SUMMARY.fields + required(INSTANT, "run_ts"))
 REPORT = StructType(required(SUMMARY, "summary") + optional(ArrayType(OFFER), "sample"))
 
 
-def new_report_folder(path: str) -> str:
-    """A folder named for this moment, so that a job never replaces what an earlier one reported."""
-    return f"{path}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-
-
 def write_run_reports(summaries: DataFrame, promotions: DataFrame, sample_size: int, path: str) -> DataFrame:
-    """Write one JSON object per run below `path` and read them back. A size of 0 leaves the sample out."""
+    """Publish an edition with one JSON object per run, and read it back. A size of 0 leaves the sample out."""
     reports = summaries.select("execution_id", F.struct(*SUMMARY.names).alias("summary"))
     if sample_size > 0:
         numbered = F.struct("sample_no", F.struct(*json_fields()).alias("offer"))
@@ -36,6 +30,6 @@ def write_run_reports(summaries: DataFrame, promotions: DataFrame, sample_size:
             .agg(F.sort_array(F.collect_list(numbered))["offer"].alias("sample"))
         )
         reports = reports.join(samples, "execution_id", "left").withColumn("sample", F.coalesce("sample", F.array()))
-    folder = new_report_folder(path)
-    reports.drop("execution_id").write.options(**JSON_OPTIONS).json(folder)
-    return summaries.sparkSession.read.schema(REPORT).options(**JSON_OPTIONS).json(folder, mode="FAILFAST")
+    with new_edition(summaries.sparkSession, path) as edition:
+        reports.drop("execution_id").write.options(**JSON_OPTIONS).json(edition)
+    return summaries.sparkSession.read.schema(REPORT).options(**JSON_OPTIONS).json(edition, mode="FAILFAST")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from offerlake.history.merge import count_known_offers
 from offerlake.history.table import HistoryTable
 from offerlake.operators.skew import lookup_join
-from offerlake.plans.run_reports import new_report_folder
 from offerlake.schemas import LINE_ID
+from offerlake.sources.editions import new_edition
 from offerlake.sources.scratch import Scratch
 from offerlake.staging.batch_files import read_batch_files
 from offerlake.staging.json_lines import parse_offer_lines
@@ -16,12 +16,11 @@ from offerlake.staging.json_lines import parse_offer_lines
 def upsert_batches(spark: SparkSession, inbox: str, history: HistoryTable, reports_path: str) -> DataFrame:
     """Merge the batch files of an inbox, and return `inserted` and `duplicates` per accepted run.
 
-    A new folder below `reports_path` gets those counts in `accepted`, and in `refused` all the lines of
+    A new edition in `reports_path` gets those counts in `accepted`, and in `refused` all the lines of
     each batch that has a bad one, with their problems. Staging data is removed even after a failure.
     """
     history.create()
-    reports = new_report_folder(reports_path)
-    with Scratch(spark) as staging:
+    with Scratch(spark) as staging, new_edition(spark, reports_path) as reports:
         judged = staging.keep(parse_offer_lines(read_batch_files(spark, inbox)))
         faulty = judged.where("problem IS NOT NULL").selectExpr("execution_id", "true AS refused").distinct()
         lines = lookup_join(judged, faulty, ["execution_id"], ["line_no"], "left")

@@ -11,6 +11,7 @@ from offerlake.functions.times import instant
 from offerlake.history.current import current_offers, of_current_row
 from offerlake.operators.ranking import top, top_per_group
 from offerlake.schemas import MONEY
+from offerlake.sources.editions import current_edition, new_edition
 
 
 def _price_span() -> list[Column]:
@@ -73,7 +74,9 @@ def live_deals(history: DataFrame, seen_since: datetime, k: int = 10) -> DataFra
 
 
 def publish_deals(deals: DataFrame, path: str) -> DataFrame:
-    """Write the list as one folder per category, in place of the previous list, and read it back."""
-    # The name also stays inside the files, because a folder name cannot tell an empty text from null.
-    deals.withColumn("list", F.col("category_name")).write.partitionBy("list").parquet(path, mode="overwrite")
-    return deals.sparkSession.read.schema(deals.schema).parquet(path, recursiveFileLookup=True)
+    """Publish the list as an edition with one folder per category, and read it back."""
+    spark = deals.sparkSession
+    with new_edition(spark, path) as edition:
+        # The name also stays inside the files, because a folder name cannot tell an empty text from null.
+        deals.withColumn("list", F.col("category_name")).write.partitionBy("list").parquet(edition)
+    return spark.read.schema(deals.schema).parquet(current_edition(spark, path), recursiveFileLookup=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.json_text import json_object
 from offerlake.functions.times import parse_zoned_time
+from offerlake.sources.editions import new_edition
 
 # The messages that the collector logs.
 RUN_STARTED = "run started"
@@ -38,4 +39,5 @@ def run_entries(parsed: DataFrame) -> DataFrame:
 
 def set_aside_unreadable(parsed: DataFrame, path: str) -> None:
     unreadable = parsed.where("unreadable IS NOT NULL").selectExpr("entry_id", "unreadable AS line")
-    unreadable.distinct().write.parquet(path, mode="overwrite")
+    with new_edition(parsed.sparkSession, path) as edition:
+        unreadable.distinct().write.parquet(edition)

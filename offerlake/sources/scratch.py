@@ -1,8 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -17,9 +16,11 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlake-"))
+    own = tempfile.TemporaryDirectory(prefix="offerlake-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -53,13 +54,3 @@ class Scratch(Folder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that will read them several times."""
     return Scratch(rows.sparkSession).keep(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -86,7 +86,8 @@ class RollingValidation(CountingJob):
                 F.sum("discounted").alias("discounted"),
                 ratio_to_one_decimal(F.sum("hundredths"), F.sum("rated") * 100).alias("mean_discount"),
             )
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end", "discounted = row_count AS passed")
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+            .withColumn("passed", F.col("discounted") == F.col("row_count"))
         )
         table.overwrite(start_days, windows.where(table.partitioning.value.cast("string").isin(start_days)), batch_id)
 
@@ -122,10 +123,10 @@ class BadgeSessions(CountingJob):
         ]
         # Sightings within one period of the gap's length are in one session for certain. Uniting them
         # first leaves an item at most a few rows per day for the window below.
+        time = F.col("collected_at")
+        alone = {"started_at": time, "last_seen_at": time, "sightings": F.lit(1), "lowest_price": F.col("price")}
         pieces = (
-            fresh.selectExpr(
-                *key, "collected_at AS started_at", "collected_at AS last_seen_at", "1 AS sightings", "price AS lowest_price"
-            )
+            fresh.withColumns(alone)
             .groupBy(*key, period_number("started_at", self.gap))
             .agg(*united)
             .select(table.schema.names)

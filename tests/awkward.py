@@ -16,23 +16,23 @@ from tests.builders import SOURCE, WALL, at, card, json_line, land, offer
 ITEMS = ["MLB1", "MLB2", "MLB123456", "MLB-123456", "MLB-654321", "MLB-777777"]
 PRICES = [0, 9, 90, 100, 100, 100, 110, 110, 194.65, 550, "9999999999999.99"]
 ORIGINALS = [None, 100, 110, 200, 200, 200, 550.01]
-SELLERS = [None, "", " ", "Loja José", "loja  josé", "Zeta", "Ａ", "\U0001f600", "Zeta "]
+SELLERS = [None, "", " ", "Loja José", "loja\u00a0 jose\u0301", "Zeta", "\uff21", "\U0001f600", "Zeta "]
 BADGES = [None, None, "COMUM", "OFERTA DO DIA", "OFERTA RELÂMPAGO"]
-TITLES = ["", "—", "Fone", "FONE", 'Fone "Azul"\n5G', "fone  azul 5g", "Fone Azul 5G Pro", "Capa\\ ,\"price\":1 \U0001f600"]
+TITLES = ["", "—", "Fone", "FONE", 'Fone "Azul"\n5G', "fone  azul 5g", "Fone Azul 5G Pro", '\\ ,"price":1 \U0001f600']
 SOURCES = [SOURCE, f"{SOURCE}&x=1", "https://shop.example/?x=1&category=MLB9", "https://shop.example/?Category=MLB9"]
 CATEGORIES = [("MLB1051", "Celulares e Telefones"), ("MLB9", "A/B = 50%"), ("GERAL", "")]
 STATUSES = [None, 200, 200, 299, 300, 403, 429, 501, 503]
 CARD_TEXTS = {
-    "title": [None, " ", " Fone ", "Fone  Azul", "Capa", "Capa"],
+    "title": [None, "\u00a0", " Fone\u2003", "Fone  Azul", "Capa", "Capa"],
     "url": [None, "", "/MLB-12345", "/MLB-123456?r=/p/MLB7", "/p/mlb1", "/p/MLB1", "/x/MLB-1234567-y", "/p/MLB2"],
     "price_fraction": [None, "R$", "0", "-5", "1.299", "194", "1" * 17, "0" * 30 + "7", "٣", "179", "99"],
     "price_cents": [None, "", "5", "999", "65", "75", "x"],
     "previous_fraction": [None, "", "200", "200", "1.299,90", "9" * 16],
     "previous_cents": [None, "00", "9"],
-    "seller": [None, "Por", "Por ", "Porto", "POR  Loja", "Por\u00a0Loja", " por por x "],
+    "seller": [None, "Por", "Por ", "Porto", "POR \u00a0Loja", "Por\u00a0Loja", " por por x "],
     "image_data_src": [None, "", "data:image/gif", "https://img.example/a"],
     "image_src": [None, "", "data:image/gif", "https://img.example/b"],
-    "highlight": [None, "MAIS VENDIDO", " oferta  do\ndia "],
+    "highlight": [None, "MAIS VENDIDO", " oferta\u00a0 do\ndia "],
     "countdown": [None, "", "Oferta relâmpago"],
 }
 
@@ -82,7 +82,8 @@ class Tables:
             if self.random.random() < 0.1:
                 html = html.replace(*self.pick(list(SECOND_LAYOUT.items())))
             html = self.pick([html] * 12 + [html + WALL, html + WALL, WALL, None])
-            yield place | {"status": self.pick([200] * 40 + STATUSES), "final_url": self.pick([SOURCE, None]), "html": html}
+            status = self.pick([200] * 40 + STATUSES)
+            yield place | {"status": status, "final_url": self.pick([SOURCE, None]), "html": html}
 
     def offer_cards(self):
         for place, card_index in product(self.places(self.runs(12), [1, 2]), range(6)):
@@ -101,16 +102,19 @@ class Tables:
             row = self.staged(run, line_no)
             good = json_line(row)
             bad = [good[:-9], f"{good} x", "[]", json_line(row, title=None), json_line(row, price="1,5")]
-            yield row | {"line": self.pick([good] * 40 + ["", " \t", json_line(row, price=12345678.5, url=7)] * 3 + bad)}
+            harmless = ["", " \t", json_line(row, price=12345678.5, url=7)]
+            yield row | {"line": self.pick([good] * 40 + harmless * 3 + bad)}
 
     def price_history(self):
         rows = {}
         for _ in range(110):
             times = sorted(self.pick([self.time(-8, 2), self.time(-4, -1), self.time(-31, -29)]) for _ in range(3))
-            stamps = dict(zip(["collected_at", "inserted_at", "last_seen_at"], self.pick([times] * 9 + [times[::-1]]), strict=True))
+            times = self.pick([times] * 9 + [times[::-1]])
+            stamps = dict(zip(["collected_at", "inserted_at", "last_seen_at"], times, strict=True))
             rare = f"MLB{self.pick(['', '-'])}{self.random.randrange(100000, 100020)}"
             picture = self.pick([None, "", None, f"https://img.example/{self.random.randrange(40)}"])
-            row = self.offer(ITEMS + [rare] * 6, execution_id=f"{self.random.randrange(14):08}", image_url=picture, **stamps)
+            run = f"{self.random.randrange(14):08}"
+            row = self.offer(ITEMS + [rare] * 6, execution_id=run, image_url=picture, **stamps)
             row["title"] = self.pick([row["title"], f"Item {row['item_id']}", f"Item {row['item_id']}"])
             row["discount_percent"] = self.pick([row["discount_percent"]] * 6 + [None, 0.0, 33.35])
             rows[row["dedupe_key"]] = row
@@ -121,7 +125,8 @@ class Tables:
         for place in self.places(self.runs(6), [1, 2, 3, 255, 256]):
             for attempt in sorted(self.random.sample([1, 2, 3, 4, 300], self.pick([1, 1, 2, 3]))):
                 clock += timedelta(seconds=self.pick([1.5, 2, 10]) + 0.25, microseconds=self.pick([-1, 0, 1]))
-                yield place | {"attempt": attempt, "started_at": clock, "duration_ms": 250, "status": self.pick(STATUSES)}
+                status = self.pick(STATUSES)
+                yield place | {"attempt": attempt, "started_at": clock, "duration_ms": 250, "status": status}
 
     def collector_logs(self):
         messages = ["run started", "run complete", "page read", "page empty", "fetch failed", "wall suspected"]

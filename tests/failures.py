@@ -12,10 +12,10 @@ def stopping_before_commit_of(table_name):
     """The block fails when the named table has written its files and is about to publish them."""
     publish = Folder.publish_text
 
-    def stop_or_publish(folder, *arguments):
+    def stop_or_publish(folder, name, text, draft):
         if folder.root.endswith(f"/{table_name}"):
             raise InterruptedError("stopped by the test")
-        publish(folder, *arguments)
+        publish(folder, name, text, draft)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish_text", stop_or_publish)

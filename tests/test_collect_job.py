@@ -57,7 +57,7 @@ def test_running_again_inserts_nothing_and_writes_no_new_version(spark, run_job,
 def test_a_dry_run_writes_a_report_and_no_history(run_job, tmp_path):
     pages = [page(B + A + C), page(card("MLB4"), 2), page(card("MLB5"), 1, 1, source="https://other.example")]
     run_job(pages, persist=False, sample_size=2, settings=CollectSettings(sources=[SOURCE], max_pages=1))
-    (report,) = [json.loads(line) for path in tmp_path.glob("reports/*/*.json") for line in path.read_text().splitlines()]
+    report = json.loads("".join(path.read_text() for path in tmp_path.glob("reports/*/*.json")))
     assert report["summary"] == {
         "execution_id": "r1",
         "collected": 3,
@@ -68,7 +68,8 @@ def test_a_dry_run_writes_a_report_and_no_history(run_job, tmp_path):
         "persisted": False,
         "walled": False,
     }
-    assert [(offer["item_id"], offer["price"]) for offer in report["sample"]] == [("MLB2", "100.00"), ("MLB1", "100.00")]
+    sample = [(offer["item_id"], offer["price"]) for offer in report["sample"]]
+    assert sample == [("MLB2", "100.00"), ("MLB1", "100.00")]
     assert not (tmp_path / "history").exists()
 
 

@@ -11,6 +11,7 @@ from offerlake.collection.page_classes import classify_pages, inspect_pages
 from offerlake.collection.reextraction import reextract_changed_pages
 from offerlake.plans.collect import default_categories
 from offerlake.schemas import PAGES
+from offerlake.sources.editions import current_edition
 from offerlake.sources.pages import scan_pages
 from tests import brute_force
 from tests.builders import SOURCE, amount, card, frame, land, money, page
@@ -118,9 +119,10 @@ def test_collection_times_without_a_zone_are_refused(spark, tmp_path):
 def test_a_rerun_of_the_quarantine_doubles_nothing(spark, tmp_path):
     cards = extract_cards(pages_of(spark, card() + card(price=None)))
     for _ in range(2):
-        rejected = quarantine_cards(cards, str(tmp_path / "valid"), str(tmp_path / "rejected"))
+        rejected = quarantine_cards(cards, str(tmp_path))
     assert values_of(rejected, "card_index", "reason") == [(1, "no_price")]
-    assert values_of(spark.read.parquet(str(tmp_path / "valid")), "card_index") == [(0,)]
+    valid = spark.read.parquet(f"{current_edition(spark, str(tmp_path))}/store=valid")
+    assert values_of(valid, "card_index") == [(0,)]
 
 
 def test_scanning_falls_back_to_the_default_sources_and_depth(spark, tmp_path):

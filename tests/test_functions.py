@@ -103,7 +103,7 @@ def test_only_promotional_badges_count(spark):
 
 
 def test_spellings_fold_together(spark):
-    cases = [(" Loja  JOSÉ", "loja jos\xe9"), ("\xa0", None), (None, None)]
+    cases = [(" Loja\u2003 JOSE\u0301", "loja jos\xe9"), ("\xa0", None), (None, None)]
     check(spark, lambda name: text.folded(text.composed(name)), cases)
 
 

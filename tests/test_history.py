@@ -14,6 +14,7 @@ from offerlake.history.table import HistoryTable
 from offerlake.reports.deals import live_deals, publish_deals
 from offerlake.reports.validation import validate_recent
 from offerlake.schemas import HISTORY, STAGED_OFFERS
+from offerlake.sources.editions import current_edition
 from tests import brute_force
 from tests.builders import at, frame, money, offer
 from tests.compare import assert_same_rows, rows_of, values_of
@@ -68,7 +69,8 @@ def test_a_returning_price_reuses_its_row_and_becomes_current(spark, table, batc
 
 
 def test_the_order_of_merging_makes_no_difference_even_for_runs_at_one_time(spark, batch):
-    runs = [offer(name=name, hours=hours, seller=name, promotion_type=name) for name, hours in [("a", 0), ("b", 1), ("c", 1)]]
+    times = {"a": 0, "b": 1, "c": 1}
+    runs = [offer(name=name, hours=hours, seller=name, promotion_type=name) for name, hours in times.items()]
     for order in permutations(runs):
         rows = []
         for row in order:
@@ -165,13 +167,23 @@ def test_validation_goes_by_first_collection_and_includes_its_edge(table):
     history = table(offer("MLB1", hours=24), offer("MLB2", hours=23, last_seen_at=at(48))).read()
     shown = ("row_count", "passed", "first_collected")
     assert values_of(validate_recent(history, at(48)), *shown) == [(1, True, datetime(2025, 3, 1, 21))]
-    assert values_of(validate_recent(history, at(48), hours=25, zone="UTC"), *shown) == [(2, True, datetime(2025, 3, 1, 23))]
+    longer = validate_recent(history, at(48), hours=25, zone="UTC")
+    assert values_of(longer, *shown) == [(2, True, datetime(2025, 3, 1, 23))]
     assert values_of(validate_recent(history, at(49)), *shown) == [(0, True, None)]
 
 
 def test_a_published_list_replaces_the_previous_one(spark, tmp_path):
-    for name in ("Antiga", "Nova"):
+    def publish(name):
         history = frame(spark, [offer(category_name=name)], HISTORY)
-        published = publish_deals(live_deals(history, at()), str(tmp_path / "deals"))
-    assert values_of(published, "category_name") == [("Nova",)]
-    assert [path.name for path in tmp_path.glob("deals/list=*")] == ["list=Nova"]
+        return publish_deals(live_deals(history, at()), str(tmp_path / "deals"))
+
+    def published_folders():
+        edition = current_edition(spark, str(tmp_path / "deals")).rpartition("/")[2]
+        return [path.name for path in tmp_path.glob(f"deals/{edition}/list=*")]
+
+    publish("Antiga")
+    with stopping_before_commit_of("deals"):
+        publish("Incompleta")
+    assert published_folders() == ["list=Antiga"]
+    assert values_of(publish("Nova"), "category_name") == [("Nova",)]
+    assert published_folders() == ["list=Nova"]

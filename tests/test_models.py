@@ -75,7 +75,8 @@ def test_held_out_labels_have_no_influence(spark):
 
     def predict(*labels):
         rows = [dict(zip(ITEM_LABELS.names, label, strict=True)) for label in labels]
-        return dict(values_of(classify_items(history, frame(spark, rows, ITEM_LABELS)), "item_id", "predicted_category"))
+        predicted = classify_items(history, frame(spark, rows, ITEM_LABELS))
+        return dict(values_of(predicted, "item_id", "predicted_category"))
 
     assert predict(("MLB1", "phones", False), ("MLB2", "home", False), ("MLB3", "toys", True))["MLB3"] == "phones"
     assert set(predict(("MLB4", "phones", False)).values()) == {"phones"}

@@ -40,9 +40,10 @@ def largest_share(setting):
 
 
 def test_look_back(events, largest_share):
-    earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("time")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = events.withColumns(
-        {"last": F.lag("id").over(earlier.rowsBetween(-1, -1)), "low": F.min("value").over(earlier), "sum": F.sum("value").over(earlier)}
+        {"last": F.lag("id").over(in_order), "low": F.min("value").over(earlier), "sum": F.sum("value").over(earlier)}
     )
     sliced = look_back(events, ["key"], ["time"], last=latest("time", "id"), low=lowest("value"), sum=total("value"))
     assert_same_rows(sliced.withColumn("last", F.col("last.id")), rows_of(plain))

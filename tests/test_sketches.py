@@ -35,7 +35,8 @@ def test_sketches_are_bounded_and_unite_across_writes(spark, tmp_path):
 
 
 def test_discount_quantiles_are_exact_for_two_decimals(spark, tables):
-    quantiles = ", ".join(f"list_sort(list(discount_percent))[({p} * count(*) + 99) // 100] AS p{p}" for p in (10, 50, 90, 99))
+    ascending = "list_sort(list(discount_percent))"
+    quantiles = ", ".join(f"{ascending}[({p} * count(*) + 99) // 100] AS p{p}" for p in (10, 50, 90, 99))
     exact = f"""SELECT category_name, count(*) AS promotions, {quantiles}
                 FROM price_history WHERE discount_percent IS NOT NULL GROUP BY 1"""
     assert_same_rows(queries.approx_discount_quantiles(spark, tables), run_sql(tables, exact))

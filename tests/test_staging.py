@@ -56,9 +56,9 @@ def test_every_fault_is_named(spark):
 
 
 def test_an_export_keeps_money_nulls_and_microseconds(spark, tmp_path):
-    row = offer(price=1855, original=None, title="a\n\"b\"  \U0001f600", collected_at=at(microseconds=1))
+    row = offer(price=1855, original=None, title="a\n\"b\" \u2028\U0001f600", collected_at=at(microseconds=1))
     write_offers_json(frame(spark, [row], OFFER), str(tmp_path))
-    (path,) = tmp_path.glob("run=r1/*.json")
+    (path,) = tmp_path.glob("*/run=r1/*.json")
     fields = json.loads(path.read_text(encoding="utf-8"))
     assert list(fields) == OFFER.names
     assert (fields["price"], fields["original_price"]) == ("1855.00", None)
