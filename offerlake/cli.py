@@ -8,17 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.catalog import named_queries
 from offerlake.collection.runs import DEFAULT_SAMPLE_SIZE
-from offerlake.functions.times import MARKET_ZONE
+from offerlake.functions.times import MARKET_ZONE, in_utc
 from offerlake.history.archive import archive_stale
 from offerlake.history.table import HistoryTable
 from offerlake.plans.collect import DEFAULT_SETTINGS, CollectSettings, default_categories, ingest
 from offerlake.plans.upsert import upsert_batches
+from offerlake.reports import deals, sellers, volumes
 from offerlake.reports.validation import validate_recent
-from offerlake.schemas import CATEGORIES
+from offerlake.schemas import CATEGORIES, HISTORY
 from offerlake.session import build_session
 from offerlake.sources.pages import DEEPEST_PAGE
+from offerlake.sources.tables import read_landed
 from offerlake.streaming.ingest import SCHEDULE_SETTINGS, ScheduledIngest
 
+REPORTS = {
+    "categories": volumes.category_report,
+    "badges": volumes.promotion_type_report,
+    "categories-by-badge": volumes.category_type_report,
+    "top-discounts": deals.top_discounts,
+    "top-price-changes": deals.top_price_changes,
+    "top-sellers": sellers.top_sellers,
+}
+
+
+def zoned_time(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
 
 def _categories(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.read.schema(CATEGORIES).parquet(path) if path else default_categories(spark)
@@ -31,6 +46,22 @@ def _existing_history(path: str) -> HistoryTable:
     return history
 
 
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(100, truncate=60)
+    return 0
+
+
+def create(args: argparse.Namespace) -> int:
+    """Create the history table from a Parquet export of an existing history."""
+    spark = build_session()
+    if not HistoryTable(spark, args.history).create(read_landed(spark, args.export, HISTORY)):
+        raise SystemExit(f"there is a history table at {args.history} already; it was left as it is")
+    return 0
+
+
 def collect(args: argparse.Namespace) -> int:
     """Merge the real promotions of landed pages into the history, and report on each run."""
     spark, settings = build_session(), CollectSettings(args.sources, args.max_pages)
@@ -61,11 +92,16 @@ def upsert(args: argparse.Namespace) -> int:
 def validate(args: argparse.Namespace) -> int:
     """Check that everything collected lately is discounted, and exit with 1 if it is not."""
     checked = validate_recent(_existing_history(args.history).read(), args.as_of, args.hours, args.zone)
-    passed, report = checked.selectExpr("passed", "to_json(struct(*), map('ignoreNullFields', 'false'))").first()
-    print(report)
+    passed, findings = checked.selectExpr("passed", "to_json(struct(*), map('ignoreNullFields', 'false'))").first()
+    print(findings)
     return 0 if passed else 1
 
 
+def report(args: argparse.Namespace) -> int:
+    """Run one of the standard reports on the stored history."""
+    return _deliver(REPORTS[args.name](_existing_history(args.history).rows()), args.output)
+
+
 def archive(args: argparse.Namespace) -> int:
     """Move long-unseen prices from the history to an archive."""
     history = _existing_history(args.history)
@@ -75,12 +111,7 @@ def archive(args: argparse.Namespace) -> int:
 
 def query(args: argparse.Namespace) -> int:
     """Run a named query over a folder of tables, and show its first rows or write all of them."""
-    result = named_queries()[args.name](build_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
-    return 0
+    return _deliver(named_queries()[args.name](build_session(), args.data_dir), args.output)
 
 
 def queries(args: argparse.Namespace) -> int:
@@ -101,10 +132,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (collect, follow, upsert, validate, archive, query, queries):
+    for run in (create, collect, follow, upsert, validate, report, archive, query, queries):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
+    commands[create].add_argument("export", help="Parquet files with the nineteen history columns")
+
     _add_page_options(commands[collect], DEFAULT_SETTINGS)
     commands[collect].add_argument("--history", help="history table; needed unless this is a dry run")
     commands[collect].add_argument("--dry-run", action="store_true", help="neither read nor write the history")
@@ -118,19 +151,21 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (collect, upsert):
         commands[run].add_argument("--reports", required=True, help="folder for the job's reports")
-    for run in (follow, upsert, validate, archive):
+    for run in (create, follow, upsert, validate, report, archive):
         commands[run].add_argument("--history", required=True, help="history table")
 
-    commands[validate].add_argument("--as-of", type=datetime.fromisoformat, help="time with a zone; default now")
+    commands[validate].add_argument("--as-of", type=zoned_time, help="time with a zone; default now")
     commands[validate].add_argument("--hours", type=int, default=24)
     commands[validate].add_argument("--zone", default=MARKET_ZONE)
 
     commands[archive].add_argument("--archive", required=True, help="archive table")
-    commands[archive].add_argument("--unseen-since", type=datetime.fromisoformat, required=True)
+    commands[archive].add_argument("--unseen-since", type=zoned_time, required=True)
 
     commands[query].add_argument("name", choices=named_queries(), metavar="NAME")
     commands[query].add_argument("data_dir", help="folder that holds each table as NAME.parquet")
-    commands[query].add_argument("--output", help="new Parquet folder for the whole result")
+    commands[report].add_argument("name", choices=REPORTS)
+    for run in (report, query):
+        commands[run].add_argument("--output", help="new Parquet folder for the whole result; default is to show it")
     return parser
 
 

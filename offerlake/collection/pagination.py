@@ -132,6 +132,6 @@ def cut_pagination(
     inspected: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, fold_limit: int = FOLD_LIMIT
 ) -> DataFrame:
     """The outcome of every inspected page under the collector's stopping rules."""
-    scratch = Scratch(inspected.sparkSession)
+    scratch = Scratch(inspected.sparkSession).until_exit()
     narrow = scratch.keep(inspected.select(*PAGE_ID, "source", "status", "marked", "is_offer", "dedupe_key"))
     return page_outcomes(classify_pages(narrow), kept_pages(narrow, max_pages, scratch, fold_limit), max_pages)

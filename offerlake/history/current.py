@@ -7,8 +7,8 @@ from offerlake.functions.times import latest_first
 from offerlake.operators.ranking import first_per_group
 from offerlake.operators.skew import lookup_join
 from offerlake.schemas import HISTORY
+from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import materialize
-from offerlake.sources.snapshots import SnapshotTable, by_hash
 
 CURRENT_VIEW = "current_promotions"
 
@@ -34,16 +34,16 @@ def publish_current_view(history: DataFrame, name: str = CURRENT_VIEW) -> DataFr
     return history.sparkSession.table(name)
 
 
-class CurrentTable(SnapshotTable):
+class CurrentTable(KeyedTable):
     """The current rows as a stored table, for readers who cannot afford to rank the whole history."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, HISTORY, by_hash("item_id"), sort_by=["item_id"])
+        super().__init__(spark, path, HISTORY, "item_id")
 
     def create(self, history: DataFrame) -> None:
         """Fill the table from a history, unless it exists already."""
         if not self.exists():
-            self.append(current_offers(history))
+            self.upsert(current_offers(history))
 
     def refresh(self, merged_history: DataFrame, batch: DataFrame) -> DataFrame:
         """Update the items that a merged batch touched, and return those whose current key changed."""
@@ -53,11 +53,11 @@ class CurrentTable(SnapshotTable):
         changes = materialize(
             current_offers(rows)
             .select("item_id", whole_row.alias("new"))
-            .join(self.read().select("item_id", whole_row.alias("old")), "item_id", "left")
+            .join(self.rows(of=touched).select("item_id", whole_row.alias("old")), "item_id", "left")
             .where("new IS DISTINCT FROM old")
             .selectExpr("new.*", "old.dedupe_key AS old_key", "old.price AS old_price")
         )
-        self.upsert(changes, ["item_id"])
+        self.upsert(changes)
         change = (
             F.when(F.col("old_key").isNull(), "new_item")
             .when(F.col("price") < F.col("old_price"), "cheaper")

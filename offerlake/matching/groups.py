@@ -22,7 +22,7 @@ def product_groups(history: DataFrame) -> DataFrame:
         .distinct()
     )
     links = with_group_values(traits, ["kind", "trait"], ["item_id"], first=lowest("item_id"))
-    roots = connected_components(links.select("item_id", "first"), Scratch(history.sparkSession))
+    roots = connected_components(links.select("item_id", "first"), Scratch(history.sparkSession).until_exit())
     items = (
         history.groupBy("item_id")
         .agg(F.min("price").alias("price"))

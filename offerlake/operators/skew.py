@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.columns import all_of
 from offerlake.operators.measures import Measure, folds, folds_over, values
+from offerlake.sources.scratch import materialize
 
 SALTS = 1024
 HOT_KEYS = 1024
@@ -64,9 +64,8 @@ def with_group_values_of_copies(rows: DataFrame, keys: Sequence[str], **measures
     Each of the other groups holds less than one `HOT_KEYS`-th of the table.
     """
     keys = list(keys)
-    # The joins would add this filter to only some uses of the groups, which could then not share one shuffle.
-    keyed = rows.where(all_of(F.isnotnull(key) for key in keys))
-    groups = keyed.withColumns(values(measures)).groupBy(keys).agg(F.count("*").alias("_n"), *folds(measures))
+    size = F.count("*").alias("_n")
+    groups = materialize(rows.withColumns(values(measures)).groupBy(keys).agg(size, *folds(measures)))
     hot = F.broadcast(groups.orderBy(F.desc("_n"), *keys).limit(HOT_KEYS))
     others = rows.join(hot, keys, "left_anti").join(groups, keys)
     return rows.join(hot, keys).unionByName(others).drop("_n")

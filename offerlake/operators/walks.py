@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_EDGES = 500_000
 
+_ARRIVALS = "node string, mass double, pending double"
+
 
 def _circulate(edges: pd.DataFrame, inflow: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """The mass that reaches each node through one block, and how much of it is still to be passed on."""
@@ -43,6 +45,43 @@ def _circulate(edges: pd.DataFrame, inflow: pd.DataFrame, tolerance: float) -> p
     return pd.DataFrame({"node": nodes, "mass": arrived, "pending": np.where(local, moving, arrived)})
 
 
+def _block(node: str, shard: Column, blocks: int) -> Column:
+    return ((F.pmod(F.xxhash64(node), F.lit(blocks)) + shard) % blocks).alias("block")
+
+
+def _cut_into_blocks(edges: DataFrame, damping: float, blocks: int, block_edges: int) -> DataFrame:
+    """Each edge with the `share` of its source's mass that it carries, and its `block`.
+
+    A node's edges lie together, except that a hub's are divided into as many `shards` as they need.
+    """
+    return (
+        with_group_values(edges, ["source"], ["target"], degree=row_count(), outflow=total("weight"))
+        .withColumn("shards", F.ceil(F.col("degree") / block_edges))
+        .withColumn("share", damping * F.col("weight") / F.col("outflow"))
+        .select("source", "target", "share", "shards", _block("source", F.pmod(F.xxhash64("target"), "shards"), blocks))
+    )
+
+
+def _pass_on(state: DataFrame, links: DataFrame, blocks: int, tolerance: float) -> DataFrame:
+    """One step: every node hands its pending mass to the blocks that hold its edges."""
+    inflow = (
+        state.where("shards > 0 AND pending > 0")
+        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        .select("node", "pending", _block("node", F.col("shard"), blocks))
+    )
+    arrivals = (
+        links.groupBy("block")
+        .cogroup(inflow.groupBy("block"))
+        .applyInPandas(lambda block, mass: _circulate(block, mass, tolerance), _ARRIVALS)
+    )
+    return (
+        state.withColumn("pending", F.lit(0.0))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("shards").alias("shards"), F.sum("mass").alias("mass"), F.sum("pending").alias("pending"))
+    )
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
@@ -54,43 +93,18 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     blocks = max(1, math.ceil(edges.count() / block_edges))
-
-    def block(node: str, shard: Column) -> Column:
-        return F.pmod(F.pmod(F.xxhash64(node), F.lit(blocks)) + shard, F.lit(blocks)).alias("block")
-
-    def circulate(links: pd.DataFrame, inflow: pd.DataFrame) -> pd.DataFrame:
-        return _circulate(links, inflow, tolerance * (1 - damping))
-
     with Scratch(edges.sparkSession) as scratch:
-        # A hub's edges are divided among as many consecutive blocks as they need.
-        links = scratch.keep(
-            with_group_values(edges, ["source"], ["target"], degree=row_count(), outflow=total("weight"))
-            .withColumn("shards", F.ceil(F.col("degree") / block_edges))
-            .withColumn("share", damping * F.col("weight") / F.col("outflow"))
-            .select("source", "target", "share", "shards", block("source", F.pmod(F.xxhash64("target"), "shards")))
-        )
-        state = (
-            links.selectExpr("stack(2, source, shards, target, 0L) AS (node, shards)")
-            .groupBy("node")
-            .agg(F.max("shards").alias("shards"), F.lit(1.0).alias("mass"), F.lit(1.0).alias("pending"))
-        )
-        while True:
-            inflow = (
-                state.where("shards > 0 AND pending > 0")
-                .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-                .select("node", "pending", block("node", F.col("shard")))
-            )
-            arrivals = (
-                links.groupBy("block")
-                .cogroup(inflow.groupBy("block"))
-                .applyInPandas(circulate, "node string, mass double, pending double")
-            )
-            state = scratch.keep(
-                state.withColumn("pending", F.lit(0.0))
-                .unionByName(arrivals, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("mass").alias("mass"), F.sum("pending").alias("pending"))
-            )
-            mass, pending = state.selectExpr("sum(mass)", "sum(IF(shards > 0, pending, 0))").first()
-            if not pending or pending / (1 - damping) <= tolerance * mass:
-                return materialize(state.select("node", (F.col("mass") / mass).alias("score")))
+        # The edges are shuffled into their blocks once and cached there; after that only mass moves.
+        links = scratch.keep(_cut_into_blocks(edges, damping, blocks, block_edges))
+        links = links.repartition(blocks, "block").sortWithinPartitions("block").persist()
+        try:
+            nodes = links.selectExpr("stack(2, source, shards, target, 0L) AS (node, shards)")
+            state = nodes.groupBy("node").agg(F.max("shards").alias("shards"))
+            state = state.withColumns({"mass": F.lit(1.0), "pending": F.lit(1.0)})
+            while True:
+                state = scratch.keep(_pass_on(state, links, blocks, tolerance * (1 - damping)))
+                mass, pending = state.selectExpr("sum(mass)", "sum(IF(shards > 0, pending, 0))").first()
+                if not pending or pending / (1 - damping) <= tolerance * mass:
+                    return materialize(state.select("node", (F.col("mass") / mass).alias("score")))
+        finally:
+            links.unpersist()

@@ -2,9 +2,11 @@
 
 import atexit
 import tempfile
+from contextlib import suppress
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.sources.filesystem import Folder
@@ -27,8 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 class Scratch(Folder):
     """A new folder of its own below the shared one.
 
-    Used in a `with` block it removes itself at the end, even after a failure. Otherwise it stays, so
-    that a lazily evaluated result can still read from it.
+    It removes itself at the end of a `with` block, even after a failure, or with `until_exit` at the end
+    of the application. Otherwise it stays.
     """
 
     def __init__(self, spark: SparkSession):
@@ -44,13 +46,26 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        self._files.delete(self._locate(""), True)
+
+    def until_exit(self) -> Self:
+        """Have the folder removed when the application ends."""
+
+        def remove_if_spark_still_runs() -> None:
+            with suppress(Py4JError, ConnectionError):
+                self.remove()
+
+        atexit.register(remove_if_spark_still_runs)
+        return self
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._files.delete(self._locate(""), True)
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a result that will read them several times."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute the rows once, for a lazily evaluated result that will read them several times."""
+    return Scratch(rows.sparkSession).until_exit().keep(rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from offerlake.functions.times import shifted, utc_date
-from offerlake.schemas import INTEGER, TEXT, optional
+from offerlake.schemas import TEXT, optional
 from offerlake.sources.filesystem import Folder
 
 
@@ -39,11 +39,6 @@ def by_utc_date(time: str, name: str = "date") -> Partitioning:
     return Partitioning(name, DateType(), utc_date(time))
 
 
-def by_hash(key: str, buckets: int = 8) -> Partitioning:
-    """Partitions by hash of a key. A large one is still written by many tasks and as many files."""
-    return Partitioning("bucket", INTEGER, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-
 @dataclass(frozen=True)
 class Manifest:
     version: int = 0
@@ -81,7 +76,7 @@ class SnapshotTable:
         return batch_id <= self.manifest.batch_id
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions into which the rows fall."""
+        """The partitions into which the rows fall; a handful of dates, however many rows there are."""
         return {row[0] for row in rows.select(self.partitioning.value.cast("string")).distinct().collect()}
 
     def dates_since(self, rows: DataFrame, time: str, margin: timedelta) -> set[str]:
@@ -122,24 +117,20 @@ class SnapshotTable:
         )
         self.manifest, self._all_rows = manifest, None
 
-    def append(self, rows: DataFrame | None, batch_id: int = -1) -> None:
+    def append(self, rows: DataFrame | None) -> None:
         """Add rows, creating the table if need be."""
-        self.overwrite((), rows, batch_id)
+        self.overwrite((), rows)
 
-    def replace(self, old: DataFrame, new: DataFrame | None, keys: list[str], batch_id: int = -1) -> None:
+    def replace(self, old: DataFrame, new: DataFrame | None, keys: list[str]) -> None:
         """Take out the rows that match `old` on `keys` and add `new`, in one step.
 
         Only the partitions of `old` are rewritten, which also compacts them.
         """
-        rewritten = self.partitions_of(old) & self.manifest.writes.keys() if self.manifest.writes else set()
+        rewritten = self.partitions_of(old)
         if rewritten:
             others = self.read(rewritten).join(old.select(keys), keys, "left_anti").select(self.schema.names)
             new = others if new is None else others.unionByName(new.select(self.schema.names))
-        self.overwrite(rewritten, new, batch_id)
-
-    def upsert(self, rows: DataFrame, keys: list[str], batch_id: int = -1) -> None:
-        """Insert or replace rows whose keys determine their partition."""
-        self.replace(rows, rows, keys, batch_id)
+        self.overwrite(rewritten, new)
 
     def superseded_folders(self) -> list[str]:
         """Folders that this version does not use, to be expired once no job is reading or writing them."""

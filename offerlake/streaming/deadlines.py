@@ -9,19 +9,18 @@ from offerlake.functions.times import micros, micros_between
 from offerlake.operators.measures import lowest
 from offerlake.operators.skew import with_group_values
 from offerlake.schemas import LOGS
+from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.logs import RUN_COMPLETE, RUN_STARTED, parse_log_lines, run_entries
-from offerlake.sources.scratch import Scratch
-from offerlake.sources.snapshots import SnapshotTable, by_hash
 from offerlake.streaming.job import StreamJob
 
-_RUN = ["execution_id"]
+_TIMES = {"started_at": RUN_STARTED, "completed_at": RUN_COMPLETE}
 
 
 class RunDeadlines(StreamJob):
     """Pairs each run's first start with its first completion after that: on_time, overdue or unfinished.
 
-    Either may arrive first or days late. All starts and completions are therefore kept, and a run is
-    judged anew whenever another of them comes in.
+    Either may arrive first or days late. A completion that precedes every known start is therefore kept,
+    as an extra row without a state, until an earlier start turns up.
     """
 
     schema = LOGS
@@ -30,34 +29,30 @@ class RunDeadlines(StreamJob):
         super().__init__(spark, path)
         self.deadline = deadline
 
-    def table(self) -> SnapshotTable:
+    def table(self) -> KeyedTable:
         columns = "execution_id string, started_at timestamp, completed_at timestamp, state string"
-        return self.open_table("runs", columns, by_hash("execution_id"), _RUN)
+        return self.keyed_table("runs", columns, "execution_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         message = F.col("message")
-        entries = run_entries(parse_log_lines(stream)).where(message.isin(RUN_STARTED, RUN_COMPLETE))
-        return entries.select("execution_id", "time", (message == RUN_STARTED).alias("starts"))
+        times = [F.when(message == text, F.col("time")).alias(name) for name, text in _TIMES.items()]
+        return run_entries(parse_log_lines(stream)).where(message.isin(*_TIMES.values())).select("execution_id", *times)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        columns = "execution_id string, time timestamp, starts boolean"
-        milestones = self.open_table("milestones", columns, by_hash("execution_id"), _RUN)
-        with Scratch(self.spark) as scratch:
-            arrived = scratch.keep(batch.distinct())
-            milestones.upsert(arrived, arrived.columns)
-            touched = arrived.select(_RUN).distinct()
-            self.table().replace(touched, self._judge(milestones.rows().join(touched, _RUN, "left_semi")), _RUN)
-
-    def _judge(self, milestones: DataFrame) -> DataFrame:
+        runs = self.table()
+        known = batch.unionByName(runs.rows(of=batch).drop("state")).distinct()
         state = (
             F.when(F.isnull("completed_at"), "unfinished")
             .when(micros_between("started_at", "completed_at") <= micros(self.deadline), "on_time")
             .otherwise("overdue")
         )
-        return (
-            with_group_values(milestones, _RUN, ["time"], started_at=lowest(F.expr("IF(starts, time, NULL)")))
-            .where("started_at IS NOT NULL")
-            .groupBy(*_RUN, "started_at")
-            .agg(F.expr("min(time) FILTER (WHERE NOT starts AND time >= started_at) AS completed_at"))
-            .withColumn("state", state)
+        runs.upsert(
+            with_group_values(known, ["execution_id"], list(_TIMES), first=lowest("started_at"))
+            .withColumn("unpaired", F.expr("IF(completed_at >= first, NULL, completed_at)"))
+            .groupBy("execution_id", F.col("first").alias("started_at"), "unpaired")
+            .agg(F.min("completed_at").alias("completed_at"))
+            .withColumn("state", F.when(F.isnull("unpaired"), state))
         )
+
+    def result(self) -> DataFrame:
+        return super().result().where("state IS NOT NULL")

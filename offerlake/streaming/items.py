@@ -10,8 +10,8 @@ from offerlake.operators.ranking import first_per_group
 from offerlake.operators.timeline import look_back
 from offerlake.pricing.timelines import ITEM, TIME, observe
 from offerlake.schemas import CARD_ID, LINE_ID, MONEY, SIGHTINGS, STAGED_OFFERS
-from offerlake.sources.scratch import Scratch
-from offerlake.sources.snapshots import SnapshotTable, by_hash, by_utc_date
+from offerlake.sources.keyed import KeyedTable
+from offerlake.sources.snapshots import SnapshotTable
 from offerlake.streaming.job import StreamJob
 
 
@@ -20,13 +20,13 @@ class CurrentPrices(StreamJob):
 
     schema = SIGHTINGS
 
-    def table(self) -> SnapshotTable:
+    def table(self) -> KeyedTable:
         columns = """
             item_id string, price decimal(18,2), original_price decimal(18,2), seller string,
             promotion_type string, on_promotion boolean, first_seen_at timestamp, last_seen_at timestamp,
             lowest_price decimal(18,2)
         """
-        return self.open_table("items", columns, by_hash("item_id"), ITEM)
+        return self.keyed_table("items", columns, "item_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Minima and maxima ignore repeats and the order of arrival. The state is one row per item.
@@ -43,8 +43,7 @@ class CurrentPrices(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            self.table().upsert(scratch.keep(batch), ITEM)
+        self.table().upsert(batch)
 
 
 class NewOffers(StreamJob):
@@ -61,7 +60,7 @@ class NewOffers(StreamJob):
             dedupe_key string, item_id string, price decimal(18,2), title string, url string,
             discount_percent double, execution_id string, landed_at timestamp
         """
-        return self.open_table("announcements", columns, by_utc_date("landed_at"), ["dedupe_key"])
+        return self.dated_table("announcements", columns, "landed_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.table().schema.names, "run_ts", "line_no")
@@ -90,22 +89,19 @@ class RecordLows(StreamJob):
         super().__init__(spark, path)
         self.history = history
 
-    def table(self) -> SnapshotTable:
+    def table(self) -> KeyedTable:
         columns = "item_id string, collected_at timestamp, price decimal(18,2), previous_low decimal(18,2)"
-        return self.open_table("records", columns, by_hash("item_id"), ITEM)
+        return self.keyed_table("records", columns, "item_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ITEM, *TIME, "price")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        records, touched = self.table(), batch.select(ITEM).distinct()
-        if records.exists():
-            standing = records.read().join(touched, ITEM, "left_semi")
-        else:
-            standing = self.history.select(*ITEM, "price")
+        records = self.table()
+        standing = records.rows(of=batch) if records.exists() else self.history.select(*ITEM, "price")
         observations = observe(batch.unionByName(standing, allowMissingColumns=True))
         ranked = look_back(observations, ITEM, TIME, previous_low=lowest("price"))
-        records.replace(touched, ranked.where("previous_low IS NULL OR price < previous_low"), ITEM)
+        records.upsert(ranked.where("previous_low IS NULL OR price < previous_low"))
 
     def result(self) -> DataFrame:
         alerts = super().result().where("previous_low IS NOT NULL")

@@ -1,14 +1,14 @@
 """What all stream jobs share: a landing folder as source, a checkpoint, and stored tables as sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import Scratch
-from offerlake.sources.snapshots import Partitioning, SnapshotTable, by_utc_date
+from offerlake.sources.snapshots import SnapshotTable, by_utc_date
 
 
 class StreamJob(ABC):
@@ -29,7 +29,7 @@ class StreamJob(ABC):
         """Store a micro-batch. After a failure Spark hands it over again, which must do no harm."""
 
     @abstractmethod
-    def table(self) -> SnapshotTable:
+    def table(self) -> SnapshotTable | KeyedTable:
         """The table that holds the job's output, opened at its latest version."""
 
     def result(self) -> DataFrame:
@@ -57,10 +57,11 @@ class StreamJob(ABC):
         """Take whatever has landed since the job last ran, and stop."""
         self.start(landing, max_files=max_files).awaitTermination()
 
-    def open_table(
-        self, name: str, columns: str, partitioning: Partitioning, sort_by: Sequence[str] = ()
-    ) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), partitioning, sort_by)
+    def dated_table(self, name: str, columns: str, time: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), by_utc_date(time))
+
+    def keyed_table(self, name: str, columns: str, key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), key)
 
 
 class CountingJob(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.money import hundredths, is_promotion, percent_below, ratio_to_one_decimal
 from offerlake.functions.times import DAY, HOUR, hour_start, micros, micros_between, period_number
 from offerlake.schemas import CARD_ID, LINE_ID, SIGHTINGS, STAGED_OFFERS
-from offerlake.sources.snapshots import SnapshotTable, by_utc_date
+from offerlake.sources.snapshots import SnapshotTable
 from offerlake.streaming.job import CountingJob
 
 
@@ -24,7 +24,7 @@ class HourlyCategoryStats(CountingJob):
             category string, hour_start timestamp, sightings bigint, promotions bigint, badged bigint,
             lowest_price decimal(18,2), discount_sum double
         """
-        return self.open_table("hours", columns, by_utc_date("hour_start"))
+        return self.dated_table("hours", columns, "hour_start")
 
     def count(self, fresh: DataFrame, table: SnapshotTable, batch_id: int) -> None:
         added = fresh.select(
@@ -62,7 +62,7 @@ class RollingValidation(CountingJob):
             window_start timestamp, window_end timestamp, row_count bigint, runs bigint, discounted bigint,
             passed boolean, mean_discount double
         """
-        return self.open_table("windows", columns, by_utc_date("window_start"))
+        return self.dated_table("windows", columns, "window_start")
 
     def count(self, fresh: DataFrame, table: SnapshotTable, batch_id: int) -> None:
         # Distinct runs cannot be added up, so the windows around the fresh rows are worked out anew. They
@@ -108,7 +108,7 @@ class BadgeSessions(CountingJob):
             item_id string, promotion_type string, started_at timestamp, last_seen_at timestamp,
             sightings bigint, lowest_price decimal(18,2)
         """
-        return self.open_table("sessions", columns, by_utc_date("last_seen_at"), ["item_id"])
+        return self.dated_table("sessions", columns, "last_seen_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream).where("promotion_type IS NOT NULL")

@@ -6,7 +6,7 @@ import pytest
 
 from offerlake import cli
 from offerlake.history.table import HistoryTable
-from offerlake.schemas import PAGES
+from offerlake.schemas import HISTORY, PAGES
 from tests.builders import card, json_line, land, money, offer, page
 from tests.compare import values_of
 
@@ -40,6 +40,15 @@ def test_a_history_through_all_its_jobs(spark, command, tmp_path, capsys):
     assert values_of(HistoryTable(spark, str(tmp_path / "history")).rows(), "price") == [(money(999.99),)]
 
 
+def test_an_exported_history_is_loaded_once_and_reported_on(spark, command, tmp_path):
+    land(tmp_path / "export.parquet", [offer("MLB1"), offer("MLB2", 50)], HISTORY)
+    assert command("create @/export.parquet --history @/history") == 0
+    with pytest.raises(SystemExit, match="already"):
+        command("create @/export.parquet --history @/history")
+    assert command("report badges --history @/history --output @/badges") == 0
+    assert values_of(spark.read.parquet(str(tmp_path / "badges")), "*") == [("COMUM", 2, 62.5)]
+
+
 def test_a_named_query_is_written_whole(spark, command, data_dir, tmp_path):
     assert command(f"query top_sellers {data_dir} --output @/result") == 0
     assert values_of(spark.read.parquet(str(tmp_path / "result")), "position") == [(n,) for n in range(1, 11)]
@@ -52,7 +61,12 @@ def test_queries_are_listed_with_their_purpose(command, capsys):
 
 @pytest.mark.parametrize(
     "line",
-    ["collect @ --reports @ --dry-run --max-pages 11", "collect @ --reports @", "validate --history @/missing"],
+    [
+        "collect @ --reports @ --dry-run --max-pages 11",
+        "collect @ --reports @",
+        "validate --history @/missing",
+        "validate --history @ --as-of 2025-03-01",
+    ],
 )
 def test_bad_arguments_are_refused(command, line):
     with pytest.raises(SystemExit) as refusal:

@@ -158,9 +158,8 @@ def test_the_stored_current_table_follows_the_history(spark, table, batch, tmp_p
     changes = current.refresh(history.rows(), runs)
     assert values_of(changes, "item_id", "change") == [("MLB1", "cheaper"), ("MLB4", "new_item")]
     assert_same_rows(current.rows(), rows_of(current_offers(history.rows())))
-    version = current.manifest.version
     assert current.refresh(history.rows(), runs).isEmpty()
-    assert current.manifest.version == version
+    assert current.generations() == 2
 
 
 def test_validation_goes_by_first_collection_and_includes_its_edge(table):
