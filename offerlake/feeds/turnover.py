@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import latest
-from offerlake.operators.timeline import look_back
+from offerlake.operators.timeline import hot_keys, look_back, shared
 from offerlake.sources.scratch import materialize
 
 _VISIT = ["source", "collected_at"]
@@ -17,10 +17,11 @@ def feed_turnover(sightings: DataFrame) -> DataFrame:
     Each item looks back at its own last appearance in the source. The items of a visit whose last
     appearance is the latest stayed, provided that this was the preceding visit. Visits are never joined.
     """
-    shown = sightings.groupBy(*_VISIT, "item_id").agg(F.min("price").alias("price"))
+    shown = shared(sightings.groupBy(*_VISIT, "item_id").agg(F.min("price").alias("price")))
     moves = [F.expr(f"count_if(price {sign} last.price) AS {name}") for name, sign in _MOVES.items()]
+    hot = hot_keys(sightings, "item_id")
     visits = materialize(
-        look_back(shown, ["source", "item_id"], ["collected_at"], last=latest("collected_at", "price"))
+        look_back(shown, ["source", "item_id"], ["collected_at"], hot, last=latest("collected_at", "price"))
         .groupBy(*_VISIT, F.col("last.collected_at").alias("since"))
         .agg(F.count("*").alias("items"), *moves)
         .groupBy(_VISIT)

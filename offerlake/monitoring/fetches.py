@@ -58,7 +58,7 @@ def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
         distinct,
         ["execution_id", "source_index"],
         ["page", "attempt"],
-        F.struct("page", F.floor(F.col("attempt") / _ATTEMPTS_PER_SLICE)),
+        slices=F.struct("page", F.floor(F.col("attempt") / _ATTEMPTS_PER_SLICE)),
         before=latest("page", "attempt", ended.alias("ended"), is_transient().alias("transient")),
     )
     pause = started - F.col("before.ended")

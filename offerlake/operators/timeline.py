@@ -1,25 +1,53 @@
-"""Ordered computations per key that never put a whole key into one task.
+"""Ordered computations per key that never put a hot key into one task.
 
 A window partitioned by item would sort a sponsored item's rows, possibly a third of the table, on one
-core. These operators cut each key's timeline into slices, usually hours. Every slice is aggregated to
+core. These operators cut such a key's timeline into slices, usually hours. Every slice is aggregated to
 one row; a window over those few rows finds what each slice inherits; and the inheritance enters the
 slice as a seed row that sorts before its real rows. The results equal those of the plain window.
+
+Each operator takes `hot`, a condition on the keys that says which of them to slice. It only decides how
+the work is divided and never changes a result.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import HOUR, micros, micros_between, period_number, shifted
+from offerlake.operators.frequent import frequent_values
 from offerlake.operators.measures import Measure, folds, folds_over, highest, values
 
+# A key is hot if it has both this share of a table and this many rows.
+HOT_SHARE = 1 / 4000
+HOT_ROWS = 1000
+
+
+def hot_keys(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the hot values of a text column, of which there are a few thousand at most.
+
+    Most keys have about one row per hour, so slicing them all would double what is shuffled, whereas
+    finding the hot ones only takes a scan of this column.
+    """
+    found = frequent_values(rows, [key], HOT_SHARE).where(F.col("estimated_rows") >= HOT_ROWS)
+    return F.col(key).isin([row.value for row in found.collect()])
+
+
+def shared(aggregate: DataFrame) -> DataFrame:
+    """The same rows, from one scan and one shuffle however many differently filtered uses they get.
+
+    Spark would push the filter for hot keys down into a scan of its own, but cannot pass a generator.
+    """
+    return aggregate.selectExpr("inline(array(struct(*)))")
+
 
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    hot: Column | bool = True,
+    *,
     slices: Column | None = None,
     **measures: Measure,
 ) -> DataFrame:
@@ -27,13 +55,14 @@ def look_back(
 
     `slices` must never decrease along `order`. By default it is the hour of the first ordering column.
     """
-    sliced = rows.withColumns(
-        {"_slice": period_number(order[0]) if slices is None else slices, "_real": F.lit(True)}
-        | values(measures)
-    )
+    hot, slices = F.lit(hot), period_number(order[0]) if slices is None else slices
+    sliced = rows.withColumns({"_slice": F.when(hot, slices), "_real": F.lit(True)} | values(measures))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        sliced.groupBy(*keys, "_slice").agg(*folds(measures)).withColumns(folds_over(measures, earlier_slices))
+        sliced.where(hot)
+        .groupBy(*keys, "_slice")
+        .agg(*folds(measures))
+        .withColumns(folds_over(measures, earlier_slices))
     )
     earlier_rows = (
         Window.partitionBy(*keys, "_slice")
@@ -49,7 +78,7 @@ def look_back(
 
 
 def as_of_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta, hot: Column
 ) -> DataFrame:
     """Add `match`: the key's latest row of `lookup` at or before the row's time, as a struct.
 
@@ -59,64 +88,61 @@ def as_of_join(
     payload = [name for name in lookup.columns if name not in (*keys, time)]
     entries = lookup.select(*keys, time, F.struct(time, *payload).alias("match"))
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)
-    matched = look_back(timeline, keys, [time, "_asks"], match=highest("match")).where("_asks").drop("_asks")
+    matched = look_back(timeline, keys, [time, "_asks"], hot, match=highest("match")).where("_asks").drop("_asks")
     recent = micros_between(f"match.{time}", time) <= micros(tolerance)
     return matched.withColumn("match", F.when(recent, F.col("match")))
 
 
-def whole_hours(span: timedelta) -> int:
-    """The length of a trailing window, which must consist of two or more whole slices."""
-    if span % HOUR or span < 2 * HOUR:
-        raise ValueError(f"a trailing window must last a whole number of hours, at least two, not {span}")
-    return span // HOUR
-
-
-def with_expiries(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
+def with_expiries(rows: DataFrame, time: str, span: timedelta, hot: Column) -> DataFrame:
     """Each row twice: as it is, and `_expiring` at the last moment at which a trailing window holds it.
 
-    A trailing window begins part-way through some earlier hour. The expiring copies of that hour's rows
-    fall into the very `_slice` in which the window ends, so one partition has both partial hours.
+    A trailing window begins part-way through some earlier slice. The expiring copies of that slice's rows
+    fall into the very `_slice` in which the window ends, so one partition has both of the window's ends.
+    An ordinary key's slices last as long as the window, which leaves nothing in between.
     """
     return (
         rows.withColumn("_expiring", F.explode(F.lit([False, True])))
         .withColumn(time, F.when(F.col("_expiring"), shifted(time, span)).otherwise(F.col(time)))
-        .withColumn("_slice", period_number(time))
+        .withColumn("_slice", F.when(hot, period_number(time, HOUR)).otherwise(period_number(time, span)))
     )
 
 
-def trailing_range(rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta) -> DataFrame:
+def hours_between(keys: Sequence[str], span: timedelta) -> WindowSpec:
+    """The hourly slices of a hot key that lie wholly between the two ends of a trailing window."""
+    if span % HOUR or span < 2 * HOUR:
+        raise ValueError(f"a trailing window must last a whole number of hours, at least two, not {span}")
+    return Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - span // HOUR, -1)
+
+
+def trailing_range(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta, hot: Column
+) -> DataFrame:
     """`prior_low` and `prior_high` of a value from `span` before each row's time up to but excluding it.
 
     There must be one row per key and time. A sliding frame would rescan the window for every row; here
-    the two partial hours at its ends are running aggregates and the hours between come summarised.
+    its two ends are running aggregates, and any hours between them come summarised.
     """
-    points = rows.select(*keys, time, F.col(value).alias("low"), F.col(value).alias("high"))
-    points = with_expiries(points, time, span)
-
-    def extremes(expiring: bool) -> tuple[Column, Column]:
-        wanted = F.col("_expiring") == expiring
-        return F.min(F.when(wanted, F.col("low"))), F.max(F.when(wanted, F.col("high")))
-
-    between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - whole_hours(span), -1)
+    between = hours_between(keys, span)
     seeds = (
-        rows.groupBy(*keys, period_number(time).alias("_slice"))
+        rows.where(hot)
+        .groupBy(*keys, period_number(time).alias("_slice"))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"))
-        .withColumns(
-            {"low": F.min("low").over(between), "high": F.max("high").over(between), "_expiring": F.lit(False)}
-        )
+        .withColumn("extremes", F.array(F.min("low").over(between), F.max("high").over(between)))
+        .select(*keys, "_slice", F.explode("extremes").alias(value), F.lit(False).alias("_expiring"))
     )
-    hour = Window.partitionBy(*keys, "_slice")
-    arrived = hour.orderBy(F.asc_nulls_first(time)).rowsBetween(Window.unboundedPreceding, -1)
-    unexpired = hour.orderBy(F.desc(time), F.desc("_expiring")).rowsBetween(Window.unboundedPreceding, 0)
-    (new_low, new_high), (old_low, old_high) = extremes(expiring=False), extremes(expiring=True)
+    in_slice, expiring = Window.partitionBy(*keys, "_slice"), F.col("_expiring")
+    arrived = in_slice.orderBy(F.asc_nulls_first(time)).rowsBetween(Window.unboundedPreceding, -1)
+    unexpired = in_slice.orderBy(F.desc(time), F.desc(expiring)).rowsBetween(Window.unboundedPreceding, 0)
+    new, old = F.when(~expiring, F.col(value)), F.when(expiring, F.col(value))
     return (
-        points.unionByName(seeds, allowMissingColumns=True)
+        with_expiries(rows.select(*keys, time, value), time, span, hot)
+        .unionByName(seeds, allowMissingColumns=True)
         .withColumns(
             {
-                "prior_low": F.least(new_low.over(arrived), old_low.over(unexpired)),
-                "prior_high": F.greatest(new_high.over(arrived), old_high.over(unexpired)),
+                "prior_low": F.least(F.min(new).over(arrived), F.min(old).over(unexpired)),
+                "prior_high": F.greatest(F.max(new).over(arrived), F.max(old).over(unexpired)),
             }
         )
-        .where(~F.col("_expiring") & F.col(time).isNotNull())
+        .where(~expiring & F.isnotnull(time))
         .select(*keys, time, "prior_low", "prior_high")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.money import is_promotion, percent_below
 from offerlake.functions.times import WEEK, micros, micros_between
 from offerlake.operators.measures import latest
-from offerlake.operators.timeline import look_back, trailing_range
+from offerlake.operators.timeline import hot_keys, look_back, shared, trailing_range
 from offerlake.pricing.timelines import ITEM, TIME, observe, spell_starts
 from offerlake.schemas import CARD_ID
 
@@ -18,7 +18,7 @@ def verify_discounts(sightings: DataFrame, past: timedelta = 2 * WEEK) -> DataFr
     """Each distinct discounted sighting beside the lowest and highest price of its item's recent past."""
     claimed = [*CARD_ID, "item_id", "price", "original_price"]
     claims = sightings.where(is_promotion()).select(*claimed, "collected_at").distinct()
-    ranges = trailing_range(observe(sightings), ITEM, "collected_at", "price", past)
+    ranges = trailing_range(observe(sightings), ITEM, "collected_at", "price", past, hot_keys(sightings, "item_id"))
     return claims.join(ranges, [*ITEM, *TIME]).select(
         *claimed,
         "prior_low",
@@ -39,10 +39,12 @@ def raise_then_discount(
         sightings.groupBy(*ITEM, *TIME)
         .agg(best.alias("best"))
         .selectExpr(*ITEM, *TIME, "-best.negated AS price", "best.original_price")
+        .transform(shared)
     )
     spell_before = latest("collected_at", "price", F.col("previous.price").alias("base_price"))
+    hot = hot_keys(sightings, "item_id")
     return (
-        look_back(spell_starts(observations), ITEM, TIME, raised=spell_before)
+        look_back(spell_starts(observations, hot), ITEM, TIME, hot, raised=spell_before)
         .selectExpr(
             "item_id",
             "collected_at AS promoted_at",

@@ -21,7 +21,8 @@ def with_medians(counts: DataFrame) -> DataFrame:
     """
     band = F.floor(F.log1p("price") * _BANDS_PER_LOG_UNIT)
     sized = with_group_values(counts, ["item_id"], ["price"], sightings=total("n"))
-    ranked = materialize(look_back(sized, ["item_id"], ["price"], band, cheaper=total("n")).fillna({"cheaper": 0}))
+    ranked = look_back(sized, ["item_id"], ["price"], slices=band, cheaper=total("n"))
+    ranked = materialize(ranked.fillna({"cheaper": 0}))
     middle = F.expr("IF(sightings BETWEEN 2 * cheaper AND 2 * (cheaper + n), price, NULL)")
     straddled = with_group_values(ranked, ["item_id"], ["price"], lower=lowest(middle), upper=highest(middle))
     return straddled.selectExpr(*counts.columns, "sightings", "(lower + upper) / 2 AS median")

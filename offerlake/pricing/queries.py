@@ -10,29 +10,25 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offer_sightings")
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timelines.observe(_sightings(spark, data_dir))
-
-
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's full price timeline, one interval per unbroken stretch of a price."""
-    return timelines.price_spells(_observations(spark, data_dir))
+    return timelines.price_spells(_sightings(spark, data_dir))
 
 
 def returning_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that an item left and came back to."""
-    return timelines.returning_prices(_observations(spark, data_dir))
+    return timelines.returning_prices(_sightings(spark, data_dir))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price series per item without gaps."""
-    return timelines.daily_price_bars(_observations(spark, data_dir))
+    return timelines.daily_price_bars(_sightings(spark, data_dir))
 
 
 def staged_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged promotion beside the price last observed for its item within 72 hours."""
     staged = read_table(spark, data_dir, "staged_offers")
-    return timelines.staged_price_as_of(staged, _observations(spark, data_dir))
+    return timelines.staged_price_as_of(staged, _sightings(spark, data_dir))
 
 
 def verify_discounts(spark: SparkSession, data_dir: str) -> DataFrame:

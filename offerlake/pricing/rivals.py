@@ -3,7 +3,7 @@
 The best rival in a set of quotes is the cheapest quote, unless that is the seller's own; then it is the
 runner-up, the cheapest by anyone else. Two quotes therefore sum up any stretch of time, however many
 sellers took part, and no quote is ever paired with another. As in `operators.timeline`, the trailing
-period consists of its two partial hours and a summary of the hours between.
+period consists of its two ends and, for a hot item, a summary of the hours between.
 """
 
 from datetime import timedelta
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.times import DAY, period_number
 from offerlake.operators.ranking import top_per_group
-from offerlake.operators.timeline import whole_hours, with_expiries
+from offerlake.operators.timeline import hot_keys, hours_between, shared, with_expiries
 
-_HOUR_OF_ITEM = ["item_id", "_slice"]
+_SLICE_OF_ITEM = ["item_id", "_slice"]
 
 
 def _between(quotes: DataFrame, span: timedelta) -> DataFrame:
@@ -23,29 +23,29 @@ def _between(quotes: DataFrame, span: timedelta) -> DataFrame:
     by_seller = quotes.groupBy("item_id", period_number("collected_at").alias("_slice"), "seller").agg(
         F.min("price").alias("price")
     )
-    hours = Window.partitionBy("item_id").orderBy("_slice").rangeBetween(1 - whole_hours(span), -1)
+    hours = hours_between(["item_id"], span)
     leaders = "array(get(recent, 0), get(filter(recent, quote -> quote.seller != recent[0].seller), 0))"
     return (
-        top_per_group(by_seller, _HOUR_OF_ITEM, ["price", "seller"], 2)
+        top_per_group(by_seller, _SLICE_OF_ITEM, ["price", "seller"], 2)
         .withColumn("recent", F.sort_array(F.collect_list(F.struct("price", "seller")).over(hours)))
         .where("position = 1")
-        .selectExpr(*_HOUR_OF_ITEM, f"inline(array_compact({leaders}))", "false AS _expiring")
+        .selectExpr(*_SLICE_OF_ITEM, f"inline(array_compact({leaders}))", "false AS _expiring")
     )
 
 
 def _with_running_rival(rows: DataFrame, name: str, counts: Column, order: Column) -> DataFrame:
-    """Add the best rival among the hour's rows that `count`, up to each row's place in `order`, ties included.
+    """Add the best rival among the slice's rows for which `counts` holds, up to each row's place in `order`.
 
     Whenever a quote meets a leader of another seller, the worse of the two loses. The runner-up is the
     cheapest loser so far: when the lead changes hands, the old leader undercuts all earlier losers.
     """
-    hour = Window.partitionBy(*_HOUR_OF_ITEM).orderBy(order)
+    so_far = Window.partitionBy(*_SLICE_OF_ITEM).orderBy(order)
     quote = F.when(counts, F.struct("price", "seller"))
-    leader = F.min(quote).over(hour.rowsBetween(Window.unboundedPreceding, -1))
+    leader = F.min(quote).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     loser = F.when(counts & (F.col("seller") != F.col("_leader.seller")), F.greatest(quote, "_leader"))
-    rival = F.when(F.col("_best.seller") != F.col("seller"), F.col("_best")).otherwise(F.min(loser).over(hour))
+    rival = F.when(F.col("_best.seller") != F.col("seller"), F.col("_best")).otherwise(F.min(loser).over(so_far))
     return (
-        rows.withColumns({"_leader": leader, "_best": F.min(quote).over(hour)})
+        rows.withColumns({"_leader": leader, "_best": F.min(quote).over(so_far)})
         .withColumn(name, rival)
         .drop("_leader", "_best")
     )
@@ -57,11 +57,12 @@ def rival_prices(sightings: DataFrame, span: timedelta = DAY) -> DataFrame:
         sightings.where("seller IS NOT NULL")
         .groupBy("item_id", "seller", "collected_at")
         .agg(F.min("price").alias("price"))
+        .transform(shared)
     )
-    expiring = F.col("_expiring")
+    hot, expiring = hot_keys(sightings, "item_id"), F.col("_expiring")
     return (
-        with_expiries(quotes, "collected_at", span)
-        .unionByName(_between(quotes, span), allowMissingColumns=True)
+        with_expiries(quotes, "collected_at", span, hot)
+        .unionByName(_between(quotes.where(hot), span), allowMissingColumns=True)
         .transform(_with_running_rival, "newer", ~expiring, F.asc_nulls_first("collected_at"))
         .transform(_with_running_rival, "older", expiring, F.desc("collected_at"))
         .where(~expiring & F.isnotnull("collected_at"))

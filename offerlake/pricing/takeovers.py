@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import latest
-from offerlake.operators.timeline import look_back
+from offerlake.operators.timeline import hot_keys, look_back, shared
 from offerlake.operators.walks import pagerank
 from offerlake.pricing.timelines import ITEM, TIME
 from offerlake.sources.scratch import materialize
@@ -16,9 +16,10 @@ def takeovers(sightings: DataFrame) -> DataFrame:
         sightings.where("seller IS NOT NULL")
         .groupBy(*ITEM, *TIME)
         .agg(F.min(F.struct("price", "seller"))["seller"].alias("seller"))
+        .transform(shared)
     )
     return (
-        look_back(holders, ITEM, TIME, previous=latest("collected_at", "seller"))
+        look_back(holders, ITEM, TIME, hot_keys(sightings, "item_id"), previous=latest("collected_at", "seller"))
         .where("previous.seller != seller")
         .groupBy(F.col("previous.seller").alias("source"), F.col("seller").alias("target"))
         .agg(F.count("*").alias("weight"))

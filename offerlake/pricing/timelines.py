@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.money import percent_below
 from offerlake.functions.times import HOUR, MARKET_ZONE, local_date, periods_between
 from offerlake.operators.measures import highest, latest, row_count
-from offerlake.operators.timeline import as_of_join, look_back
+from offerlake.operators.timeline import as_of_join, hot_keys, look_back, shared
 from offerlake.schemas import LINE_ID, MONEY
 
 ITEM = ["item_id"]
@@ -17,22 +17,23 @@ TIME = ["collected_at"]
 
 def observe(sightings: DataFrame) -> DataFrame:
     """Observations: each item's lowest price at each collection time, discounted or not."""
-    return sightings.groupBy(*ITEM, *TIME).agg(F.min("price").alias("price"))
+    return shared(sightings.groupBy(*ITEM, *TIME).agg(F.min("price").alias("price")))
 
 
-def spell_starts(observations: DataFrame) -> DataFrame:
+def spell_starts(observations: DataFrame, hot: Column) -> DataFrame:
     """The observations at which a price sets in, with the `previous` one and the number of `earlier` ones."""
-    placed = look_back(observations, ITEM, TIME, previous=latest("collected_at", "price"), earlier=row_count())
+    placed = look_back(observations, ITEM, TIME, hot, previous=latest("collected_at", "price"), earlier=row_count())
     return placed.where("price IS DISTINCT FROM previous.price")
 
 
-def price_spells(observations: DataFrame) -> DataFrame:
+def price_spells(sightings: DataFrame) -> DataFrame:
     """One validity interval per unbroken stretch of an item's price.
 
     A spell lies between two boundaries: its own start, and the next start or the end of the timeline.
     Each boundary looks back at the one before it and describes the spell between them.
     """
-    starts = spell_starts(observations).selectExpr(
+    observations, hot = observe(sightings), hot_keys(sightings, "item_id")
+    starts = spell_starts(observations, hot).selectExpr(
         "item_id",
         "collected_at",
         "price",
@@ -49,6 +50,7 @@ def price_spells(observations: DataFrame) -> DataFrame:
         starts.unionByName(ends, allowMissingColumns=True),
         ITEM,
         ["collected_at", "earlier"],
+        hot,
         spell=latest("earlier", "collected_at", "price", "previous_price"),
         spell_no=row_count(),
     )
@@ -65,17 +67,18 @@ def price_spells(observations: DataFrame) -> DataFrame:
     )
 
 
-def returning_prices(observations: DataFrame) -> DataFrame:
+def returning_prices(sightings: DataFrame) -> DataFrame:
     """The prices that an item left and came back to, with the number of returns and the longest absence."""
+    hot = hot_keys(sightings, "item_id")
     # Each change of price is an arrival at the new price and a departure from the old one.
-    moves = spell_starts(observations).selectExpr(
+    moves = spell_starts(observe(sightings), hot).selectExpr(
         "item_id",
         """stack(2, price, collected_at, false, previous.price, previous.collected_at, true)
            AS (price, collected_at, departs)""",
     )
     left_at = highest(F.when(F.col("departs"), F.col("collected_at")))
     return (
-        look_back(moves.where("price IS NOT NULL"), [*ITEM, "price"], [*TIME, "departs"], left_at=left_at)
+        look_back(moves.where("price IS NOT NULL"), [*ITEM, "price"], [*TIME, "departs"], hot, left_at=left_at)
         .where("NOT departs AND left_at IS NOT NULL")
         .groupBy(*ITEM, "price")
         .agg(
@@ -86,7 +89,7 @@ def returning_prices(observations: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_bars(observations: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+def daily_price_bars(sightings: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Open, high, low and close per item and local day. A day without observations repeats the last close.
 
     The window runs over one row per item and day, which the calendar bounds.
@@ -100,7 +103,8 @@ def daily_price_bars(observations: DataFrame, zone: str = MARKET_ZONE) -> DataFr
     next_day = F.lead("day").over(Window.partitionBy(ITEM).orderBy("day"))
     observed = F.col("days_since_seen") == 0
     return (
-        observations.groupBy("item_id", local_date("collected_at", zone).alias("day"))
+        observe(sightings)
+        .groupBy("item_id", local_date("collected_at", zone).alias("day"))
         .agg(F.count("*").alias("observations"), *[price.alias(name) for name, price in prices.items()])
         .withColumn("gap", F.coalesce(F.datediff(next_day, "day") - 1, F.lit(0)))
         .withColumn("days_since_seen", F.explode(F.sequence(F.lit(0), "gap")))
@@ -114,10 +118,11 @@ def daily_price_bars(observations: DataFrame, zone: str = MARKET_ZONE) -> DataFr
     )
 
 
-def staged_price_as_of(staged: DataFrame, observations: DataFrame, tolerance: timedelta = 72 * HOUR) -> DataFrame:
+def staged_price_as_of(staged: DataFrame, sightings: DataFrame, tolerance: timedelta = 72 * HOUR) -> DataFrame:
     """Each distinct staged line beside the price last observed for its item, if that is recent enough."""
     lines = staged.select(*LINE_ID, "item_id", "collected_at", "price").distinct()
-    return as_of_join(lines, observations, ITEM, "collected_at", tolerance).select(
+    hot = hot_keys(sightings.select(ITEM).union(staged.select(ITEM)), "item_id")
+    return as_of_join(lines, observe(sightings), ITEM, "collected_at", tolerance, hot).select(
         *lines.columns,
         F.col("match.collected_at").alias("observed_at"),
         F.col("match.price").alias("observed_price"),

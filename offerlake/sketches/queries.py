@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.sketches.frequent import frequent_values
+from offerlake.operators.frequent import frequent_values
 from offerlake.sketches.known_keys import screen_keys, store_key_filter
 from offerlake.sketches.quantiles import discount_quantiles
 from offerlake.sketches.reach import item_reach, store_daily_sketches

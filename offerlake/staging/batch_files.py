@@ -26,7 +26,7 @@ def read_batch_files(spark: SparkSession, inbox: str) -> DataFrame:
         "struct(_metadata.file_name, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS place",
     )
-    return look_back(lines, ["run"], ["place"], F.col("split"), before=row_count()).selectExpr(
+    return look_back(lines, ["run"], ["place"], slices=F.col("split"), before=row_count()).selectExpr(
         "substring(run, instr(run, '_') + 1) AS execution_id",
         "timestamp_micros(bigint(substring_index(run, '_', 1))) AS run_ts",
         "int(coalesce(before, 0) + 1) AS line_no",

@@ -7,7 +7,7 @@ from offerlake.functions.money import is_promotion
 from offerlake.functions.times import latest_first
 from offerlake.operators.measures import lowest
 from offerlake.operators.ranking import first_per_group
-from offerlake.operators.timeline import look_back
+from offerlake.operators.timeline import hot_keys, look_back
 from offerlake.pricing.timelines import ITEM, TIME, observe
 from offerlake.schemas import CARD_ID, LINE_ID, MONEY, SIGHTINGS, STAGED_OFFERS
 from offerlake.sources.keyed import KeyedTable
@@ -100,7 +100,7 @@ class RecordLows(StreamJob):
         records = self.table()
         standing = records.rows(of=batch) if records.exists() else self.history.select(*ITEM, "price")
         observations = observe(batch.unionByName(standing, allowMissingColumns=True))
-        ranked = look_back(observations, ITEM, TIME, previous_low=lowest("price"))
+        ranked = look_back(observations, ITEM, TIME, hot_keys(batch, "item_id"), previous_low=lowest("price"))
         records.upsert(ranked.where("previous_low IS NULL OR price < previous_low"))
 
     def result(self) -> DataFrame:

@@ -37,14 +37,18 @@ def data_dir(data_root) -> str:
     return str(data_root / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def tables(request, tmp_path_factory) -> str:
-    """The sample tables, and then small awkward ones. TEST_SEED picks other awkward ones."""
-    if request.param == "sample":
-        return request.getfixturevalue("data_dir")
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small generated tables. TEST_SEED picks other ones."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), int(os.environ.get("TEST_SEED", "1")))
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def tables(request) -> str:
+    """The sample tables, and then small awkward ones."""
+    return request.getfixturevalue("data_dir" if request.param == "sample" else "awkward_dir")
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""

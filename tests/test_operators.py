@@ -11,7 +11,7 @@ from offerlake.functions.times import HOUR
 from offerlake.operators import skew
 from offerlake.operators.components import connected_components
 from offerlake.operators.measures import latest, lowest, row_count, total
-from offerlake.operators.timeline import look_back, trailing_range
+from offerlake.operators.timeline import hot_keys, look_back, trailing_range
 from offerlake.operators.walks import pagerank
 from offerlake.sources.scratch import Scratch, materialize, shared_root
 from tests import brute_force
@@ -39,25 +39,33 @@ def largest_share(setting):
     return lambda rows: max(values_of(rows.groupBy(F.spark_partition_id()).count(), "count"))[0] / ROWS
 
 
-def test_look_back(events, largest_share):
+@pytest.mark.parametrize("hot", ["true", "key = 0"])
+def test_look_back(events, largest_share, hot):
     in_order = Window.partitionBy("key").orderBy("time")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = events.withColumns(
         {"last": F.lag("id").over(in_order), "low": F.min("value").over(earlier), "sum": F.sum("value").over(earlier)}
     )
-    sliced = look_back(events, ["key"], ["time"], last=latest("time", "id"), low=lowest("value"), sum=total("value"))
+    measures = {"last": latest("time", "id"), "low": lowest("value"), "sum": total("value")}
+    sliced = look_back(events, ["key"], ["time"], F.expr(hot), **measures)
     assert_same_rows(sliced.withColumn("last", F.col("last.id")), rows_of(plain))
     assert largest_share(sliced.where("low >= 0")) < 0.25 < largest_share(plain.where("low >= 0"))
 
 
-def test_trailing_range(events, largest_share):
+def test_only_the_hot_key_is_found_hot(events):
+    named = events.withColumn("key", F.col("key").cast("string"))
+    assert values_of(named.where(hot_keys(named, "key")).select("key").distinct(), "key") == [("0",)]
+
+
+@pytest.mark.parametrize("hot", ["true", "key = 0"])
+def test_trailing_range(events, largest_share, hot):
     past = Window.partitionBy("key").orderBy(F.unix_seconds("time")).rangeBetween(-5 * 3600, -1)
     plain = events.withColumns({"prior_low": F.min("value").over(past), "prior_high": F.max("value").over(past)})
-    sliced = trailing_range(events, ["key"], "time", "value", 5 * HOUR)
+    sliced = trailing_range(events, ["key"], "time", "value", 5 * HOUR, F.expr(hot))
     assert_same_rows(sliced, rows_of(plain))
     assert largest_share(sliced.where("prior_low >= 0")) < 0.25
     with pytest.raises(ValueError, match="whole number of hours"):
-        trailing_range(events, ["key"], "time", "value", 2.5 * HOUR)
+        trailing_range(events, ["key"], "time", "value", 2.5 * HOUR, F.expr(hot))
 
 
 def test_group_values(events, largest_share, monkeypatch):

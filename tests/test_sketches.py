@@ -2,8 +2,8 @@
 
 from pathlib import Path
 
+from offerlake.operators.frequent import frequent_values
 from offerlake.sketches import queries
-from offerlake.sketches.frequent import frequent_values
 from offerlake.sketches.known_keys import screen_keys, store_key_filter
 from offerlake.sketches.reach import item_reach, store_daily_sketches
 from tests.compare import assert_same_rows, rows_of, run_sql, values_of
