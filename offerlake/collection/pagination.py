@@ -112,6 +112,7 @@ def kept_pages(
 
 def page_outcomes(classes: DataFrame, kept: DataFrame, max_pages: int) -> DataFrame:
     """Say of every classified page that it was kept, why it stopped its source, or that it came too late."""
+    # A source keeps at most `max_pages` pages.
     gains = F.map_from_entries(F.collect_list(F.struct("page", "new_keys")))
     visits = kept.groupBy(_VISIT).agg(gains.alias("gains"), F.max("page").alias("depth"))
     page, stop = F.col("page"), F.coalesce("depth", F.lit(0)) + 1

@@ -48,6 +48,7 @@ class HistoryTable(SnapshotTable):
         A first pass reads only keys and times to find the dates that hold the batch's keys. Only those
         partitions are then read in full and rewritten.
         """
+        # One row per collection date, and one for the new keys.
         dates = (
             match_history(self.read(), batch)
             .groupBy(F.col("stored.collected_date").cast("string").alias("date"))

@@ -20,6 +20,8 @@ _ATTEMPTS_PER_SLICE = 256
 
 @dataclass(frozen=True)
 class RetryPolicy:
+    """The collector's limits: attempts per page, the pause before a retry, and the pause between pages."""
+
     max_attempts: int = 3
     min_backoff: timedelta = timedelta(seconds=2)
     max_backoff: timedelta = timedelta(seconds=10)

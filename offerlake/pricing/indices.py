@@ -1,4 +1,4 @@
-"""Daily price levels per category. All windows here run over days, which the calendar bounds."""
+"""Daily price levels per category. All windows and lists here run over days, which the calendar bounds."""
 
 import sys
 from collections.abc import Iterator

@@ -19,7 +19,10 @@ _SLICE_OF_ITEM = ["item_id", "_slice"]
 
 
 def _between(quotes: DataFrame, span: timedelta) -> DataFrame:
-    """Per item and hour, the cheapest quote and the runner-up of the whole hours that precede it."""
+    """Per item and hour, the cheapest quote and the runner-up of the whole hours that precede it.
+
+    They are chosen from a list of at most two quotes for each of those hours.
+    """
     by_seller = quotes.groupBy("item_id", period_number("collected_at").alias("_slice"), "seller").agg(
         F.min("price").alias("price")
     )

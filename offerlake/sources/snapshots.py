@@ -76,7 +76,7 @@ class SnapshotTable:
         return batch_id <= self.manifest.batch_id
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions into which the rows fall; a handful of dates, however many rows there are."""
+        """The partitions into which the rows fall. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.partitioning.value.cast("string")).distinct().collect()}
 
     def dates_since(self, rows: DataFrame, time: str, margin: timedelta) -> set[str]:
