@@ -90,11 +90,13 @@ def test_a_renamed_class_is_matched_as_a_whole_token():
 
 
 def test_reextraction_writes_the_recovered_offers(spark, tmp_path):
-    pages = pages_of(spark, card("MLB1"), card("MLB2").replace("poly-price__current", "now"))
+    classes = {"MLB1": "poly-price__current", "MLB2": "now", "MLB3": "n&#111;w"}
+    pages = pages_of(spark, *(card(item).replace("poly-price__current", name) for item, name in classes.items()))
     new = DEFAULT_SELECTORS.accepting({"poly-price__current": "now"})
-    changed = reextract_changed_pages(pages, default_categories(spark), DEFAULT_SELECTORS, new, str(tmp_path / "o"))
-    assert values_of(changed, "page", "old_offers", "new_offers") == [(2, 0, 1)]
-    assert values_of(spark.read.parquet(str(tmp_path / "o")), "item_id", "price") == [("MLB2", money(100))]
+    changed = reextract_changed_pages(pages, default_categories(spark), DEFAULT_SELECTORS, new, str(tmp_path))
+    assert values_of(changed, "page", "old_offers", "new_offers") == [(2, 0, 1), (3, 0, 1)]
+    written = spark.read.parquet(current_edition(spark, str(tmp_path)))
+    assert values_of(written, "item_id", "price") == [("MLB2", money(100)), ("MLB3", money(100))]
 
 
 def test_wall_markers_are_parameters(spark):
