@@ -47,7 +47,7 @@ def _header_lines() -> Column:
 
     def moment(instant: Column) -> Column:
         in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))
-        return F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        return F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
 
     values = {name: F.col(name) for name in HEADERS} | {
         "date": moment(F.coalesce("date", F.timestamp_seconds(F.lit(0)))),
@@ -120,7 +120,7 @@ def _named_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline(LONGEST_LINE).rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             spelt, _, value = line.partition(":")
             fields[name := spelt.lower()] = value.strip()
