@@ -55,12 +55,10 @@ def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     )
 
 
-def _parities(keys: Column, shift: int) -> Column:
-    """64 bits, of which each token flips one. Two lines differ in no more bits than tokens."""
+def _parities(codes: Column) -> Column:
+    """64 bits, of which each of the tokens flips one. Two lines differ in no more bits than tokens."""
     one = F.lit(1).cast("long")
-    return F.aggregate(
-        keys, one - 1, lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(key, shift)))
-    )
+    return F.aggregate(codes, one - 1, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code)))
 
 
 def _signature(line: Column, counters: int, share: Fraction) -> Column:
@@ -76,8 +74,8 @@ def _signature(line: Column, counters: int, share: Fraction) -> Column:
         rare = F.filter(F.slice(keys, 1, length), lambda key: F.shiftright(key, LEVEL_SHIFT) < F.col("common"))
         return F.struct(
             size.alias("size"),
-            _parities(codes, 0).alias("low_bits"),
-            _parities(codes, 6).alias("high_bits"),
+            _parities(F.filter(codes, lambda code: code < 0)).alias("low_bits"),
+            _parities(F.filter(codes, lambda code: code >= 0)).alias("high_bits"),
             F.slice(codes, 1, length).alias("prefix"),
             F.size(rare).alias("rare"),
         )
