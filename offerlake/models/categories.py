@@ -1,42 +1,70 @@
-"""An item's true category, learned from its title. The stored one only names the feed that showed it."""
+"""An item's true category, learned from its title. The stored one only names the feed that showed it.
+
+The model is naive Bayes, kept as a table with one row per word and applied by a join. However large the
+catalogue, no rare word such as a model number is dropped, and the vocabulary is never gathered in one place.
+"""
+
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import words
 from offerlake.history.current import current_offers
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 # Chosen by cross-validation within the training labels. Titles are short, so heavier smoothing drowns them.
 SMOOTHING = 0.1
+MOST_CATEGORIES = 1000
+
+# Evidence is summed in whole units of this size, so that equal titles score alike in any order of adding.
+_UNIT = 1e-9
 
 
 def classify_items(history: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each item's `predicted_category` and its `confidence`, by naive Bayes over the words of its title.
+    """Each item's `predicted_category` and its `confidence`, from the distinct words of its title.
 
     Held-out and undecided labels are never read. Without any others, both columns are null.
     """
-    # The empty token is in every title, so that even titles without words leave a vocabulary.
-    tokens = F.array_append(words("title"), "").alias("tokens")
+    # The empty token is in every title, so that even titles without words are counted and scored.
+    tokens = F.array_append(F.array_distinct(words("title")), "").alias("tokens")
     items = materialize(current_offers(history).select("item_id", F.col("category").alias("feed_category"), tokens))
-    usable = labels.where("NOT held_out AND checked_category IS NOT NULL")
-    training = materialize(items.join(usable, "item_id").select("tokens", "checked_category"))
-
-    category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if not training.isEmpty():
-        stages = [
-            StringIndexer(inputCol="checked_category", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-            NaiveBayes(smoothing=SMOOTHING),
-        ]
-        indexer, vectorizer, bayes = Pipeline(stages=stages).fit(training).stages
-        items = bayes.transform(vectorizer.transform(items))
-        category = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return items.select(
-        "item_id", "feed_category", category.alias("predicted_category"), confidence.alias("confidence")
+    training = items.join(labels.where("NOT held_out AND checked_category IS NOT NULL"), "item_id")
+    categories = (
+        training.groupBy(F.col("checked_category").alias("name"))
+        .agg(F.count("*").alias("items"), F.sum(F.size("tokens")).alias("tokens"))
+        .sort("name")
+        .take(MOST_CATEGORIES + 1)
+    )
+    if len(categories) > MOST_CATEGORIES:
+        raise ValueError(f"the labels name more than {MOST_CATEGORIES} categories")
+    if not categories:
+        return items.drop("tokens").selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+
+    counts = [F.count_if(F.col("checked_category") == category.name) for category in categories]
+    evidence = F.array(*[(F.log1p(count / SMOOTHING) / _UNIT).cast("long") for count in counts])
+    uses = training.select("checked_category", F.explode("tokens").alias("token"))
+    vocabulary = materialize(uses.groupBy("token").agg(evidence.alias("evidence")))
+    smoothing_mass = SMOOTHING * vocabulary.count()
+
+    scores = [
+        math.log(category.items)
+        + F.count("*") * math.log(SMOOTHING / (category.tokens + smoothing_mass))
+        + F.sum(F.col("evidence")[index]) * _UNIT
+        for index, category in enumerate(categories)
+    ]
+    asked = items.select("item_id", "feed_category", F.explode("tokens").alias("token"))
+    names = F.lit([category.name for category in categories])
+    return (
+        lookup_join(asked, vocabulary, ["token"], ["item_id"])
+        .groupBy("item_id", "feed_category")
+        .agg(F.array(*scores).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
+        .select(
+            "item_id",
+            "feed_category",
+            F.element_at(names, F.expr("int(array_position(scores, best))")).alias("predicted_category"),
+            F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence"),
+        )
     )

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from offerlake.sources.scratch import materialize
 
 # The ridge penalty as a number of items: each word is shrunk as if this many showed it to have no effect.
 PRIOR_ITEMS = 0.5
+FEATURES = 1 << 18
 
 
-def estimate_fair_price(history: DataFrame, new_since: datetime) -> DataFrame:
+def estimate_fair_price(history: DataFrame, new_since: datetime, features: int = FEATURES) -> DataFrame:
     """A `fair_price` for each item first collected at `new_since` or later; null if there are no older ones.
 
     It comes from a ridge regression of the older items' log prices on their title words and category,
-    and is kept within the range of their prices.
+    and is kept within the range of their prices. Every word counts, hashed into one of `features` slots.
     """
     tokens = F.array_append(words("title"), F.concat(F.lit("category "), "category"))
     items = materialize(
@@ -41,8 +42,7 @@ def estimate_fair_price(history: DataFrame, new_since: datetime) -> DataFrame:
     if count:
         penalty = PRIOR_ITEMS / count
         stages = [
-            # A word in a single title says nothing about others, unless there are hardly any titles.
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=2 if count > 100 else 1),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
             LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=60, tol=1e-4),
         ]
         new = Pipeline(stages=stages).fit(training).transform(new)

@@ -1,7 +1,7 @@
 """Buy now or wait: will an item be seen cheaper within a week?
 
-The model is trained by going back in time. Each of several earlier days serves as a trial cutoff whose
-following week is already known.
+The model is trained by going back in time. Every earlier day whose following week is already known serves
+as a trial cutoff, however far back the sightings go.
 
 A site-wide sale must not be mistaken for something about single items. Each feature is therefore taken
 relative to its cutoff's mean, and training is told how the whole market moved in the following week.
@@ -22,7 +22,6 @@ from offerlake.pricing.timelines import observe
 from offerlake.sources.scratch import materialize
 
 HORIZON_DAYS = 7
-TRIAL_CUTOFFS = 14
 
 # Where the last price stands among those of the past week, how much they move, and how often the item shows.
 _FEATURES = {
@@ -39,10 +38,8 @@ _FEATURES = {
 
 def _examples(sightings: DataFrame, cutoff: datetime) -> DataFrame:
     """Per item and cutoff, counted in days from the real one: the features and whether the price `dropped`."""
-    first_day = -(2 * HORIZON_DAYS + TRIAL_CUTOFFS - 1)
     time = F.col("collected_at")
-    known = sightings.where((time >= instant(cutoff + first_day * DAY)) & (time < instant(cutoff)))
-    cutoffs = [0, *range(-HORIZON_DAYS, -HORIZON_DAYS - TRIAL_CUTOFFS, -1)]
+    known = sightings.where(time < instant(cutoff))
     past = {
         "last_price": "max_by(close, day)",
         "low": "min(low)",
@@ -62,8 +59,8 @@ def _examples(sightings: DataFrame, cutoff: datetime) -> DataFrame:
             F.count("*").alias("observations"),
         )
         .repartition("item_id")
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where((F.col("day") - F.col("cutoff")).between(-HORIZON_DAYS, HORIZON_DAYS - 1))
+        .withColumn("cutoff", F.explode(F.sequence(F.col("day") - (HORIZON_DAYS - 1), F.col("day") + HORIZON_DAYS)))
+        .where((F.col("cutoff") == 0) | (F.col("cutoff") <= -HORIZON_DAYS))
         .groupBy("item_id", "cutoff")
         .agg(
             F.expr("min(low) FILTER (WHERE day >= cutoff) AS coming_low"),
@@ -87,7 +84,7 @@ def predict_price_drop(sightings: DataFrame, cutoff: datetime) -> DataFrame:
     """A `drop_probability` for each item observed in the week before `cutoff`, from earlier sightings only."""
     examples = materialize(_examples(sightings, cutoff))
     count, drops = examples.where("cutoff < 0").selectExpr("count(*)", "count_if(dropped = 1)").first()
-    # One row per cutoff, and their number is fixed.
+    # One row per cutoff, so the calendar bounds their number.
     market = examples.groupBy("cutoff").agg(
         F.struct(*[F.avg(name).alias(name) for name in _FEATURES]).alias("mean"),
         F.zeroifnull(F.avg("coming_move")).alias("market_move"),

@@ -140,3 +140,28 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
 def test_segments_of_too_few_sellers(spark, sellers):
     history = frame(spark, [offer(f"MLB{n}", seller=seller) for n, seller in enumerate(sellers)], HISTORY)
     assert values_of(segment_sellers(history), "seller", "segment") == [(name, 0) for name in sellers if name]
+
+
+def test_a_word_of_a_single_title_counts_at_every_size(spark):
+    def estimate(items):
+        older = [offer(f"MLB{n}", 10 + n % 2, title="Capa") for n in range(items - 1)]
+        rare = [offer("MLB900", 1000, title="Notebook"), offer("MLB901", hours=1, title="Notebook")]
+        return estimate_fair_price(frame(spark, older + rare, HISTORY), at(1)).first().fair_price
+
+    assert 100 < estimate(101) == pytest.approx(estimate(100), rel=0.05)
+
+
+def test_the_rarest_words_of_a_huge_vocabulary_still_classify(spark):
+    titles = [" ".join(f"w{word}" for word in range(start, start + 1000)) for start in range(0, 270_000, 1000)] * 2
+    rows = [offer(f"MLB{n}", title=title) for n, title in enumerate([*titles, "rare", "rare"])]
+    names = ["home"] * 270 + ["toys"] * 270 + ["toys"]
+    labels = [{"item_id": f"MLB{n}", "checked_category": name, "held_out": False} for n, name in enumerate(names)]
+    asked = classify_items(frame(spark, rows, HISTORY), frame(spark, labels, ITEM_LABELS)).where("item_id = 'MLB541'")
+    assert values_of(asked, "predicted_category", "confidence") == [("toys", pytest.approx(11 / 12, abs=0.01))]
+
+
+def test_sightings_of_two_months_ago_are_learned_from(spark):
+    old = [offer("MLB1", 100 - day, name=f"r{day}", hours=24 * day) for day in range(10)]
+    recent = [offer("MLB2", name="recent", hours=24 * 59)]
+    predicted = predict_price_drop(frame(spark, old + recent, SIGHTINGS), at(24 * 60))
+    assert predicted.first().drop_probability != 0.5
