@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import row_count
-from offerlake.operators.skew import salted_join, with_group_values
+from offerlake.operators.skew import block_join, salted_join, with_group_values
 from offerlake.sources.scratch import materialize
 
 _PAIR = ["small", "large"]
@@ -46,10 +46,9 @@ def _shared_members(sightings: DataFrame, threshold: Decimal) -> DataFrame:
 def feed_overlap(sightings: DataFrame, threshold: Decimal = Decimal("0.05")) -> DataFrame:
     """The pairs of sources whose sets of items have a Jaccard similarity of `threshold` or more."""
     members = _shared_members(sightings, threshold)
+    smaller, larger = (members.where(f"as_{side}").selectExpr("item_id", f"feed AS {side}") for side in _PAIR)
     proposed = (
-        members.where("as_small")
-        .selectExpr("item_id", "feed AS small")
-        .join(members.where("as_large").selectExpr("item_id", "feed AS large"), "item_id")
+        block_join(smaller, larger, "item_id", *_PAIR)
         .where((F.col("small") < F.col("large")) & (F.col("small.items") >= F.col("large.items") * threshold))
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared_items"))

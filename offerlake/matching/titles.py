@@ -14,7 +14,7 @@ from offerlake.functions.cards import LISTING_PREFIX
 from offerlake.functions.text import words
 from offerlake.history.current import current_offers
 from offerlake.operators.measures import row_count
-from offerlake.operators.skew import salted_join, with_group_values
+from offerlake.operators.skew import block_join, salted_join, with_group_values
 from offerlake.schemas import MONEY
 from offerlake.sources.scratch import materialize
 
@@ -57,9 +57,10 @@ def _similar_titles(titles: DataFrame, threshold: Decimal) -> DataFrame:
     catalogued = _signed(titles.where("NOT is_listing"), threshold).toDF("signature", "catalogue_title", "catalogued")
     shared = F.size(F.array_intersect("listed", "catalogued"))
     either = F.size("listed") + F.size("catalogued") - shared
+    sizes = F.size("listed"), F.size("catalogued")
     return (
-        listed.join(catalogued, "signature")
-        .where(shared >= either * threshold)
+        block_join(listed, catalogued, "signature", "listing_title", "catalogue_title")
+        .where((F.least(*sizes) >= F.greatest(*sizes) * threshold) & (shared >= either * threshold))
         .select("listing_title", "catalogue_title", (shared / either).alias("similarity"))
         .distinct()
     )

@@ -16,6 +16,8 @@ from offerlake.sources.scratch import materialize
 SALTS = 1024
 HOT_KEYS = 1024
 BROADCAST_ROWS = 200_000
+BLOCK_ROWS = 500
+MOST_BLOCKS = 128
 
 
 def _salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
@@ -57,6 +59,35 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread, how)
 
 
+def block_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, whose pairs would all fall to one task.
+
+    Each side of the `HOT_KEYS` most frequent keys is cut into blocks by its id, and every pair of blocks is
+    joined on its own. Adaptive execution cannot do this: it goes by the bytes read, not by the pairs made.
+    """
+    sizes = left.select(key).union(right.select(key)).groupBy(key).count().where(F.col("count") > 2 * BLOCK_ROWS)
+    needed = F.least(F.ceil(F.col("count") / (2 * BLOCK_ROWS)), F.lit(MOST_BLOCKS))
+    hot = materialize(sizes.orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key, needed.alias("_blocks")))
+    if hot.isEmpty():
+        return left.join(right, key)
+    pair = [key, "_left", "_right"]
+    # A stated number of partitions keeps the small blocks from being coalesced into one task again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        blocks = F.coalesce("_blocks", F.lit(1))
+        return (
+            rows.join(F.broadcast(hot), key, "left")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .drop("_blocks")
+            .repartition(partitions, *pair)
+        )
+
+    lefts, rights = in_blocks(left, left_id, "_left", "_right"), in_blocks(right, right_id, "_right", "_left")
+    return lefts.hint("merge").join(rights, pair).drop("_left", "_right")
+
+
 def with_group_values_of_copies(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Like `with_group_values`, for rows that may be exact copies, which no hash of theirs can spread.
 

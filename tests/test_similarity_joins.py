@@ -2,13 +2,29 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from offerlake.operators import skew
 from offerlake.schemas import HISTORY, SIGHTINGS
 from offerlake.specs import spec_sql
 from tests.builders import land, offer
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, run_sql, values_of
+
+
+@pytest.fixture(params=[skew.BLOCK_ROWS, 2], ids=["whole", "in blocks"])
+def block_rows(request, monkeypatch):
+    monkeypatch.setattr(skew, "BLOCK_ROWS", request.param)
+
+
+def test_the_pairs_of_one_crowded_key_are_spread_over_tasks(spark):
+    left, right = (spark.range(2000).selectExpr(f"id AS {name}", "id DIV 2000 AS key") for name in "ab")
+    per_task = skew.block_join(left, right, "key", "a", "b").groupBy(F.spark_partition_id()).count()
+    pairs = [count for (count,) in values_of(per_task, "count")]
+    assert sum(pairs) == 2000**2 and max(pairs) < 0.35 * sum(pairs)
 
 
-def test_sources_of_all_sizes_that_share_sponsored_and_rare_items(spark, tmp_path):
+def test_sources_of_all_sizes_that_share_sponsored_and_rare_items(spark, tmp_path, block_rows):
     draw, rows = random.Random(1), []
     for number in range(150):
         size = draw.choice([1, 2, 9, 10, 11, 12, 19, 20, 21, 40, 41, 200])
@@ -20,7 +36,7 @@ def test_sources_of_all_sizes_that_share_sponsored_and_rare_items(spark, tmp_pat
     assert_matches_sql(spark, folder, "feed_overlap")
 
 
-def test_titles_of_all_lengths_that_are_edited_up_to_the_threshold_and_beyond(spark, tmp_path):
+def test_titles_of_all_lengths_that_are_edited_up_to_the_threshold_and_beyond(spark, tmp_path, block_rows):
     draw, rows = random.Random(1), []
     for size in [1, 2, 3, 4, 7, 10, 20, 21, 22, 29, 30, 31, 43, 300]:
         words = [f"w{number}" for number in draw.sample(range(400), size)]
