@@ -89,11 +89,13 @@ def source_outages(entries: DataFrame) -> DataFrame:
 def source_freshness(entries: DataFrame, as_of: datetime) -> DataFrame:
     """How well the schedule served each source up to `as_of`, in UTC clock hours in which a page was read.
 
-    This also shows sources that were simply not visited, which leave no outage in the log. The window
-    runs over one row per source and hour.
+    This also shows sources that were simply not visited, which leave no outage in the log. The longest
+    gap may be the one still open at `as_of`, which for a source never read began with its first try. The
+    window runs over one row per source and hour.
     """
     read_at = F.when(F.col("message") == PAGE_READ, F.col("time"))
     earlier = Window.partitionBy("source").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    open_gap = period_number(instant(as_of)) - F.coalesce(period_number(F.max("read_at")) + 1, F.min("hour"))
     return (
         entries.where(F.isnotnull("source") & (F.col("time") <= instant(as_of)))
         .groupBy("source", period_number("time").alias("hour"))
@@ -103,7 +105,7 @@ def source_freshness(entries: DataFrame, as_of: datetime) -> DataFrame:
         .agg(
             F.count("*").alias("hours_tried"),
             F.count("read_at").alias("hours_read"),
-            F.max("gap").alias("longest_gap_hours"),
+            F.greatest(F.max("gap"), open_gap, F.lit(0)).alias("longest_gap_hours"),
             F.max("read_at").alias("last_read_at"),
         )
         .withColumn("age_hours", periods_between("last_read_at", instant(as_of), HOUR))
