@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import latest_first
+from offerlake.operators.key_set import KeySet
 from offerlake.operators.ranking import first_per_group
-from offerlake.operators.skew import lookup_join
 from offerlake.schemas import HISTORY
 from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import materialize
@@ -47,13 +47,12 @@ class CurrentTable(KeyedTable):
 
     def refresh(self, merged_history: DataFrame, batch: DataFrame) -> DataFrame:
         """Update the items that a merged batch touched, and return those whose current key changed."""
-        touched = batch.select("item_id").distinct()
-        rows = lookup_join(merged_history, touched, ["item_id"], ["dedupe_key"], "left_semi")
+        touched = KeySet(batch, "item_id")
         whole_row = F.struct(*HISTORY.names)
         changes = materialize(
-            current_offers(rows)
+            current_offers(touched.filter(merged_history, spread=["dedupe_key"]))
             .select("item_id", whole_row.alias("new"))
-            .join(self.rows(of=touched).select("item_id", whole_row.alias("old")), "item_id", "left")
+            .join(self.lookup(touched).select("item_id", whole_row.alias("old")), "item_id", "left")
             .where("new IS DISTINCT FROM old")
             .selectExpr("new.*", "old.dedupe_key AS old_key", "old.price AS old_price")
         )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.functions.times import latest_first
+from offerlake.functions.times import latest_first, utc_date
 from offerlake.operators.ranking import first_per_group
 from offerlake.schemas import HISTORY, LINE_ID, OFFER, TEXT, optional
 
@@ -70,12 +70,8 @@ def collapse_runs(batch: DataFrame) -> DataFrame:
     )
 
 
-def match_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per key of the batch, its `incoming` and `stored` rows and whether the former is `earlier` or `later`.
-
-    The history is first cut down to the batch's keys, so a small batch does not shuffle it.
-    """
-    known = with_run_marks(history).join(batch.select("dedupe_key").distinct(), "dedupe_key", "left_semi")
+def _match(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per key of the batch, its `incoming` and `stored` rows and whether the former is `earlier` or `later`."""
 
     def wins(comparison: str, time: str, run: str) -> str:
         return f"""coalesce(
@@ -94,19 +90,33 @@ def match_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def _merged(name: str) -> str:
+    """Columns are taken from one side as a group, nulls included: a badge that has gone is cleared."""
+    wins = "later" if name in LAST_WRITTEN else "earlier"
+    return f"IF({wins}, incoming.{name}, stored.{name}) AS {name}"
+
+
 def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The history after the batch, with its run marks.
+    """The history after the batch, with its run marks. A small batch does not shuffle the history."""
+    history, keys = with_run_marks(history), batch.select("dedupe_key").distinct()
+    touched = _match(history.join(keys, "dedupe_key", "left_semi"), batch)
+    others = history.join(keys, "dedupe_key", "left_anti").select(MARKED_HISTORY.names)
+    return touched.selectExpr(*map(_merged, MARKED_HISTORY.names)).unionByName(others)
 
-    Columns are taken from one side as a group, nulls included: a badge that has gone is cleared.
-    """
 
-    def merged(name: str) -> str:
-        wins = "later" if name in LAST_WRITTEN else "earlier"
-        return f"IF({wins}, incoming.{name}, stored.{name}) AS {name}"
+def merge_delta(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Only the rows that the batch adds or changes, given the stored rows of its keys.
 
-    touched = match_history(history, batch).selectExpr(*map(merged, MARKED_HISTORY.names))
-    others = with_run_marks(history).join(batch.select("dedupe_key").distinct(), "dedupe_key", "left_anti")
-    return touched.unionByName(others.select(MARKED_HISTORY.names))
+    A late run can move a key to another collection date. Its old row then comes along as `withdrawn`.
+    """
+    moves = F.col("earlier") & (utc_date("incoming.collected_at") != utc_date("stored.collected_at"))
+    return (
+        _match(known, batch)
+        .where("earlier OR later")
+        .withColumn("withdrawn", F.explode(F.when(moves, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumns({wins: F.col(wins) & ~F.col("withdrawn") for wins in ("earlier", "later")})
+        .selectExpr(*map(_merged, MARKED_HISTORY.names), "withdrawn")
+    )
 
 
 def count_known_offers(batch: DataFrame, history: DataFrame, row_id: list[str] = LINE_ID) -> DataFrame:

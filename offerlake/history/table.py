@@ -1,34 +1,38 @@
 """The stored price history."""
 
-from collections.abc import Collection
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlake.functions.times import WEEK
 from offerlake.history import recent_window
 from offerlake.history.current import CURRENT_VIEW, publish_current_view
-from offerlake.history.merge import MARKED_HISTORY, match_history, merge_history, with_run_marks
+from offerlake.history.merge import MARKED_HISTORY, merge_delta, with_run_marks
+from offerlake.operators.key_set import KeySet
 from offerlake.schemas import HISTORY
+from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import Scratch
-from offerlake.sources.snapshots import SnapshotTable, by_utc_date
+from offerlake.sources.snapshots import Writes, by_utc_date
 from offerlake.sources.tables import read_table, refuse_nulls
 
+VIEW_FILE = f"{CURRENT_VIEW}.sql"
 
-class HistoryTable(SnapshotTable):
+
+class HistoryTable(KeyedTable):
     """The history, partitioned by UTC collection date with each file in key order.
 
     The session view named `view` shows the current rows and follows every change made through this object.
+    Other sessions get the same rows from `share_view`, or by running the table's `current_promotions.sql`.
     """
 
     def __init__(self, spark: SparkSession, path: str, view: str | None = CURRENT_VIEW):
         partitioning = by_utc_date("collected_at", "collected_date")
-        super().__init__(spark, path, MARKED_HISTORY, partitioning, sort_by=["dedupe_key"])
+        super().__init__(spark, path, MARKED_HISTORY, "dedupe_key", partitioning)
         self.view = view
 
-    def rows(self) -> DataFrame:
-        return self.read().select(HISTORY.names)
+    def rows(self, of: DataFrame | None = None) -> DataFrame:
+        return super().rows(of).select(HISTORY.names)
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or from an existing history. A table that exists stays as it is."""
@@ -38,28 +42,17 @@ class HistoryTable(SnapshotTable):
         self.append(None if rows is None else with_run_marks(rows))
         return True
 
-    def overwrite(self, partitions: Collection[str], rows: DataFrame | None, batch_id: int = -1) -> None:
-        super().overwrite(partitions, None if rows is None else refuse_nulls(rows, HISTORY), batch_id)
-        self._publish_view()
-
-    def merge(self, batch: DataFrame) -> bool:
+    def merge(self, batch: DataFrame, known: DataFrame | None = None) -> bool:
         """Upsert a batch, and say whether that changed anything. An empty or replayed batch writes nothing.
 
-        A first pass reads only keys and times to find the dates that hold the batch's keys. Only those
-        partitions are then read in full and rewritten.
+        Only the rows that are new or changed are written. `known` spares the lookup if the caller has
+        fetched `known_rows` for this batch already.
         """
-        # One row per collection date, and one for the new keys.
-        dates = (
-            match_history(self.read(), batch)
-            .groupBy(F.col("stored.collected_date").cast("string").alias("date"))
-            .agg(F.bool_or(F.col("earlier") | F.col("later")).alias("changes"))
-            .collect()
-        )
-        if not any(row.changes for row in dates):
-            return False
-        matched = {row.date for row in dates if row.date}
-        self.overwrite(matched, merge_history(self.read(matched), batch))
-        return True
+        return self.upsert(merge_delta(self.known_rows(batch) if known is None else known, batch))
+
+    def known_rows(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of a batch's keys, with their run marks."""
+        return self.lookup(KeySet(batch, self.key))
 
     def merge_recent(self, batch: DataFrame, window: timedelta = WEEK) -> None:
         """Upsert a batch against the rows collected within `window` of each run only.
@@ -72,6 +65,29 @@ class HistoryTable(SnapshotTable):
             refreshed, opened = recent_window.merge_recent(recent, batch, window, scratch)
             self.replace(refreshed, refreshed.unionByName(opened), recent_window.VERSION_ID)
 
+    def share_view(self, name: str = CURRENT_VIEW) -> None:
+        """Put the current rows into the catalog as a permanent view, which follows all later merges by itself.
+
+        Spark takes the view's column types from the files, so the table must hold a row by then.
+        """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._current_rows_sql()}")
+
+    def _current_rows_sql(self) -> str:
+        recency = "PARTITION BY item_id ORDER BY last_seen_at DESC, collected_at DESC, dedupe_key"
+        ranked = f"SELECT *, row_number() OVER ({recency}) AS recency FROM ({self.as_sql()})"
+        return f"SELECT {', '.join(HISTORY.names)}\nFROM ({ranked})\nWHERE recency = 1"
+
+    def _write(self, rows: DataFrame, id_prefix: str = "w") -> Writes:
+        return super()._write(refuse_nulls(rows, HISTORY), id_prefix)
+
+    def _commit(self, staying: Writes, added: Writes, batch_id: int = -1) -> bool:
+        changed = super()._commit(staying, added, batch_id)
+        if not self._folder.exists(VIEW_FILE):
+            statement = f"CREATE OR REPLACE TEMPORARY VIEW {CURRENT_VIEW} AS\n{self._current_rows_sql()};\n"
+            self._folder.publish_text(VIEW_FILE, statement, f"_{uuid4().hex}")
+        self._publish_view()
+        return changed
+
     def _publish_view(self) -> None:
         if self.view:
             publish_current_view(self.read(), self.view)

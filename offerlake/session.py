@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this length, a list of keys is held against each page's range and not only against Bloom filters.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

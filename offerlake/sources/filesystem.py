@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,16 @@ class Folder:
         found = self._files.globStatus(self._locate(pattern))
         return self._name_of(found[-1]) if found else None
 
+    def size(self, name: str) -> int:
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Nothing is ever replaced."""
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path(new_name)} was written by someone else in the meantime")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -48,5 +60,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(self._locate(draft), self._locate(name)):
-            raise FileExistsError(f"{self.path(name)} was written by someone else in the meantime")
+        self.move(draft, name)
+
+
+class OwnFolder(Folder):
+    """A folder under a name made up here and now, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._locate(""), True)

@@ -1,56 +1,124 @@
-"""A stored table for state that changes a little, often, and all over.
+"""A stored table for data that changes a little, often, and all over.
 
-Every batch touches keys in every hash bucket, so rewriting partitions would rewrite the whole table each
-time. An upsert here only appends its rows as a new generation, and readers take each key's newest. Now
-and then the generations are compacted into one.
+Every batch touches keys in most partitions, so rewriting those would rewrite the table each time. An
+upsert here writes only its own rows, as a *delta*. Readers take a key's rows from its newest delta if it
+has one, and else from the base files, which are never shuffled for that while the deltas are small. Many
+deltas are folded into one, and a partition is rewritten only once they have grown to half its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from offerlake.schemas import INTEGER, required
-from offerlake.sources.snapshots import Partitioning, SnapshotTable
+from offerlake.operators.key_set import KeySet
+from offerlake.schemas import INTEGER, optional
+from offerlake.sources.snapshots import Partitioning, SnapshotTable, Writes
 
-# A large bucket is still written by many tasks, as many files.
-BUCKETS = 8
-MAX_GENERATIONS = 24
+MAX_DELTAS = 24
 
+# A delta's write id is this letter and the table's version, so that later ones sort after earlier ones.
+_DELTA = "d"
 
-class KeyedTable:
-    """The table at `path`, which may hold one or a few rows per value of `key`."""
+_AS_SQL = """
+    WITH live AS (
+        SELECT key AS {partition}, explode(value) AS write_id
+        FROM (
+            SELECT explode(from_json(newest, 'writes map<string, array<string>>').writes)
+            FROM (SELECT max_by(value, bigint(get_json_object(value, '$.version'))) AS newest FROM text.`{versions}`)
+        )
+    ), stored AS (
+        SELECT * FROM parquet.`{data}` LEFT SEMI JOIN live USING (write_id, {partition})
+    ), deltas AS (
+        SELECT * FROM stored WHERE write_id LIKE '{delta}%'
+    )
+    SELECT {columns}
+    FROM (SELECT * FROM stored WHERE write_id NOT LIKE '{delta}%') LEFT ANTI JOIN deltas USING ({key}, {partition})
+    UNION ALL
+    SELECT {columns}
+    FROM (SELECT *, rank() OVER (PARTITION BY {key}, {partition} ORDER BY write_id DESC) AS age FROM deltas)
+    WHERE age = 1 AND NOT withdrawn
+"""
+
+
+def _of_kind(writes: Writes, deltas: bool) -> Writes:
+    chosen = {value: [id_ for id_ in ids if id_.startswith(_DELTA) == deltas] for value, ids in writes.items()}
+    return {value: ids for value, ids in chosen.items() if ids}
+
+
+class KeyedTable(SnapshotTable):
+    """The table at `path`, with one or a few rows per value of `key`. By default it is one partition."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, max_generations: int = MAX_GENERATIONS
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        partitioning: Partitioning | None = None,
     ):
-        self.schema = schema
+        super().__init__(spark, path, schema, partitioning or Partitioning("part", INTEGER, F.lit(0)), sort_by=[key])
         self.key = key
-        self.max_generations = max_generations
-        buckets = Partitioning("bucket", INTEGER, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
-        stored = StructType(schema.fields + required(INTEGER, "generation"))
-        self._table = SnapshotTable(spark, path, stored, buckets, sort_by=[key])
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def generations(self) -> int:
-        return len({write_id for write_ids in self._table.manifest.writes.values() for write_id in write_ids})
+        self._undivided = partitioning is None
 
     def rows(self, of: DataFrame | None = None) -> DataFrame:
         """The present rows of all keys, or only of the keys that occur in `of`."""
-        stored = self._table.rows()
-        if of is not None:
-            stored = stored.join(of.select(self.key).distinct(), self.key, "left_semi")
-        if self.generations() > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("generation"))
-            stored = stored.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-        return stored.select(self.schema.names)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Make these the rows of their keys. Other keys keep theirs."""
-        self._table.append(self._as_next_generation(rows))
-        if self.generations() > self.max_generations:
-            self._table.overwrite(self._table.manifest.writes.keys(), self._as_next_generation(self.rows()))
-
-    def _as_next_generation(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("generation", F.lit(self._table.manifest.version))
+        return super().rows() if of is None or not self.manifest.writes else self.lookup(KeySet(of, self.key))
+
+    def lookup(self, keys: KeySet) -> DataFrame:
+        return keys.filter(self.read()).select(self.schema.names)
+
+    def upsert(self, rows: DataFrame) -> bool:
+        """Make these the rows of their keys within their partitions, and say whether there were any.
+
+        A row for which an optional column `withdrawn` is true takes its key out of its partition instead.
+        """
+        id_prefix = f"{_DELTA}{self.manifest.version:010d}-" if self.manifest.writes else "w"
+        added = self._write(rows, id_prefix)
+        self._commit(self.manifest.writes, added)
+        self._compact()
+        return bool(added)
+
+    def as_sql(self) -> str:
+        """A query for the rows in plain Spark SQL. It reads the manifests too, so it never goes out of date."""
+        paths = {name: self._folder.path(name).replace("`", "``") for name in ("versions", "data")}
+        names = {"columns": ", ".join(self.schema.names), "key": self.key, "partition": self.partitioning.name}
+        return _AS_SQL.format(delta=_DELTA, **paths, **names)
+
+    def _file_schema(self) -> StructType:
+        return StructType(self.schema.fields + optional(BooleanType(), "withdrawn"))
+
+    def _by_file(self, rows: DataFrame) -> DataFrame:
+        """With ranges of keys, a lookup has to open only one file of each write."""
+        return rows.repartitionByRange(self.key) if self._undivided else super()._by_file(rows)
+
+    def _write(self, rows: DataFrame, id_prefix: str = "w") -> Writes:
+        if "withdrawn" not in rows.columns:
+            rows = rows.withColumn("withdrawn", F.lit(False))
+        return super()._write(rows if id_prefix.startswith(_DELTA) else rows.where("NOT withdrawn"), id_prefix)
+
+    def _newest(self, deltas: Writes, rows: DataFrame) -> DataFrame:
+        if all(len(ids) == 1 for ids in deltas.values()):
+            return rows
+        newest_first = Window.partitionBy(self.key, self.partitioning.name).orderBy(F.desc("write_id"))
+        return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+
+    def _scan(self, writes: Writes) -> DataFrame:
+        rows, place = self._files(_of_kind(writes, deltas=False)), [self.key, self.partitioning.name]
+        if deltas := _of_kind(writes, deltas=True):
+            changes = self._files(deltas)
+            unchanged = rows.join(changes.select(place), place, "left_anti")
+            rows = unchanged.unionByName(self._newest(deltas, changes).where("NOT withdrawn"))
+        return rows.select(*self.schema.names, self.partitioning.name)
+
+    def _compact(self) -> None:
+        def size(value: str, ids: list[str]) -> int:
+            return sum(self._folder.size(self._partition_folder(id_, value)) for id_ in ids)
+
+        base, deltas = (_of_kind(self.manifest.writes, kind) for kind in (False, True))
+        crowded = {value: ids for value, ids in deltas.items() if len(ids) > MAX_DELTAS}
+        large = {value for value, ids in crowded.items() if 2 * size(value, ids) >= size(value, base.get(value, []))}
+        if small := {value: ids for value, ids in crowded.items() if value not in large}:
+            folded = self._write(self._newest(small, self._files(small)), f"{_DELTA}{self.manifest.version:010d}-")
+            self._commit(self.manifest.writes | {value: base[value] for value in small}, folded)
+        if large:
+            self.overwrite(large, self.read(large))

@@ -3,13 +3,21 @@
 import atexit
 import tempfile
 from contextlib import suppress
+from functools import cache
 from typing import Self
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.sources.filesystem import Folder
+from offerlake.sources.filesystem import OwnFolder
+
+
+@cache
+def _local_root() -> str:
+    own = tempfile.TemporaryDirectory(prefix="offerlake-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    return own.name
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -20,13 +28,10 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own = tempfile.TemporaryDirectory(prefix="offerlake-", ignore_cleanup_errors=True)
-    atexit.register(own.cleanup)
-    context.setCheckpointDir(own.name)
-    return context.getCheckpointDir()
+    return _local_root()
 
 
-class Scratch(Folder):
+class Scratch(OwnFolder):
     """A new folder of its own below the shared one.
 
     It removes itself at the end of a `with` block, even after a failure, or with `until_exit` at the end
@@ -34,7 +39,7 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_root(spark)}/offerlake-{uuid4().hex}")
+        super().__init__(spark, f"{shared_root(spark)}/offerlake-")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them from Parquet from now on.
@@ -46,9 +51,6 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def remove(self) -> None:
-        self._files.delete(self._locate(""), True)
-
     def until_exit(self) -> Self:
         """Have the folder removed when the application ends."""
 

@@ -23,7 +23,13 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from offerlake.functions.times import shifted, utc_date
 from offerlake.schemas import TEXT, optional
-from offerlake.sources.filesystem import Folder
+from offerlake.sources.filesystem import Folder, OwnFolder
+
+# Small pages let a scan for a few keys skip nearly all of a sorted file.
+PAGE_ROWS = 2000
+
+# For each partition, the ids of the writes that make it up, oldest first.
+Writes = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ def by_utc_date(time: str, name: str = "date") -> Partitioning:
 class Manifest:
     version: int = 0
     batch_id: int = -1
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    writes: Writes = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -105,17 +111,8 @@ class SnapshotTable:
 
     def overwrite(self, partitions: Collection[str], rows: DataFrame | None, batch_id: int = -1) -> None:
         """Drop the given partitions and add the rows, wherever they fall, in one step."""
-        write_id = f"w{uuid4().hex}"
-        writes = {value: ids for value, ids in self.manifest.writes.items() if value not in partitions}
-        for value in [] if rows is None else self._write(rows, write_id):
-            writes[value] = [*writes.get(value, []), write_id]
-        if self.exists() and writes == self.manifest.writes:
-            return
-        manifest = Manifest(self.manifest.version + 1, max(batch_id, self.manifest.batch_id), writes)
-        self._folder.publish_text(
-            f"versions/{manifest.version:010d}.json", json.dumps(asdict(manifest)), f"versions/_{write_id}"
-        )
-        self.manifest, self._all_rows = manifest, None
+        staying = {value: ids for value, ids in self.manifest.writes.items() if value not in partitions}
+        self._commit(staying, {} if rows is None else self._write(rows), batch_id)
 
     def append(self, rows: DataFrame | None) -> None:
         """Add rows, creating the table if need be."""
@@ -141,8 +138,27 @@ class SnapshotTable:
     def _partition_folder(self, write_id: str, value: str) -> str:
         return f"data/write_id={write_id}/{self.partitioning.name}={value}"
 
-    def _scan(self, writes: dict[str, list[str]]) -> DataFrame:
-        fields = self.schema.fields + optional(self.partitioning.kind, self.partitioning.name)
+    def _commit(self, staying: Writes, added: Writes, batch_id: int = -1) -> bool:
+        """Publish the next version, unless it would equal this one."""
+        writes = {value: staying.get(value, []) + added.get(value, []) for value in staying | added}
+        if self.exists() and writes == self.manifest.writes:
+            return False
+        manifest = Manifest(self.manifest.version + 1, max(batch_id, self.manifest.batch_id), writes)
+        self._folder.publish_text(
+            f"versions/{manifest.version:010d}.json", json.dumps(asdict(manifest)), f"versions/_{uuid4().hex}"
+        )
+        self.manifest, self._all_rows = manifest, None
+        return True
+
+    def _file_schema(self) -> StructType:
+        return self.schema
+
+    def _scan(self, writes: Writes) -> DataFrame:
+        return self._files(writes).drop("write_id")
+
+    def _files(self, writes: Writes) -> DataFrame:
+        placement = optional(self.partitioning.kind, self.partitioning.name) + optional(TEXT, "write_id")
+        fields = self._file_schema().fields + placement
         if not writes:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in fields]
             return self.spark.range(0).selectExpr(nulls).limit(0)
@@ -151,18 +167,26 @@ class SnapshotTable:
             for value, write_ids in writes.items()
             for write_id in write_ids
         ]
-        reader = self.spark.read.schema(StructType(fields + optional(TEXT, "write_id")))
-        return reader.option("basePath", self._folder.path("data")).parquet(*folders).drop("write_id")
-
-    def _write(self, rows: DataFrame, write_id: str) -> list[str]:
-        """Write the rows where no reader looks yet, and return the partitions that got any."""
-        name = self.partitioning.name
+        reader = self.spark.read.schema(StructType(fields))
+        return reader.option("basePath", self._folder.path("data")).parquet(*folders)
+
+    def _by_file(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows that one task is to write."""
+        return rows.hint("rebalance", self.partitioning.name)
+
+    def _write(self, rows: DataFrame, id_prefix: str = "w") -> Writes:
+        """Write the rows where no reader looks yet. Without any rows, nothing is left behind."""
+        name, folder = self.partitioning.name, OwnFolder(self.spark, self._folder.path(f"data/write_id={id_prefix}"))
+        skipping = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.bloom.filter.adaptive.enabled": True}
+        skipping |= {f"parquet.bloom.filter.enabled#{key}": True for key in self._sort_by[:1]}
         (
-            rows.select(*self.schema.names, self.partitioning.value.alias(name))
-            .hint("rebalance", name)
+            self._by_file(rows.select(*self._file_schema().names, self.partitioning.value.alias(name)))
             .sortWithinPartitions(name, *self._sort_by)
             .write.partitionBy(name)
-            .parquet(self._folder.path(f"data/write_id={write_id}"))
+            .options(**skipping)
+            .parquet(folder.root)
         )
-        written = self._folder.matches(self._partition_folder(write_id, "*"))
-        return [folder.rpartition("=")[2] for folder in written]
+        written = folder.matches(f"{name}=*")
+        if not written:
+            folder.remove()
+        return {partition.rpartition("=")[2]: [folder.root.rpartition("=")[2]] for partition in written}

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over landing folders.
 
 Runs may land days late and must still count, so none of these jobs uses a watermark. What grows with
-time is therefore kept in tables, of which a micro-batch reads only the dates or keys that it touches.
+time is therefore kept in tables. A micro-batch reads only the dates that it touches, and if it has a few
+hundred keys at most, only the file pages that can hold those. A larger one joins against the stored keys.
 """

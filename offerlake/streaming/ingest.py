@@ -49,6 +49,7 @@ class ScheduledIngest(StreamJob):
         with Scratch(self.spark) as scratch:
             collection = collect(batch, self.categories, self.settings, scratch)
             # Summaries go first. Once the merge is done, a replay could no longer tell what it inserted.
-            reported = scratch.keep(run_summary(collection, history.rows()))
+            known = history.known_rows(collection.promotions)
+            reported = scratch.keep(run_summary(collection, known))
             summaries.append(summaries.absent(reported, ["execution_id"]))
-            history.merge(as_batch(collection.promotions))
+            history.merge(as_batch(collection.promotions), known)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.money import is_promotion
 from offerlake.functions.times import latest_first
+from offerlake.operators.key_set import KeySet
 from offerlake.operators.measures import lowest
 from offerlake.operators.ranking import first_per_group
 from offerlake.operators.timeline import hot_keys, look_back
@@ -60,15 +61,14 @@ class NewOffers(StreamJob):
             dedupe_key string, item_id string, price decimal(18,2), title string, url string,
             discount_percent double, execution_id string, landed_at timestamp
         """
-        return self.dated_table("announcements", columns, "landed_at")
+        return self.dated_table("announcements", columns, "landed_at", sort_by=["dedupe_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.table().schema.names, "run_ts", "line_no")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         announced, key = self.table(), "dedupe_key"
-        known = self.history.select(key).union(announced.read().select(key))
-        repeated = known.join(batch.select(key).distinct(), key, "left_semi")
+        repeated = KeySet(batch, key).filter(self.history.select(key).union(announced.read().select(key)))
         earliest = first_per_group(batch, [key], ["landed_at", "run_ts", *LINE_ID])
         announced.append(earliest.join(repeated, key, "left_anti"))
 

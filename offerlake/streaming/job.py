@@ -1,6 +1,7 @@
 """What all stream jobs share: a landing folder as source, a checkpoint, and stored tables as sink."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -57,8 +58,8 @@ class StreamJob(ABC):
         """Take whatever has landed since the job last ran, and stop."""
         self.start(landing, max_files=max_files).awaitTermination()
 
-    def dated_table(self, name: str, columns: str, time: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), by_utc_date(time))
+    def dated_table(self, name: str, columns: str, time: str, sort_by: Sequence[str] = ()) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), by_utc_date(time), sort_by)
 
     def keyed_table(self, name: str, columns: str, key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(columns), key)

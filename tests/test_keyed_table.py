@@ -1,25 +1,67 @@
-"""Upserts that append, and their compaction."""
+"""Upserts that write deltas, their compaction, and lookups that skip most of the files."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
+from offerlake.operators import key_set
 from offerlake.schemas import INTEGER, TEXT, optional
+from offerlake.sources import keyed
 from offerlake.sources.keyed import KeyedTable
+from offerlake.sources.snapshots import PAGE_ROWS
 from tests.builders import frame
 from tests.compare import values_of
 
 SCHEMA = StructType(optional(TEXT, "key") + optional(INTEGER, "value"))
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, tmp_path):
-    def rows(**values):
-        return frame(spark, [{"key": key, "value": value} for key, some in values.items() for value in some], SCHEMA)
+def rows(spark, **values):
+    return frame(spark, [{"key": key, "value": value} for key, some in values.items() for value in some], SCHEMA)
+
+
+def filled(spark, path: Path, size: int) -> KeyedTable:
+    table = KeyedTable(spark, str(path), SCHEMA, "key")
+    table.upsert(spark.range(size).selectExpr("concat('k', id) AS key", "int(id) AS value"))
+    return table
+
+
+def rows_scanned(result) -> int:
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
 
-    expected, generations = {}, []
-    for change in ({"a": [1, 2], "b": [3], "c": [4]}, {"a": [5]}, {}, {"b": [6, 7]}, {"a": [None]}):
-        KeyedTable(spark, str(tmp_path), SCHEMA, "key", max_generations=2).upsert(rows(**change))
+
+def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
+    expected, writes = {}, []
+    for change in ({"a": [1, 2], "b": [3], "c": [4]}, {"a": [5]}, {}, {"a": [8], "b": [6, 7]}, {"a": [None]}):
+        KeyedTable(spark, str(tmp_path), SCHEMA, "key").upsert(rows(spark, **change))
         expected |= change
         table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
         assert values_of(table.rows(), "*") == [(key, value) for key, some in expected.items() for value in some]
-        generations.append(table.generations())
-    assert generations == [1, 2, 2, 1, 2]
-    assert values_of(table.rows(of=rows(b=[0, 0], z=[0])), "*") == [("b", 6), ("b", 7)]
+        writes.append(len(table.manifest.writes["0"]))
+    assert writes == [1, 2, 2, 3, 1]
+    for listed_keys in (1, 2):
+        monkeypatch.setattr(key_set, "LISTED_KEYS", listed_keys)
+        assert values_of(table.rows(of=rows(spark, b=[0, 0], z=[0])), "*") == [("b", 6), ("b", 7)]
+
+
+def test_small_deltas_are_folded_without_rewriting_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
+    table = filled(spark, tmp_path, 200_000)
+    table.upsert(rows(spark, k1=[0]).selectExpr("*", "true AS withdrawn"))
+    for value in (-1, -2):
+        table.upsert(rows(spark, k2=[value]))
+    assert len(table.manifest.writes["0"]) == 2
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 200_000 + 3 + 2
+    assert values_of(table.rows(of=rows(spark, k1=[0], k2=[0], k3=[0])), "*") == [("k2", -2), ("k3", 3)]
+
+
+def test_the_rows_read_for_a_small_batch_do_not_grow_with_the_table(spark, tmp_path, setting):
+    tables = [filled(spark, tmp_path / str(size), size) for size in (50_000, 500_000)]
+    setting("spark.sql.adaptive.enabled", False)
+    for table in tables:
+        found = table.rows(of=rows(spark, **{f"k{number}": [0] for number in range(7, 48_000, 4000)}))
+        assert found.count() == 12
+        assert rows_scanned(found) <= 12 * PAGE_ROWS
