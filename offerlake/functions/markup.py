@@ -1,7 +1,7 @@
 """Reads offer cards out of HTML, the one step for which Spark has no built-in.
 
 Broken markup is never an error: a stray end tag is ignored, an unclosed element ends with its parent
-or the document, and a tag that is cut short is dropped.
+or the document, a tag that is cut short is dropped, and what is no character becomes U+FFFD.
 
 Which selectors an element matches depends only on the tags and classes around it, and listing pages
 repeat a few such nestings endlessly. Each nesting is therefore judged once, and remembers where each tag
@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
+from html.entities import html5
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +42,9 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
+# No code point has more than seven decimal digits, so eight show that a reference is out of range.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
+_NAMED_REFERENCE = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*+[;=]?)")
 _SELECTOR_STEP = re.compile(r"([a-zA-Z][\w-]*)?((?:\.[\w-]+)*)")
 
 
@@ -99,8 +103,8 @@ class _CardReader:
 
     def read(self, pages: pa.Array) -> Iterator[list[dict[str, str | None]]]:
         document = Nesting()
-        for html in pages:
-            yield self._read_page(document, _MARKUP.split(html.as_py() or ""))
+        for html in pages.cast(pa.large_binary()):
+            yield self._read_page(document, _MARKUP.split((html.as_py() or b"").decode(errors="replace")))
 
     def _move(self, here: Nesting, markup: str) -> tuple[Nesting, Nesting | None, dict[str, str] | None]:
         """Where a piece of markup leads, and the element that it opens with its attributes, if any."""
@@ -114,7 +118,7 @@ class _CardReader:
             return here.moves.setdefault(markup, (opener.parent if opener else here, None, None))
 
         found = _ATTRIBUTE.findall(markup, tag.end())
-        attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in found[::-1]}
+        attributes = {key.lower(): _attribute_value("".join(spellings)) for key, *spellings in found[::-1]}
         kind = (name, attributes.get("class", ""))
         element = here.children.get(kind)
         if element is None:
@@ -151,8 +155,18 @@ class _CardReader:
         return cards
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Python refuses to read very long numbers, so those are shortened first."""
+    return unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
+
+
+def _attribute_value(text: str) -> str:
+    """In an attribute, `&region=` is part of a URL and no `&reg`: a name must be whole, and not precede `=`."""
+    return _decoded(_NAMED_REFERENCE.sub(lambda name: name[0] if name[1] in html5 else f"&amp;{name[1]}", text))
+
+
 def _text(nodes: list[str]) -> str | None:
-    return " ".join([text for node in nodes if (text := unescape(node).strip(WHITE_SPACE))]) or None
+    return " ".join([text for node in nodes if (text := _decoded(node).strip(WHITE_SPACE))]) or None
 
 
 def card_fields(html: ColumnOrName, card: str, fields: Mapping[str, Field]) -> Column:
@@ -168,11 +182,12 @@ def card_fields(html: ColumnOrName, card: str, fields: Mapping[str, Field]) -> C
     return read_cards.asNondeterministic()(html)
 
 
-def card_readings(html: ColumnOrName, card: str) -> Column:
+def card_readings(html: ColumnOrName, card: str, named: Mapping[str, str]) -> Column:
     """For each card, a map from every selector `.class` and `.outer .class` in it to the text that it reads.
 
-    The card's links are in the map as well, under keys that begin with `href`.
+    The map also holds the texts of the `named` selectors, and the card's links under keys that begin with `href`.
     """
+    wanted = {name: Selector(selector) for name, selector in named.items()}
 
     def all_readings(element: Nesting) -> list[tuple[str, str | None]]:
         scopes, outer = {""}, element.parent
@@ -180,7 +195,9 @@ def card_readings(html: ColumnOrName, card: str) -> Column:
             scopes.update(f".{name} " for name in outer.classes)
             outer = outer.parent
         links = [(" ".join(["href", *sorted(element.classes)]), "href")] if element.name == "a" else []
-        return links + [(f"{scope}.{name}", None) for scope in sorted(scopes) for name in sorted(element.classes)]
+        texts = [f"{scope}.{name}" for scope in sorted(scopes) for name in sorted(element.classes)]
+        texts += [name for name, selector in wanted.items() if selector.matches(element)]
+        return links + [(name, None) for name in texts]
 
     reader = _CardReader(Selector(card), all_readings)
 

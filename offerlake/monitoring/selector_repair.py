@@ -16,9 +16,9 @@ from offerlake.functions.http import succeeded
 from offerlake.functions.markup import card_readings
 from offerlake.functions.money import digits
 from offerlake.functions.text import folded
-from offerlake.operators.ranking import drop_copies, first_per_group
+from offerlake.operators.ranking import first_per_group
 from offerlake.operators.skew import lookup_join, use_all_cores
-from offerlake.schemas import PAGE_ID
+from offerlake.schemas import CARD_ID, PAGE_ID
 from offerlake.sources.scratch import materialize
 
 _PRICE_PARTS = {
@@ -47,30 +47,42 @@ def _known_values(history: DataFrame) -> DataFrame:
     return shown.unpivot("item_id", _FIELDS, "field", "value").distinct()
 
 
-def _read_cards(pages: DataFrame, selectors: Selectors) -> DataFrame:
-    """Each distinct card with its item, the fields it has `lost`, and the `texts` of all candidate selectors."""
-    links = F.expr("concat_ws(' ', map_values(map_filter(readings, (key, value) -> key LIKE 'href%')))")
-    # The readings are larger than the bodies, so here repeated pages are dropped before they are parsed.
-    distinct = pages.where(succeeded()).select(*PAGE_ID, "collected_at", "html").transform(drop_copies, PAGE_ID)
+def _readings(pages: DataFrame, selectors: Selectors) -> DataFrame:
+    """For each card and each selector that reads a `text` in it: the card's links and the fields it has `lost`.
+
+    Bodies are parsed where they are read. Repeated pages stay in, and callers drop them from their totals.
+    """
+    found = card_readings("html", selectors.card, {field: getattr(selectors, field) for field in _FIELDS})
     return (
-        use_all_cores(materialize(distinct))
-        .withColumns({"present": selectors.cards(), "readings": card_readings("html", selectors.card)})
-        .select("collected_at", F.inline(F.arrays_zip("present", "readings")))
+        use_all_cores(pages.where(succeeded()))
+        .select(*PAGE_ID, "collected_at", F.posexplode(found).alias("card_index", "found"))
         .select(
+            *CARD_ID,
             "collected_at",
-            item_id(links).alias("item_id"),
-            names_where({field: F.isnull(f"present.{field}") for field in _FIELDS}).alias("lost"),
-            F.expr("map_filter(readings, (key, value) -> key LIKE '.%' AND value IS NOT NULL) AS texts"),
+            F.expr("concat_ws(' ', map_values(map_filter(found, (key, value) -> key LIKE 'href%'))) AS links"),
+            names_where({field: F.col("found")[field].isNull() for field in _FIELDS}).alias("lost"),
+            F.expr("map_filter(found, (key, value) -> key LIKE '.%' AND value IS NOT NULL) AS texts"),
         )
+        .select("*", F.explode("texts").alias("selector", "text"))
+        .drop("texts")
     )
 
 
-def _candidates(readings: DataFrame, max_overlap: float) -> DataFrame:
-    """The selectors that match mostly on cards that have lost a field."""
+def _candidates(pages: DataFrame, selectors: Selectors, max_overlap: float) -> DataFrame:
+    """The selectors that match mostly on cards that have lost a field. Only counts per page are shuffled."""
     recovers = F.array_contains("lost", F.col("field"))
+    copies = pages.groupBy(PAGE_ID).agg(F.count("*").alias("copies"))
     return (
-        readings.groupBy("selector", "lost")
-        .agg(F.count("*").alias("cards"), F.min("collected_at").alias("first"), F.max("collected_at").alias("last"))
+        _readings(pages, selectors)
+        .groupBy(*PAGE_ID, "collected_at", "selector", "lost")
+        .count()
+        .join(copies, PAGE_ID)
+        .groupBy("selector", "lost")
+        .agg(
+            F.expr("sum(count DIV copies) AS cards"),
+            F.min("collected_at").alias("first"),
+            F.max("collected_at").alias("last"),
+        )
         .withColumn("field", F.explode(F.lit(_FIELDS)))
         .groupBy("field", "selector")
         .agg(
@@ -96,13 +108,18 @@ def propose_selectors(
     the history knows for their item, and on `overlapping_cards` both selectors match. `extended_selector`
     accepts both layouts and can be passed to `Selectors` under the name of the field.
     """
-    cards = materialize(_read_cards(pages, selectors))
-    readings = cards.select("collected_at", "item_id", "lost", F.explode("texts").alias("selector", "text"))
-    candidates = materialize(_candidates(readings, max_overlap))
+    candidates = materialize(_candidates(pages, selectors, max_overlap))
+    # Texts are read only for the candidates, and only from the time in which they matched.
+    first, last = candidates.selectExpr("unix_micros(min(first_seen_at))", "unix_micros(max(last_seen_at))").first()
+    during = F.col("collected_at").between(*(F.timestamp_micros(F.lit(time).cast("long")) for time in (first, last)))
+    readings = _readings(pages.where(during), selectors)
+    value = _comparable(F.col("field"), "text").alias("value")
     evidence = (
-        lookup_join(readings, candidates.select("selector", "field"), ["selector"], ["item_id", "collected_at"])
+        lookup_join(readings, candidates.select("selector", "field"), ["selector"], CARD_ID)
         .where(F.array_contains("lost", F.col("field")))
-        .groupBy("field", "selector", "item_id", _comparable(F.col("field"), "text").alias("value"))
+        .select(*CARD_ID, "field", "selector", item_id("links").alias("item_id"), value)
+        .distinct()
+        .groupBy("field", "selector", "item_id", "value")
         .count()
         .join(_known_values(history), ["item_id", "field", "value"], "left_semi")
         .groupBy("field", "selector")

@@ -16,7 +16,7 @@ from offerlake.collection.page_classes import WALL_MARKERS, carries_marker, page
 from offerlake.functions.http import succeeded
 from offerlake.functions.text import folded, stripped
 from offerlake.operators.ranking import drop_copies, first_per_group
-from offerlake.operators.skew import salted_join, use_all_cores
+from offerlake.operators.skew import lookup_join, salted_join, use_all_cores
 from offerlake.schemas import PAGE_ID
 from offerlake.sources.scratch import materialize
 
@@ -29,23 +29,26 @@ def _path(url: str) -> Column:
     return F.regexp_extract(url, "^[^/]*//[^/?#]*([^?#]*)", 1)
 
 
+def _redirect() -> Column:
+    return F.nullif(_path("final_url"), _path("source"))
+
+
+def _phrases() -> Column:
+    return F.array_distinct(F.array_compact(F.transform(F.split(F.coalesce("html", F.lit("")), _MARKUP), stripped)))
+
+
 def _describe_pages(pages: DataFrame, selectors: Selectors, markers: Sequence[str]) -> DataFrame:
-    """Each distinct fetched page with its class, its visible `phrases`, and the `signs` of a wall it has."""
+    """Each distinct fetched page with its class and `signs` of a wall. Only empty ones keep their `phrases`."""
     html = F.coalesce("html", F.lit(""))
     input_names = F.regexp_extract_all(html, F.lit(_INPUT_NAME))
     inputs = F.transform(input_names, lambda name: F.concat(F.lit("asks for "), name))
     return (
         use_all_cores(pages.where(succeeded()))
-        .withColumns(
-            {
-                "offers": F.size(valid_cards(selectors.cards())),
-                "marked": carries_marker(markers),
-                "redirect": F.nullif(_path("final_url"), _path("source")),
-                "phrases": F.array_distinct(F.array_compact(F.transform(F.split(html, _MARKUP), stripped))),
-            }
-        )
+        .withColumn("offers", F.size(valid_cards(selectors.cards())))
+        .withColumns({"marked": carries_marker(markers), "redirect": _redirect()})
         .withColumn("signs", F.array_append(inputs, F.concat(F.lit("redirects to "), "redirect")))
         .withColumns({"page_class": page_class(), "signs": F.array_distinct(F.array_compact("signs"))})
+        .withColumn("phrases", F.when(F.col("page_class") == "empty", _phrases()))
         .select(*PAGE_ID, "source", "collected_at", "page_class", "redirect", "phrases", "signs")
         .transform(drop_copies, PAGE_ID)
     )
@@ -64,6 +67,20 @@ def _suspect_pages(described: DataFrame) -> DataFrame:
     return found.groupBy(PAGE_ID).agg(F.min("sign").alias("sign"))
 
 
+def _harmless_uses(pages: DataFrame, candidates: DataFrame, harmless: DataFrame) -> DataFrame:
+    """On how many `harmless` pages each candidate marker shows. Phrases leave this second scan only as hashes."""
+    phrase = F.explode(F.array_compact(F.array_append(_phrases(), _redirect()))).alias("phrase")
+    shown = use_all_cores(pages.where(succeeded())).select(*PAGE_ID, phrase)
+    hashed = shown.select(*PAGE_ID, F.xxhash64("phrase").alias("marker_id"))
+    return (
+        lookup_join(hashed, candidates.select("marker_id").distinct(), ["marker_id"], PAGE_ID, "left_semi")
+        .distinct()
+        .join(harmless, PAGE_ID, "left_semi")
+        .groupBy("marker_id")
+        .agg(F.count("*").alias("harmless_pages"))
+    )
+
+
 def detect_unmarked_walls(
     pages: DataFrame, selectors: Selectors = DEFAULT_SELECTORS, markers: Sequence[str] = WALL_MARKERS
 ) -> DataFrame:
@@ -74,33 +91,28 @@ def detect_unmarked_walls(
     """
     described = materialize(_describe_pages(pages, selectors, markers))
     wording = F.regexp_replace(folded(F.concat_ws(" ", "redirect", "phrases")), _VARYING_WORD, "#")
-    labelled = materialize(
-        described.where("page_class != 'walled'")
-        .join(_suspect_pages(described), PAGE_ID, "left")
-        .withColumn("wall_id", F.when(F.isnotnull("sign"), F.md5(F.coalesce(wording, "sign"))))
+    suspects = materialize(
+        described.where("page_class = 'empty'")
+        .join(_suspect_pages(described), PAGE_ID)
+        .withColumn("wall_id", F.md5(F.coalesce(wording, "sign")))
     )
-    walls = (
-        labelled.where("wall_id IS NOT NULL")
-        .groupBy("wall_id")
-        .agg(
-            F.min("sign").alias("evidence"),
-            F.min(F.array_join("phrases", " ")).alias("example_text"),
-            F.count("*").alias("pages"),
-            F.count_distinct("execution_id").alias("runs"),
-            F.count_distinct("source").alias("sources"),
-            F.min("collected_at").alias("first_seen_at"),
-            F.max("collected_at").alias("last_seen_at"),
-        )
+    walls = suspects.groupBy("wall_id").agg(
+        F.min("sign").alias("evidence"),
+        F.min(F.array_join("phrases", " ")).alias("example_text"),
+        F.count("*").alias("pages"),
+        F.count_distinct("execution_id").alias("runs"),
+        F.count_distinct("source").alias("sources"),
+        F.min("collected_at").alias("first_seen_at"),
+        F.max("collected_at").alias("last_seen_at"),
     )
     phrase = F.explode(F.array_compact(F.array_append("phrases", F.col("redirect"))))
-    shown = labelled.select("wall_id", phrase.alias("proposed_marker")).groupBy("wall_id", "proposed_marker").count()
-    harmless = shown.where("wall_id IS NULL").selectExpr("proposed_marker", "count AS harmless_pages")
-    candidates = salted_join(
-        shown.where("wall_id IS NOT NULL").withColumnRenamed("count", "marker_pages"),
-        harmless,
-        ["proposed_marker"],
-        ["wall_id"],
-        "left",
-    ).fillna({"harmless_pages": 0})
+    shown = (
+        suspects.select("wall_id", phrase.alias("proposed_marker"))
+        .groupBy("wall_id", "proposed_marker", F.xxhash64("proposed_marker").alias("marker_id"))
+        .agg(F.count("*").alias("marker_pages"))
+    )
+    harmless = described.where("page_class != 'walled'").join(suspects, PAGE_ID, "left_anti")
+    counted = salted_join(shown, _harmless_uses(pages, shown, harmless), ["marker_id"], ["wall_id"], "left")
+    candidates = counted.drop("marker_id").fillna({"harmless_pages": 0})
     best_first = ["harmless_pages", F.desc("marker_pages"), F.length("proposed_marker").desc(), "proposed_marker"]
     return walls.join(first_per_group(candidates, ["wall_id"], best_first), "wall_id", "left")
