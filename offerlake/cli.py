@@ -10,6 +10,7 @@ from offerlake.catalog import named_queries
 from offerlake.collection.runs import DEFAULT_SAMPLE_SIZE
 from offerlake.functions.times import MARKET_ZONE, in_utc
 from offerlake.history.archive import archive_stale
+from offerlake.history.current import CURRENT_VIEW
 from offerlake.history.table import HistoryTable
 from offerlake.plans.collect import DEFAULT_SETTINGS, CollectSettings, default_categories, ingest
 from offerlake.plans.upsert import upsert_batches
@@ -17,8 +18,10 @@ from offerlake.reports import deals, sellers, volumes
 from offerlake.reports.validation import validate_recent
 from offerlake.schemas import CATEGORIES, HISTORY
 from offerlake.session import build_session
+from offerlake.sources.editions import superseded_outputs
 from offerlake.sources.pages import DEEPEST_PAGE
 from offerlake.sources.tables import read_landed
+from offerlake.staging.batch_files import read_batch_files
 from offerlake.streaming.ingest import SCHEDULE_SETTINGS, ScheduledIngest
 
 REPORTS = {
@@ -85,7 +88,7 @@ def follow(args: argparse.Namespace) -> int:
 def upsert(args: argparse.Namespace) -> int:
     """Merge an inbox of JSON batches into the history, refusing bad batches whole."""
     spark = build_session()
-    upsert_batches(spark, args.inbox, HistoryTable(spark, args.history), args.reports).show()
+    upsert_batches(read_batch_files(spark, args.inbox), HistoryTable(spark, args.history), args.reports).show()
     return 0
 
 
@@ -109,6 +112,21 @@ def archive(args: argparse.Namespace) -> int:
     return 0
 
 
+def view(args: argparse.Namespace) -> int:
+    """Put the current promotions into the catalog, as a view that follows every later merge."""
+    _existing_history(args.history).share_view(args.name)
+    return 0
+
+
+def superseded(args: argparse.Namespace) -> int:
+    """List the folders of a history table or an output that are no longer in use and can be expired."""
+    spark = build_session()
+    history = HistoryTable(spark, args.path, view=None)
+    for folder in history.superseded_folders() if history.exists() else superseded_outputs(spark, args.path):
+        print(folder)
+    return 0
+
+
 def query(args: argparse.Namespace) -> int:
     """Run a named query over a folder of tables, and show its first rows or write all of them."""
     return _deliver(named_queries()[args.name](build_session(), args.data_dir), args.output)
@@ -132,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (create, collect, follow, upsert, validate, report, archive, query, queries):
+    for run in (create, collect, follow, upsert, validate, report, archive, view, superseded, query, queries):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
@@ -151,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (collect, upsert):
         commands[run].add_argument("--reports", required=True, help="folder for the job's reports")
-    for run in (create, follow, upsert, validate, report, archive):
+    for run in (create, follow, upsert, validate, report, archive, view):
         commands[run].add_argument("--history", required=True, help="history table")
 
     commands[validate].add_argument("--as-of", type=zoned_time, help="time with a zone; default now")
@@ -161,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     commands[archive].add_argument("--archive", required=True, help="archive table")
     commands[archive].add_argument("--unseen-since", type=zoned_time, required=True)
 
+    commands[view].add_argument("--name", default=CURRENT_VIEW, help="may include a database")
+    commands[superseded].add_argument("path", help="history table, reports folder or export")
+
     commands[query].add_argument("name", choices=named_queries(), metavar="NAME")
     commands[query].add_argument("data_dir", help="folder that holds each table as NAME.parquet")
     commands[report].add_argument("name", choices=REPORTS)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from offerlake.functions import cards as card_rules
 from offerlake.functions import money
+from offerlake.functions.cards import DEFAULT_ID_PATTERNS, IdPatterns
 from offerlake.functions.columns import ColumnOrName
 from offerlake.functions.text import empty_to_null, has_text, stripped
 from offerlake.operators.ranking import drop_copies
 from offerlake.operators.skew import lookup_join
 from offerlake.schemas import CARD_ID, OFFER
-from offerlake.sources.editions import new_edition
+from offerlake.sources.editions import current_edition, new_edition
 from offerlake.sources.tables import require_zoned
 
 # Defaults for an offer's origin, and the category of feeds whose URL names none.
@@ -24,26 +25,29 @@ PLACED_OFFER = [*CARD_ID, "run_ts", *(name for name in OFFER.names if name != "e
 
 
 def reject_reason(
-    title: ColumnOrName = "title", url: ColumnOrName = "url", price_fraction: ColumnOrName = "price_fraction"
+    title: ColumnOrName = "title",
+    url: ColumnOrName = "url",
+    price_fraction: ColumnOrName = "price_fraction",
+    ids: IdPatterns = DEFAULT_ID_PATTERNS,
 ) -> Column:
     """Why a raw card cannot become an offer; null if it can."""
     return (
         F.when(~has_text(title), "no_title")
         .when(empty_to_null(url).isNull(), "no_url")
-        .when(card_rules.item_id(url).isNull(), "no_item_id")
+        .when(card_rules.item_id(url, ids).isNull(), "no_item_id")
         .when(money.parse_price(price_fraction, F.lit("")).isNull(), "no_price")
     )
 
 
-def valid_cards(cards: ColumnOrName) -> Column:
+def valid_cards(cards: ColumnOrName, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> Column:
     """Those of a page's array of raw cards that can become offers."""
-    return F.filter(cards, lambda card: reject_reason(card.title, card.url, card.price_fraction).isNull())
+    return F.filter(cards, lambda card: reject_reason(card.title, card.url, card.price_fraction, ids).isNull())
 
 
-def validate_offers(cards: DataFrame) -> DataFrame:
+def validate_offers(cards: DataFrame, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> DataFrame:
     """Add `reason`, which is null for valid cards. Collection times without a zone are refused outright."""
     require_zoned(cards.schema)
-    return cards.withColumn("reason", reject_reason())
+    return cards.withColumn("reason", reject_reason(ids=ids))
 
 
 def normalize_prices(cards: DataFrame) -> DataFrame:
@@ -63,11 +67,11 @@ def add_dedupe_keys(offers: DataFrame) -> DataFrame:
     return offers.withColumn("dedupe_key", money.dedupe_key())
 
 
-def clean_fields(cards: DataFrame) -> DataFrame:
+def clean_fields(cards: DataFrame, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> DataFrame:
     """Resolve item id, title, seller, picture and promotion badge."""
     return cards.withColumns(
         {
-            "item_id": card_rules.item_id("url"),
+            "item_id": card_rules.item_id("url", ids),
             "title": stripped("title"),
             "seller": card_rules.seller_name("seller"),
             "image_url": card_rules.image_url("image_data_src", "image_src"),
@@ -80,9 +84,9 @@ def stamp_provenance(cards: DataFrame, marketplace: str = MARKETPLACE, currency:
     return cards.withColumns({"marketplace": F.lit(marketplace), "currency": F.lit(currency)})
 
 
-def assign_categories(cards: DataFrame, categories: DataFrame) -> DataFrame:
+def assign_categories(cards: DataFrame, categories: DataFrame, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> DataFrame:
     """Add the category of the feed that showed each card. An unlisted one is named by its id."""
-    tagged = cards.withColumn("category", card_rules.feed_category("source"))
+    tagged = cards.withColumn("category", card_rules.feed_category("source", ids))
     named = lookup_join(tagged, categories.select("category", "category_name"), ["category"], CARD_ID, "left")
     return named.withColumns(
         {
@@ -92,12 +96,14 @@ def assign_categories(cards: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def type_cards(cards: DataFrame, marketplace: str = MARKETPLACE, currency: str = CURRENCY) -> DataFrame:
+def type_cards(
+    cards: DataFrame, marketplace: str = MARKETPLACE, currency: str = CURRENCY, ids: IdPatterns = DEFAULT_ID_PATTERNS
+) -> DataFrame:
     """Every card, valid or not, with its `reason` and all the offer fields that follow from it alone."""
     return (
-        validate_offers(cards)
+        validate_offers(cards, ids)
         .transform(normalize_prices)
-        .transform(clean_fields)
+        .transform(clean_fields, ids)
         .transform(stamp_provenance, marketplace, currency)
         .transform(derive_discounts)
         .transform(add_dedupe_keys)
@@ -105,21 +111,25 @@ def type_cards(cards: DataFrame, marketplace: str = MARKETPLACE, currency: str =
 
 
 def normalize_offers(
-    cards: DataFrame, categories: DataFrame, marketplace: str = MARKETPLACE, currency: str = CURRENCY
+    cards: DataFrame,
+    categories: DataFrame,
+    marketplace: str = MARKETPLACE,
+    currency: str = CURRENCY,
+    ids: IdPatterns = DEFAULT_ID_PATTERNS,
 ) -> DataFrame:
     """One offer per distinct valid card, discounted or not."""
-    valid = type_cards(drop_copies(cards, CARD_ID), marketplace, currency).where("reason IS NULL")
-    return assign_categories(valid, categories).select(PLACED_OFFER)
+    valid = type_cards(drop_copies(cards, CARD_ID), marketplace, currency, ids).where("reason IS NULL")
+    return assign_categories(valid, categories, ids).select(PLACED_OFFER)
 
 
-def quarantine_cards(cards: DataFrame, path: str) -> DataFrame:
+def quarantine_cards(cards: DataFrame, path: str, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> DataFrame:
     """Publish an edition with the folders `store=valid` and `store=quarantine`, and return the latter.
 
     Rejected cards keep all their raw fields, so they can be read again once the fault is understood.
     """
-    judged = validate_offers(drop_copies(cards, CARD_ID))
+    spark, judged = cards.sparkSession, validate_offers(drop_copies(cards, CARD_ID), ids)
     store = F.when(F.isnull("reason"), "valid").otherwise("quarantine")
-    with new_edition(cards.sparkSession, path) as edition:
+    with new_edition(spark, path) as edition:
         judged.withColumn("store", store).write.partitionBy("store").parquet(edition)
-    stored = cards.sparkSession.read.schema(f"{judged.schema.toDDL()}, store string").parquet(edition)
+    stored = spark.read.schema(f"{judged.schema.toDDL()}, store string").parquet(current_edition(spark, path))
     return stored.where("store = 'quarantine'").drop("store")

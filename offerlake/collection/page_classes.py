@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.collection.extraction import DEFAULT_SELECTORS, Selectors, read_cards
 from offerlake.collection.normalization import CURRENCY, MARKETPLACE, type_cards
+from offerlake.functions.cards import DEFAULT_ID_PATTERNS, IdPatterns
 from offerlake.functions.columns import any_of
 from offerlake.functions.http import succeeded
 from offerlake.operators.ranking import drop_copies
@@ -33,6 +34,7 @@ def inspect_pages(
     markers: Sequence[str] = WALL_MARKERS,
     marketplace: str = MARKETPLACE,
     currency: str = CURRENCY,
+    ids: IdPatterns = DEFAULT_ID_PATTERNS,
 ) -> DataFrame:
     """All that later steps need of the bodies, from a single pass over them.
 
@@ -41,7 +43,7 @@ def inspect_pages(
     """
     cards = read_cards(pages.withColumn("marked", carries_marker(markers)), selectors)
     return (
-        type_cards(cards, marketplace, currency)
+        type_cards(cards, marketplace, currency, ids)
         .withColumn("is_offer", succeeded() & F.col("reason").isNull())
         .transform(drop_copies, CARD_ID)
     )

@@ -1,15 +1,27 @@
 """Rules that turn a card's raw strings into offer fields."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions.columns import ColumnOrName
 from offerlake.functions.text import empty_to_null, squeezed, stripped
 
-# How the marketplace writes catalogue ids, listing ids and feed categories into its URLs.
-CATALOGUE_ID = r"/p/(MLB\d+)"
-LISTING_ID = r"(MLB-\d{6,})"
-FEED_CATEGORY = r"[?&]category=(MLB\d+)"
+
+@dataclass(frozen=True)
+class IdPatterns:
+    """How a marketplace writes ids into its URLs, as regular expressions whose first group is the id.
+
+    `items` are tried in order. By default they are the catalogue id and then the listing id.
+    """
+
+    items: Sequence[str] = (r"/p/(MLB\d+)", r"(MLB-\d{6,})")
+    feed_category: str = r"[?&]category=(MLB\d+)"
+
+
+DEFAULT_ID_PATTERNS = IdPatterns()
 LISTING_PREFIX = "MLB-"
 
 # The word that marks a badge as a promotion, and the label shown for a discount without a badge.
@@ -21,13 +33,13 @@ def _captured(text: ColumnOrName, pattern: str) -> Column:
     return empty_to_null(F.regexp_extract(text, pattern, 1))
 
 
-def item_id(url: ColumnOrName) -> Column:
-    """The catalogue id in a URL, else its listing id. Equal digits in the two are different items."""
-    return F.coalesce(_captured(url, CATALOGUE_ID), _captured(url, LISTING_ID))
+def item_id(url: ColumnOrName, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> Column:
+    """The first id that a URL holds. A catalogue id and a listing id with equal digits are different items."""
+    return F.coalesce(*[_captured(url, pattern) for pattern in ids.items])
 
 
-def feed_category(source: ColumnOrName) -> Column:
-    return _captured(source, FEED_CATEGORY)
+def feed_category(source: ColumnOrName, ids: IdPatterns = DEFAULT_ID_PATTERNS) -> Column:
+    return _captured(source, ids.feed_category)
 
 
 def seller_name(text: ColumnOrName) -> Column:

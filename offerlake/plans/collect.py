@@ -15,6 +15,7 @@ from offerlake.collection.normalization import CURRENCY, MARKETPLACE, PLACED_OFF
 from offerlake.collection.page_classes import WALL_MARKERS, classify_pages, inspect_pages
 from offerlake.collection.pagination import kept_pages, page_outcomes
 from offerlake.collection.runs import DEFAULT_SAMPLE_SIZE, dedupe_first_seen, keep_real_promotions
+from offerlake.functions.cards import DEFAULT_ID_PATTERNS, IdPatterns
 from offerlake.functions.money import is_promotion
 from offerlake.history.merge import as_batch, count_known_offers
 from offerlake.history.table import HistoryTable
@@ -35,6 +36,7 @@ class CollectSettings:
     wall_markers: Sequence[str] = WALL_MARKERS
     marketplace: str = MARKETPLACE
     currency: str = CURRENCY
+    id_patterns: IdPatterns = DEFAULT_ID_PATTERNS
 
     def __post_init__(self) -> None:
         check_max_pages(self.max_pages)
@@ -58,11 +60,16 @@ def collect(pages: DataFrame, categories: DataFrame, settings: CollectSettings,
     """Turn whole runs of pages into promotions. The bodies are read and parsed once."""
     if settings.sources:
         pages = pages.where(F.col("source").isin(*settings.sources))
-    # Pages beyond the limit lose their bodies but stay, so that a run with no others is still reported.
-    pages = pages.withColumn("html", F.when(F.col("page").between(1, settings.max_pages), F.col("html")))
-    cards = inspect_pages(pages, settings.selectors, settings.wall_markers, settings.marketplace, settings.currency)
+    cards = inspect_pages(
+        pages.where(F.col("page").between(1, settings.max_pages)),
+        settings.selectors,
+        settings.wall_markers,
+        settings.marketplace,
+        settings.currency,
+        settings.id_patterns,
+    )
     inspected = scratch.keep(
-        assign_categories(cards, categories).select(*PLACED_OFFER, "status", "marked", "is_offer")
+        assign_categories(cards, categories, settings.id_patterns).select(*PLACED_OFFER, "status", "marked", "is_offer")
     )
 
     kept = scratch.keep(kept_pages(inspected, settings.max_pages, scratch))
@@ -71,8 +78,9 @@ def collect(pages: DataFrame, categories: DataFrame, settings: CollectSettings,
 
     walls = page_outcomes(classify_pages(inspected.where("marked")), kept, settings.max_pages)
     counted = collected.select("execution_id", is_promotion().alias("discounted"))
+    # The runs come from a narrow scan of their own, so that one with only deeper pages is still reported.
     counters = (
-        inspected.select("execution_id", "run_ts")
+        pages.select("execution_id", "run_ts")
         .unionByName(counted, allowMissingColumns=True)
         .unionByName(walls.select("execution_id", "outcome"), allowMissingColumns=True)
         .groupBy("execution_id")
@@ -119,10 +127,12 @@ def ingest(
     if categories is None:
         categories = default_categories(spark)
     with Scratch(spark) as scratch:
-        collection, before = collect(pages, categories, settings, scratch), None
+        collection, known = collect(pages, categories, settings, scratch), None
         if persist:
             history.create()
-            before = history.rows()
-            history.merge(as_batch(collection.promotions))
-        summaries = run_summary(collection, before)
-        return write_run_reports(summaries, collection.promotions, sample_size, reports_path)
+            known = history.known_rows(collection.promotions)
+        # The reports go first. Once the merge is done, a rerun could no longer tell what it inserted.
+        reports = write_run_reports(run_summary(collection, known), collection.promotions, sample_size, reports_path)
+        if persist:
+            history.merge(as_batch(collection.promotions), known)
+        return reports

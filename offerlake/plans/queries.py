@@ -9,7 +9,6 @@ from offerlake.plans.run_reports import SUMMARY
 from offerlake.plans.upsert import upsert_batches
 from offerlake.sources.scratch import Scratch
 from offerlake.sources.tables import read_table, table_path
-from offerlake.staging.batch_files import restore_batch_files
 
 SAMPLE_COLUMNS = (
     "dedupe_key",
@@ -58,7 +57,6 @@ def collect_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after loading every archived JSON batch that has no bad line."""
-    folder, history = Scratch(spark), working_copy(spark, data_dir)
-    restore_batch_files(read_table(spark, data_dir, "staged_lines"), folder.path("inbox"))
-    upsert_batches(spark, folder.path("inbox"), history, folder.path("reports"))
+    history = working_copy(spark, data_dir)
+    upsert_batches(read_table(spark, data_dir, "staged_lines"), history, Scratch(spark).path("reports"))
     return history.rows()

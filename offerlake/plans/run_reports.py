@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from offerlake.collection.runs import sample_run
 from offerlake.schemas import INSTANT, OFFER, TEXT, optional, required
-from offerlake.sources.editions import new_edition
+from offerlake.sources.editions import current_edition, new_edition
 from offerlake.staging.json_lines import JSON_OPTIONS, json_fields
 
 SUMMARY = StructType(
@@ -30,6 +30,7 @@ def write_run_reports(summaries: DataFrame, promotions: DataFrame, sample_size:
             .agg(F.sort_array(F.collect_list(numbered))["offer"].alias("sample"))
         )
         reports = reports.join(samples, "execution_id", "left").withColumn("sample", F.coalesce("sample", F.array()))
-    with new_edition(summaries.sparkSession, path) as edition:
+    spark = summaries.sparkSession
+    with new_edition(spark, path) as edition:
         reports.drop("execution_id").write.options(**JSON_OPTIONS).json(edition)
-    return summaries.sparkSession.read.schema(REPORT).options(**JSON_OPTIONS).json(edition, mode="FAILFAST")
+    return spark.read.schema(REPORT).options(**JSON_OPTIONS).json(current_edition(spark, path), mode="FAILFAST")

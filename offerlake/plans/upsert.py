@@ -1,34 +1,37 @@
 """The persistence job: JSON batches in, bad ones refused whole, the rest merged into the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.history.merge import count_known_offers
 from offerlake.history.table import HistoryTable
 from offerlake.operators.skew import lookup_join
 from offerlake.schemas import LINE_ID
-from offerlake.sources.editions import new_edition
+from offerlake.sources.editions import current_edition, new_edition
 from offerlake.sources.scratch import Scratch
-from offerlake.staging.batch_files import read_batch_files
-from offerlake.staging.json_lines import parse_offer_lines
+from offerlake.staging.json_lines import load_batches
 
 
-def upsert_batches(spark: SparkSession, inbox: str, history: HistoryTable, reports_path: str) -> DataFrame:
-    """Merge the batch files of an inbox, and return `inserted` and `duplicates` per accepted run.
+def upsert_batches(lines: DataFrame, history: HistoryTable, reports_path: str) -> DataFrame:
+    """Merge batches of JSON lines, and return `inserted` and `duplicates` per accepted run.
 
-    A new edition in `reports_path` gets those counts in `accepted`, and in `refused` all the lines of
+    `lines` has `execution_id`, `run_ts`, `line_no` and `line`, as `read_batch_files` gives them for an
+    inbox. A new edition in `reports_path` gets the counts in `accepted`, and in `refused` all the lines of
     each batch that has a bad one, with their problems. Staging data is removed even after a failure.
     """
+    spark = lines.sparkSession
     history.create()
-    with Scratch(spark) as staging, new_edition(spark, reports_path) as reports:
-        judged = staging.keep(parse_offer_lines(read_batch_files(spark, inbox)))
+    with Scratch(spark) as staging:
+        judged = staging.keep(load_batches(lines))
         faulty = judged.where("problem IS NOT NULL").selectExpr("execution_id", "true AS refused").distinct()
-        lines = lookup_join(judged, faulty, ["execution_id"], ["line_no"], "left")
-        lines.where("refused").select(*LINE_ID, "run_ts", "problem", "line").write.parquet(f"{reports}/refused")
-
-        accepted = lines.where("refused IS NULL").withColumnRenamed("execution_id", "run_id")
-        batch = staging.keep(accepted.select("run_id", "run_ts", "line_no", "offer.*"))
-        counts = count_known_offers(batch.withColumn("execution_id", F.col("run_id")), history.rows())
-        history.merge(batch)
-        counts.write.json(f"{reports}/accepted")
-    return spark.read.schema(counts.schema).json(f"{reports}/accepted")
+        sorted_out = lookup_join(judged, faulty, ["execution_id"], ["line_no"], "left")
+        batch = sorted_out.where("refused IS NULL").selectExpr("execution_id AS run_id", "run_ts", "line_no", "offer.*")
+        known = history.known_rows(batch)
+        counts = count_known_offers(batch.withColumn("execution_id", F.col("run_id")), known)
+        # The counts go first. Once the merge is done, a rerun could no longer tell what it inserted.
+        with new_edition(spark, reports_path) as reports:
+            refused = sorted_out.where("refused").select(*LINE_ID, "run_ts", "problem", "line")
+            refused.write.parquet(f"{reports}/refused")
+            counts.write.json(f"{reports}/accepted")
+        history.merge(batch, known)
+    return spark.read.schema(counts.schema).json(f"{current_edition(spark, reports_path)}/accepted")

@@ -1,37 +1,67 @@
-"""Outputs that every run of a job writes anew, as folders `edition=00000001`, `edition=00000002` and so on.
+"""Outputs that a rerun of their job replaces.
 
-Overwriting a folder would first delete whatever lies in it, and leave nothing if the job then failed. A
-new edition instead replaces the previous one at the moment it is marked as published.
+Overwriting a folder would first delete whatever lies in it, and leave nothing if the job then failed. New
+files are instead written below `_drafts`. When they are complete, those that they replace are set aside
+below `_superseded`, and then the new ones take their place. Spark and other readers skip names that start
+with an underscore, so a plain read of the output's folder never shows a row twice. Nothing is deleted.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from offerlake.sources.filesystem import Folder
 
 _MARKER = "_PUBLISHED"
+_SUPERSEDED = "_superseded"
+
+
+def _published(folder: Folder, below: str = "") -> list[str]:
+    return [marker.removesuffix(f"/{_MARKER}") for marker in folder.matches(f"{below}edition=*/{_MARKER}")]
+
+
+def _latest(folder: Folder) -> str | None:
+    """After a stop between the two moves, the latest edition is one that was just set aside."""
+    return max(_published(folder) or _published(folder, f"{_SUPERSEDED}/"), default=None)
 
 
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """The next edition's folder to write into. It is published if the block ends without a failure."""
-    folder = Folder(spark, path)
-    last = folder.last_match("edition=*") or "edition=0"
-    name = f"edition={int(last.rpartition('=')[2]) + 1:08d}"
-    yield folder.path(name)
-    folder.publish_text(f"{name}/{_MARKER}", "", draft=f"{name}/_draft")
+    """A folder to write a whole output into. If the block ends well, it becomes the only `edition=N` in `path`."""
+    folder, draft = Folder(spark, path), f"_drafts/{uuid4().hex}"
+    yield folder.path(draft)
+    folder.publish_text(f"{draft}/{_MARKER}", "", draft=f"{draft}/_draft")
+    number = int((_latest(folder) or "=0").rpartition("=")[2]) + 1
+    for edition in _published(folder):
+        folder.move(edition, f"{_SUPERSEDED}/{edition}")
+    folder.move(draft, f"edition={number:08d}")
 
 
-def published_editions(spark: SparkSession, path: str) -> list[str]:
-    """The complete editions' folders, oldest first."""
+def current_edition(spark: SparkSession, path: str) -> str:
     folder = Folder(spark, path)
-    return [folder.path(marker.removesuffix(f"/{_MARKER}")) for marker in folder.matches(f"edition=*/{_MARKER}")]
+    if not (edition := _latest(folder)):
+        raise FileNotFoundError(f"nothing has been published in {path}")
+    return folder.path(edition)
 
 
-def current_edition(spark: SparkSession, path: str) -> str:
-    editions = published_editions(spark, path)
-    if not editions:
-        raise FileNotFoundError(f"nothing has been published in {path}")
-    return editions[-1]
+@contextmanager
+def replacing_partitions(spark: SparkSession, path: str, column: str) -> Iterator[str]:
+    """A folder to write partitions into, which then replace the same partitions in `path` and no others."""
+    folder, attempt = Folder(spark, path), uuid4().hex
+    if not folder.exists():
+        yield folder.root
+        return
+    draft = Folder(spark, folder.path(f"_drafts/{attempt}"))
+    yield draft.root
+    for partition in draft.matches(f"{column}=*"):
+        if folder.exists(partition):
+            folder.move(partition, f"{_SUPERSEDED}/{attempt}/{partition}")
+        folder.move(f"_drafts/{attempt}/{partition}", partition)
+
+
+def superseded_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The folders below an output that no new reader will use, to be expired once no job is running on it."""
+    folder = Folder(spark, path)
+    return [folder.path(name) for name in folder.matches(f"{{_drafts,{_SUPERSEDED}}}/*")]

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import row_count
-from offerlake.operators.ranking import drop_copies
 from offerlake.operators.timeline import look_back
-from offerlake.schemas import LINE_ID
 
 
 def read_batch_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -32,15 +30,3 @@ def read_batch_files(spark: SparkSession, inbox: str) -> DataFrame:
         "int(coalesce(before, 0) + 1) AS line_no",
         "line",
     )
-
-
-def restore_batch_files(archived_lines: DataFrame, inbox: str) -> None:
-    """Write batches that were archived as a table of lines into a new inbox, to load them from there."""
-    (
-        drop_copies(archived_lines, LINE_ID)
-        .selectExpr("concat(unix_micros(run_ts), '_', execution_id) AS run", "line_no", "line")
-        .sort("run", "line_no")
-        .drop("line_no")
-        .write.partitionBy("run")
-        .text(inbox)
-    )

@@ -7,15 +7,12 @@ from offerlake.functions.columns import any_of
 from offerlake.functions.json_text import json_object, mark_numbers, unmarked, was_number
 from offerlake.functions.text import has_text
 from offerlake.functions.times import parse_zoned_time
-from offerlake.operators.measures import highest
 from offerlake.operators.ranking import drop_copies
-from offerlake.operators.skew import with_group_values
 from offerlake.schemas import LINE_ID, MONEY, OFFER, required_names
-from offerlake.sources.editions import new_edition, published_editions
+from offerlake.sources.editions import new_edition, replacing_partitions
 
 _MONEY_FIELDS = [field.name for field in OFFER if field.dataType == MONEY]
 _MONEY_TEXT = r"\A[0-9]{1,16}(\.[0-9]{1,2})?\z"
-_EXPORT_FILE = r"/edition=(\d+)/run=([^/]*)/[^/]*\z"
 
 # By default Spark leaves out null fields and cuts times to milliseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -27,10 +24,10 @@ def json_fields() -> list[Column]:
 
 
 def write_offers_json(offers: DataFrame, path: str) -> None:
-    """Publish an edition with one folder of UTF-8 JSON lines per run. It replaces these runs and no others."""
+    """Write one folder `run=ID` of UTF-8 JSON lines per run. A rerun replaces its runs and no others."""
     by_run = offers.select(*json_fields(), F.col("execution_id").alias("run")).hint("rebalance", "run")
-    with new_edition(offers.sparkSession, path) as edition:
-        by_run.write.partitionBy("run").options(**JSON_OPTIONS).json(edition)
+    with replacing_partitions(offers.sparkSession, path, "run") as folder:
+        by_run.write.partitionBy("run").options(**JSON_OPTIONS).json(folder)
 
 
 def parse_offer_lines(lines: DataFrame) -> DataFrame:
@@ -63,18 +60,8 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_offers_json(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of each run's latest export, with its `problem` or its `offer`."""
-    editions = published_editions(spark, path)
-    if not editions:
-        raise FileNotFoundError(f"nothing has been exported to {path}")
-    lines = spark.read.text(editions, recursiveFileLookup=True).selectExpr(
-        "value AS line", "_metadata.file_path AS file"
-    )
-    if len(editions) > 1:
-        place = {name: F.regexp_extract("file", _EXPORT_FILE, group) for name, group in (("edition", 1), ("run", 2))}
-        lines = with_group_values(lines.withColumns(place), ["run"], ["file"], latest=highest("edition"))
-        lines = lines.where("edition = latest")
-    return parse_offer_lines(lines.select("line"))
+    """Every `line` of a JSON-lines file, or of all files below a folder, with its `problem` or its `offer`."""
+    return parse_offer_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line"))
 
 
 def load_batches(lines: DataFrame) -> DataFrame:

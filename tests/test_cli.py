@@ -32,6 +32,11 @@ def test_a_history_through_all_its_jobs(spark, command, tmp_path, capsys):
     assert command("upsert @/inbox --history @/history --reports @/reports") == 0
 
     capsys.readouterr()
+    assert command("superseded @/reports") == command("superseded @/history") == 0
+    assert capsys.readouterr().out == f"file:{tmp_path}/reports/_superseded/edition=00000001\n"
+    assert command("view --history @/history --name latest_prices") == 0
+    assert values_of(spark.table("latest_prices"), "price") == [(money(999.99),)]
+
     assert command("validate --history @/history --as-of 2025-03-02T00:00Z") == 1
     report = json.loads(capsys.readouterr().out)
     assert (report["row_count"], report["discounted"]) == (3, 2)

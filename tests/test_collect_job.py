@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from offerlake.functions.cards import IdPatterns
 from offerlake.history.table import HistoryTable
 from offerlake.plans.collect import CollectSettings, ingest
 from offerlake.schemas import PAGES
@@ -54,6 +55,25 @@ def test_running_again_inserts_nothing_and_writes_no_new_version(spark, run_job,
     assert HistoryTable(spark, str(tmp_path / "history")).manifest == before
 
 
+def test_a_stop_just_after_the_merge_keeps_the_true_counts(spark, run_job, tmp_path, monkeypatch):
+    merge = HistoryTable.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(HistoryTable, "merge", merge_and_stop)
+    with pytest.raises(InterruptedError):
+        run_job([page(A + B)])
+    assert values_of(spark.read.json(str(tmp_path / "reports")), "summary.inserted") == [(2,)]
+
+
+def test_another_marketplace_has_its_own_ids(spark, run_job):
+    settings = CollectSettings(marketplace="outra", id_patterns=IdPatterns([r"/p/(SKU\d+)"], r"/dept/(\w+)"))
+    run_job([page(card("SKU7") + A, source="https://other.example/dept/toys")], settings=settings)
+    assert values_of(spark.table("current_promotions"), "dedupe_key", "category") == [("outra_SKU7_100.00", "toys")]
+
+
 def test_a_dry_run_writes_a_report_and_no_history(run_job, tmp_path):
     pages = [page(B + A + C), page(card("MLB4"), 2), page(card("MLB5"), 1, 1, source="https://other.example")]
     run_job(pages, persist=False, sample_size=2, settings=CollectSettings(sources=[SOURCE], max_pages=1))

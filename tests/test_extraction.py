@@ -54,6 +54,8 @@ def test_broken_markup(spark):
         f"{CARD}{TITLE} </a>{TITLE}second</a></div>": [None],
         f"{CARD}{'<b>' * 5000}{TITLE}deep": ["deep"],
         f"{'<p>filler</p>' * 20_000}{CARD}{TITLE}at the very end": ["at the very end"],
+        f"{CARD}{TITLE}a&#{'9' * 5000};b</a></div>{CARD}{TITLE}&#{'0' * 5000}65;": ["a\ufffdb", "A"],
+        f"<p title='&#{'9' * 5000}'>{CARD}{TITLE}&#xD800;&#x{'F' * 5000};": ["\ufffd\ufffd"],
         "": [],
         None: [],
     }
@@ -61,6 +63,17 @@ def test_broken_markup(spark):
     assert found == [(n, i, title) for n, some in enumerate(titles.values(), 1) for i, title in enumerate(some)]
 
 
+def test_bytes_that_are_no_text_lose_no_card(spark):
+    pages = pages_of(spark, card(seller="?")).withColumn("html", F.expr("replace(html, '?', string(X'FF'))"))
+    assert values_of(extract_cards(pages), "seller") == [("Por \ufffd",)]
+
+
+def test_a_url_keeps_parameters_that_start_like_entities(spark):
+    link = TITLE.replace("MLB1", "MLB1?a=1&region=SP&timestamp=5&copy=2&amp;b=&eacute;&#65;&reg")
+    urls = values_of(extract_cards(pages_of(spark, CARD + link)), "url")
+    assert urls == [("/p/MLB1?a=1&region=SP&timestamp=5&copy=2&b=éA®",)]
+
+
 FRAGMENTS = [
     *(CARD, CARD, TITLE, "<a class=poly-component__title href=''>", '<span class="poly-component__seller x">'),
     *('<p class="poly-price__current">', '<s class="andes-money-amount--previous">', "<i/>", "<br>", "<!-- c -->"),
@@ -125,6 +138,7 @@ def test_a_rerun_of_the_quarantine_doubles_nothing(spark, tmp_path):
     assert values_of(rejected, "card_index", "reason") == [(1, "no_price")]
     valid = spark.read.parquet(f"{current_edition(spark, str(tmp_path))}/store=valid")
     assert values_of(valid, "card_index") == [(0,)]
+    assert values_of(spark.read.parquet(str(tmp_path)), "card_index") == [(0,), (1,)]
 
 
 def test_scanning_falls_back_to_the_default_sources_and_depth(spark, tmp_path):

@@ -14,6 +14,7 @@ from offerlake.history.table import HistoryTable
 from offerlake.reports.deals import live_deals, publish_deals
 from offerlake.reports.validation import validate_recent
 from offerlake.schemas import HISTORY, STAGED_OFFERS
+from offerlake.sources import keyed
 from offerlake.sources.editions import current_edition
 from tests import brute_force
 from tests.builders import at, frame, money, offer
@@ -78,15 +79,40 @@ def test_the_order_of_merging_makes_no_difference_even_for_runs_at_one_time(spar
         assert_same_rows(frame(spark, rows, HISTORY), brute_force.merged([], runs))
 
 
-def test_a_merge_rewrites_only_the_dates_of_its_keys(table, batch):
-    history = table(offer("MLB1"), offer("MLB2", hours=24))
-    before = history.manifest.writes
-    assert history.merge(batch(offer("MLB2", hours=50), offer("MLB3", hours=1)))
-    after = history.manifest.writes
-    assert after["2025-03-01"][:1] == before["2025-03-01"]
-    assert not set(after["2025-03-02"]) & set(before["2025-03-02"])
-    assert [folder.rpartition("/")[2] for folder in history.superseded_folders()] == ["collected_date=2025-03-02"]
-    assert values_of(history.rows(), "item_id", "last_seen_at") == [("MLB1", at()), ("MLB2", at(50)), ("MLB3", at(1))]
+def test_a_small_run_writes_only_its_own_rows(table, batch, tmp_path):
+    stored = [offer(f"MLB{n}", hours=n % 400) for n in range(3000)]
+    run = [offer(f"MLB{n}", name="r2", hours=500, line_no=n) for n in range(0, 57 * 61, 61)]
+    history = table(*stored)
+    assert history.merge(batch(*run))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 3000 + 57
+    assert history.superseded_folders() == []
+    assert_same_rows(table().rows(), brute_force.merged(stored, run))
+
+
+@pytest.mark.parametrize("max_deltas", [1, keyed.MAX_DELTAS])
+def test_late_runs_move_a_key_to_earlier_dates(table, batch, monkeypatch, max_deltas):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", max_deltas)
+    history = table(offer("MLB1", hours=50), offer("MLB2", hours=50))
+    for hours in (60, 30, 1):
+        history.merge(batch(offer("MLB1", name=f"r{hours}", hours=hours)))
+        assert history.rows().count() == 2
+    moved = values_of(history.read(["2025-03-01"]), "item_id", "inserted_at", "last_seen_at")
+    assert moved == [("MLB1", at(1), at(60))]
+    assert values_of(history.read(["2025-03-02", "2025-03-03"]), "item_id") == [("MLB2",)]
+    assert bool(history.superseded_folders()) == (max_deltas == 1)
+
+
+def test_other_sessions_see_current_rows_that_follow_every_merge(spark, table, batch, tmp_path):
+    table(offer("MLB1", hours=30), offer("MLB2", hours=30)).share_view("shared_promotions")
+    analyst = spark.newSession()
+    analyst.sql((tmp_path / "history" / "current_promotions.sql").read_text())
+    table().merge(batch(offer("MLB1", 90, hours=40), offer("MLB2", name="late")))
+    table().merge(batch(offer("MLB1", 90, hours=41)))
+    with stopping_before_commit_of("history"):
+        table().merge(batch(offer("MLB3")))
+    for name in ("shared_promotions", "current_promotions"):
+        assert analyst.table(name).columns == HISTORY.names
+        assert_same_rows(analyst.table(name), rows_of(current_offers(table().rows())))
 
 
 def test_an_empty_or_replayed_batch_writes_nothing(table, batch, tmp_path):
@@ -159,7 +185,7 @@ def test_the_stored_current_table_follows_the_history(spark, table, batch, tmp_p
     assert values_of(changes, "item_id", "change") == [("MLB1", "cheaper"), ("MLB4", "new_item")]
     assert_same_rows(current.rows(), rows_of(current_offers(history.rows())))
     assert current.refresh(history.rows(), runs).isEmpty()
-    assert current.generations() == 2
+    assert current.manifest.version == 2
 
 
 def test_validation_goes_by_first_collection_and_includes_its_edge(table):
@@ -186,3 +212,4 @@ def test_a_published_list_replaces_the_previous_one(spark, tmp_path):
     assert published_folders() == ["list=Antiga"]
     assert values_of(publish("Nova"), "category_name") == [("Nova",)]
     assert published_folders() == ["list=Nova"]
+    assert values_of(spark.read.parquet(str(tmp_path / "deals")), "category_name") == [("Nova",)]

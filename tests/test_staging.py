@@ -7,7 +7,7 @@ from offerlake.history.table import HistoryTable
 from offerlake.plans.upsert import upsert_batches
 from offerlake.schemas import OFFER, STAGED_LINES
 from offerlake.sources.scratch import shared_root
-from offerlake.staging.batch_files import read_batch_files, restore_batch_files
+from offerlake.staging.batch_files import read_batch_files
 from offerlake.staging.json_lines import load_batches, read_offers_json, write_offers_json
 from tests import brute_force
 from tests.builders import at, frame, json_line, offer, run
@@ -58,7 +58,7 @@ def test_every_fault_is_named(spark):
 def test_an_export_keeps_money_nulls_and_microseconds(spark, tmp_path):
     row = offer(price=1855, original=None, title="a\n\"b\" \u2028\U0001f600", collected_at=at(microseconds=1))
     write_offers_json(frame(spark, [row], OFFER), str(tmp_path))
-    (path,) = tmp_path.glob("*/run=r1/*.json")
+    (path,) = tmp_path.glob("run=r1/*.json")
     fields = json.loads(path.read_text(encoding="utf-8"))
     assert list(fields) == OFFER.names
     assert (fields["price"], fields["original_price"]) == ("1855.00", None)
@@ -71,31 +71,43 @@ def test_exporting_a_run_again_replaces_only_its_files(spark, tmp_path):
     write_offers_json(frame(spark, [offer("MLB3", name="001")], OFFER), str(tmp_path))
     exported = read_offers_json(spark, str(tmp_path))
     assert values_of(exported, "offer.execution_id", "offer.item_id") == [("001", "MLB3"), ("1e3", "MLB2")]
+    assert values_of(spark.read.json(str(tmp_path)), "item_id") == [("MLB2",), ("MLB3",)]
+    assert sorted(path.name for path in tmp_path.glob("[!_.]*")) == ["run=001", "run=1e3"]
+
+
+def test_a_plain_file_of_json_lines_loads(spark, tmp_path):
+    (tmp_path / "batch.ndjson").write_text(f"{GOOD}\r\n\n{{\n")
+    loaded = read_offers_json(spark, str(tmp_path / "batch.ndjson"))
+    assert values_of(loaded, "problem", "offer.item_id") == [(None, "MLB1"), ("malformed", None)]
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, setting):
     lines = lines_of(*(f"line {n}" if n % 7 else "" for n in range(1, 200)), name="0_1") + lines_of("x", name="2")
-    restore_batch_files(frame(spark, lines, STAGED_LINES), str(tmp_path / "inbox"))
+    for name in ("0_1", "2"):
+        folder = tmp_path / "inbox" / f"run={at().timestamp() * 1e6:.0f}_{name}"
+        folder.mkdir(parents=True)
+        own = [row["line"] for row in lines if row["execution_id"] == name]
+        (folder / "batch.jsonl").write_text("\n".join(own))
     setting("spark.sql.files.maxPartitionBytes", 100)
     assert_same_rows(read_batch_files(spark, str(tmp_path / "inbox")), lines)
 
 
 def test_a_bad_batch_is_refused_whole_and_no_staging_data_remains(spark, tmp_path):
-    lines = lines_of(GOOD, "", GOOD) + lines_of(json_line(offer("MLB2", name="r2")), "{", name="r2")
-    inbox, reports = str(tmp_path / "inbox"), str(tmp_path / "reports")
-    restore_batch_files(frame(spark, lines, STAGED_LINES), inbox)
+    lines = lines_of(GOOD, "", GOOD.replace(", ", ",\n", 1))
+    lines += lines_of(json_line(offer("MLB2", name="r2")), "{", name="r2")
+    inbox, reports = frame(spark, lines + lines, STAGED_LINES), str(tmp_path / "reports")
     history = HistoryTable(spark, str(tmp_path / "history"))
     history.create()
     shared = Path(shared_root(spark))
     files = set(shared.iterdir())
 
     with stopping_before_commit_of("history"):
-        upsert_batches(spark, inbox, history, str(tmp_path / "first attempt"))
-    counts = upsert_batches(spark, inbox, history, reports)
+        upsert_batches(inbox, history, str(tmp_path / "first attempt"))
+    counts = upsert_batches(inbox, history, reports)
 
     assert set(shared.iterdir()) == files
     assert values_of(counts, "execution_id", "inserted", "duplicates") == [("r1", 2, 0)]
     assert values_of(history.rows(), "item_id") == [("MLB1",)]
     refused = spark.read.parquet(f"{reports}/*/refused")
     assert values_of(refused, "execution_id", "line_no", "problem") == [("r2", 1, None), ("r2", 2, "malformed")]
-    assert values_of(upsert_batches(spark, inbox, history, reports), "inserted", "duplicates") == [(0, 2)]
+    assert values_of(upsert_batches(inbox, history, reports), "inserted", "duplicates") == [(0, 2)]
