@@ -26,8 +26,9 @@ def keep_real_promotions(offers: DataFrame) -> DataFrame:
 
 def collected_offers(sightings: DataFrame) -> DataFrame:
     """What each run collected: its distinct sightings, keyed and deduplicated, discounted or not."""
-    keyed = add_dedupe_keys(drop_copies(sightings, CARD_ID))
-    return derive_discounts(dedupe_first_seen(keyed)).select(PLACED_OFFER)
+    # Copies share their key, so the shuffle that drops later pages has brought them together as well.
+    distinct = drop_copies(dedupe_first_seen(add_dedupe_keys(sightings)), ["dedupe_key", *CARD_ID])
+    return derive_discounts(distinct).select(PLACED_OFFER)
 
 
 def run_promotions(sightings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.history.merge import dedupe_latest, of_latest_run
 from offerlake.operators.measures import latest
-from offerlake.operators.timeline import look_back
+from offerlake.operators.timeline import hot_keys, look_back
 from offerlake.sources.snapshots import SnapshotTable, by_utc_date
 
 # Columns that the merge never updates although the site may change them.
@@ -46,6 +46,7 @@ def change_feed(batch: DataFrame, history: DataFrame) -> DataFrame:
         runs.unionByName(stored, allowMissingColumns=True),
         ["dedupe_key"],
         ["run_ts", "execution_id"],
+        hot_keys(batch, "dedupe_key"),
         state=latest(F.coalesce("run_ts", "last_seen_at").alias("seen_at"), "lead", "promotion_type"),
     )
     return timeline.where("run_ts IS NOT NULL").selectExpr(

@@ -3,20 +3,15 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.columns import names_where
 from offerlake.functions.http import is_transient, succeeded
 from offerlake.functions.times import micros
-from offerlake.operators.measures import highest, latest
-from offerlake.operators.ranking import drop_copies, first_per_group
-from offerlake.operators.skew import with_group_values
-from offerlake.operators.timeline import look_back
+from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import ATTEMPT_ID, PAGE_ID
 
-_ATTEMPTS_PER_SLICE = 256
-
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -33,13 +28,13 @@ DEFAULT_POLICY = RetryPolicy()
 
 def triage_fetch_failures(attempts: DataFrame) -> DataFrame:
     """Each failed attempt as transient or permanent, and whether its page recovered or is worth refetching."""
-    attempt = F.col("attempt")
-    judged = with_group_values(
-        attempts.select(*ATTEMPT_ID, "source", "status").distinct(),
-        PAGE_ID,
-        ["attempt"],
-        last_attempt=highest(attempt),
-        last_success=highest(F.when(succeeded(), attempt)),
+    # Once its copies are gone, a page has only a few attempts.
+    attempt, of_page = F.col("attempt"), Window.partitionBy(*PAGE_ID)
+    judged = (
+        attempts.select(*ATTEMPT_ID, "source", "status")
+        .distinct()
+        .withColumn("last_attempt", F.max(attempt).over(of_page))
+        .withColumn("last_success", F.max(F.when(succeeded(), attempt)).over(of_page))
     )
     return judged.where(~succeeded()).select(
         *ATTEMPT_ID,
@@ -56,13 +51,10 @@ def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
     distinct = attempts.select(*ATTEMPT_ID, "started_at", "duration_ms", "status").distinct()
     started = F.unix_micros("started_at")
     ended = started + F.col("duration_ms").cast("long") * 1000
-    ordered = look_back(
-        distinct,
-        ["execution_id", "source_index"],
-        ["page", "attempt"],
-        slices=F.struct("page", F.floor(F.col("attempt") / _ATTEMPTS_PER_SLICE)),
-        before=latest("page", "attempt", ended.alias("ended"), is_transient().alias("transient")),
-    )
+    # Once its copies are gone, one run's visit to one source has only a few pages and attempts.
+    in_visit = Window.partitionBy("execution_id", "source_index").orderBy("page", "attempt")
+    outcome = F.struct("page", ended.alias("ended"), is_transient().alias("transient"))
+    ordered = distinct.withColumns({"before": F.lag(outcome).over(in_visit), "next": F.lead("page").over(in_visit)})
     pause = started - F.col("before.ended")
     is_retry = F.col("before.page") == F.col("page")
     broken = {
@@ -70,13 +62,9 @@ def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
         "needless_retry": is_retry & ~F.col("before.transient"),
         "bad_backoff": is_retry & ~pause.between(micros(policy.min_backoff), micros(policy.max_backoff)),
         "too_soon": (F.col("before.page") == F.col("page") - 1) & (pause < micros(policy.page_delay)),
+        "gave_up": ~F.col("next").eqNullSafe(F.col("page")) & is_transient() & (F.col("attempt") < policy.max_attempts),
     }
-    gave_up = (
-        first_per_group(attempts, PAGE_ID, [F.desc("attempt")])
-        .where(is_transient() & (F.col("attempt") < policy.max_attempts))
-        .select(*ATTEMPT_ID, F.lit("gave_up").alias("rule"), "started_at")
-    )
-    return ordered.select(*ATTEMPT_ID, F.explode(names_where(broken)).alias("rule"), "started_at").union(gave_up)
+    return ordered.select(*ATTEMPT_ID, F.explode(names_where(broken)).alias("rule"), "started_at")
 
 
 def retry_value(attempts: DataFrame) -> DataFrame:

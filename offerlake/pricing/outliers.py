@@ -1,11 +1,11 @@
 """Prices that were probably misread, such as an instalment or cents glued to the integer part."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.measures import highest, lowest, total
 from offerlake.operators.skew import lookup_join, with_group_values
-from offerlake.operators.timeline import look_back
+from offerlake.operators.timeline import hot_keys, look_back
 from offerlake.schemas import CARD_ID
 from offerlake.sources.scratch import materialize
 
@@ -13,15 +13,16 @@ from offerlake.sources.scratch import materialize
 _BANDS_PER_LOG_UNIT = 64
 
 
-def with_medians(counts: DataFrame) -> DataFrame:
+def with_medians(counts: DataFrame, hot: Column | bool = True) -> DataFrame:
     """To the number `n` of sightings per item and price, add the item's `sightings` and exact `median`.
 
     Spark's `median` gathers all of a group's distinct values in one task. Here every price learns how
-    many sightings are cheaper, which singles out the one or two prices that straddle the middle.
+    many sightings are cheaper, which singles out the one or two prices that straddle the middle. Only
+    the prices of `hot` items are ranked band by band.
     """
     band = F.floor(F.log1p("price") * _BANDS_PER_LOG_UNIT)
     sized = with_group_values(counts, ["item_id"], ["price"], sightings=total("n"))
-    ranked = look_back(sized, ["item_id"], ["price"], slices=band, cheaper=total("n"))
+    ranked = look_back(sized, ["item_id"], ["price"], hot, slices=band, cheaper=total("n"))
     ranked = materialize(ranked.fillna({"cheaper": 0}))
     middle = F.expr("IF(sightings BETWEEN 2 * cheaper AND 2 * (cheaper + n), price, NULL)")
     straddled = with_group_values(ranked, ["item_id"], ["price"], lower=lowest(middle), upper=highest(middle))
@@ -35,7 +36,7 @@ def price_outliers(sightings: DataFrame, factor: int = 5, min_sightings: int = 5
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     odd_prices = materialize(
-        with_medians(counts)
+        with_medians(counts, hot_keys(sightings, "item_id"))
         .where((F.col("sightings") >= min_sightings) & direction.isNotNull())
         .select("item_id", "price", median.cast("double").alias("median_price"), direction.alias("direction"))
     )

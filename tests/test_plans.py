@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from offerlake.history.merge import merge_history
 from offerlake.history.table import HistoryTable
 from offerlake.reports.validation import validate_recent
 from offerlake.schemas import HISTORY, STAGED_OFFERS
+from offerlake.sources.scratch import Scratch
 from offerlake.sources.tables import read_table
 from tests.builders import at, frame, offer
 
@@ -78,3 +80,37 @@ def test_validation_prunes_partitions(spark, tmp_path, plan_of):
     history = HistoryTable(spark, str(tmp_path))
     history.create(frame(spark, [offer()], HISTORY))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2025-03-02", plan_of(validate_recent(history.read(), at(48))))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("run_promotions", 1), ("triage_fetch_failures", 2), ("retry_policy_audit", 2)]
+)
+def test_no_shuffle_is_spare(plan_of, name, shuffles):
+    assert plan_of(name).count("Exchange") == shuffles
+
+
+def shuffled_columns(rows) -> set[str]:
+    names, steps = set(), [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            names.update(step.schema().fieldNames())
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return names
+
+
+@pytest.mark.parametrize("name", ["propose_selectors", "detect_unmarked_walls"])
+def test_bodies_are_neither_shuffled_nor_stored_when_the_input_has_many_splits(
+    spark, awkward_dir, setting, monkeypatch, name
+):
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.files.maxPartitionBytes", Path(awkward_dir, "offer_pages.parquet").stat().st_size // 100)
+    moved, keep = set(), Scratch.keep
+
+    def note_and_keep(scratch, rows):
+        moved.update(rows.columns, shuffled_columns(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    moved |= shuffled_columns(named_queries()[name](spark, awkward_dir))
+    assert "page" in moved and not moved & {"html", "found", "texts", "text", "phrase"}
