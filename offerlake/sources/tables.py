@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """The table's path as a glob, the only form in which a stream accepts a single file as well as a folder."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the known tables, from a folder that holds it as a file or folder `NAME.parquet`."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

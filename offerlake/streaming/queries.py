@@ -1,4 +1,4 @@
-"""The stream jobs, fed from a folder's tables in order of arrival and restarted on the way.
+"""The stream jobs over a folder's tables, which they read where they lie.
 
 Each job works in a new scratch folder, and each function returns its final stored table.
 """
@@ -7,54 +7,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.history.table import working_copy
 from offerlake.sources.scratch import Scratch
-from offerlake.sources.tables import read_table
+from offerlake.sources.tables import read_table, table_pattern
 from offerlake.streaming.deadlines import RunDeadlines
 from offerlake.streaming.ingest import ScheduledIngest
 from offerlake.streaming.items import CurrentPrices, NewOffers, RecordLows
-from offerlake.streaming.replay import replay
+from offerlake.streaming.job import StreamJob
 from offerlake.streaming.windows import BadgeSessions, HourlyCategoryStats, RollingValidation
 
 
+def _caught_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    job.catch_up(table_pattern(data_dir, table))
+    return job.result()
+
+
 def scheduled_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the hourly job has merged every landed run of pages."""
     categories = read_table(spark, data_dir, "feed_categories")
     job = ScheduledIngest(spark, Scratch(spark).root, working_copy(spark, data_dir).path, categories)
-    return replay(job, read_table(spark, data_dir, "offer_pages"), deliveries=3)
+    return _caught_up(job, data_dir, "offer_pages")
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest price and whether it is still a promotion."""
-    return replay(CurrentPrices(spark, Scratch(spark).root), read_table(spark, data_dir, "offer_sightings"))
+    return _caught_up(CurrentPrices(spark, Scratch(spark).root), data_dir, "offer_sightings")
 
 
 def stream_new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each staged item price that the history has never held."""
     job = NewOffers(spark, Scratch(spark).root, read_table(spark, data_dir, "price_history"))
-    return replay(job, read_table(spark, data_dir, "staged_offers"))
+    return _caught_up(job, data_dir, "staged_offers")
 
 
 def stream_record_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time an item was seen below every price recorded for it before."""
     job = RecordLows(spark, Scratch(spark).root, read_table(spark, data_dir, "price_history"))
-    return replay(job, read_table(spark, data_dir, "offer_sightings"))
+    return _caught_up(job, data_dir, "offer_sightings")
 
 
 def stream_hourly_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume and discount depth per category."""
     job = HourlyCategoryStats(spark, Scratch(spark).root)
-    return replay(job, read_table(spark, data_dir, "offer_sightings"))
+    return _caught_up(job, data_dir, "offer_sightings")
 
 
 def stream_rolling_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour integrity check of staged offers, for every hour."""
-    return replay(RollingValidation(spark, Scratch(spark).root), read_table(spark, data_dir, "staged_offers"))
+    return _caught_up(RollingValidation(spark, Scratch(spark).root), data_dir, "staged_offers")
 
 
 def stream_badge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods for which each badge stayed on an item."""
-    return replay(BadgeSessions(spark, Scratch(spark).root), read_table(spark, data_dir, "offer_sightings"))
+    return _caught_up(BadgeSessions(spark, Scratch(spark).root), data_dir, "offer_sightings")
 
 
 def stream_run_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each started run as on time, overdue or unfinished."""
-    return replay(RunDeadlines(spark, Scratch(spark).root), read_table(spark, data_dir, "collector_logs"))
+    return _caught_up(RunDeadlines(spark, Scratch(spark).root), data_dir, "collector_logs")

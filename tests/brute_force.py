@@ -12,11 +12,25 @@ from operator import itemgetter
 
 import numpy as np
 
-from offerlake.collection.extraction import DEFAULT_SELECTORS
-from offerlake.collection.page_classes import WALL_MARKERS
+from offerlake.collection.extraction import Selectors
 from offerlake.functions.text import WHITE_SPACE
 from offerlake.schemas import LINE_ID, OFFER, PAGE_ID, required_names
 
+# The marketplace's class names and wall markers, stated here so that a slip in the library's defaults shows.
+SITE_SELECTORS = Selectors(
+    card=".poly-card",
+    title="a.poly-component__title",
+    price_fraction=".poly-price__current .andes-money-amount__fraction",
+    price_cents=".poly-price__current .andes-money-amount__cents",
+    previous_fraction=".andes-money-amount--previous .andes-money-amount__fraction",
+    previous_cents=".andes-money-amount--previous .andes-money-amount__cents",
+    seller=".poly-component__seller",
+    image="img.poly-component__picture",
+    highlight=".poly-component__highlight",
+    countdown=".poly-highlight-countdown__text",
+)
+WALL_MARKERS = ["account-verification", "suspicious-traffic", "suspicious_traffic", "Para continuar, acesse sua conta"]
+
 in_run_order = itemgetter("run_ts", "execution_id")
 
 
@@ -72,7 +86,7 @@ def matches(element, selector):
     return any(follows(path.split()) for path in selector.split(","))
 
 
-def cards_of(html, selectors=DEFAULT_SELECTORS):
+def cards_of(html, selectors=SITE_SELECTORS):
     elements, cards = Tree(html or "").elements, []
     inside = defaultdict(list)
     for element in elements:
@@ -86,7 +100,7 @@ def cards_of(html, selectors=DEFAULT_SELECTORS):
     return cards
 
 
-def extracted_cards(pages, selectors=DEFAULT_SELECTORS):
+def extracted_cards(pages, selectors=SITE_SELECTORS):
     return [page | card for page in distinct(pages, PAGE_ID) for card in cards_of(page["html"], selectors)]
 
 

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from offerlake.collection import queries as collection
-from offerlake.collection.extraction import DEFAULT_SELECTORS
 from offerlake.collection.page_classes import inspect_pages
 from offerlake.collection.pagination import cut_pagination
 from offerlake.feeds.budget import SHORTLIST, select_feeds
@@ -18,10 +17,11 @@ from offerlake.schemas import CARDS, CATEGORIES, PAGE_ID
 from offerlake.sources.tables import read_table
 from offerlake.specs import spec_sql
 from offerlake.staging.queries import load_offers_json
-from offerlake.streaming.queries import scheduled_ingest_stream
+from offerlake.streaming import queries as streaming
 from tests import brute_force
 from tests.builders import land
 from tests.compare import assert_same_rows, run_sql, table_rows
+from tests.replay import replay
 
 
 def offers_of(cards, tables, folder):
@@ -70,7 +70,7 @@ def test_cut_pagination_of_runs_too_large_for_one_row(spark, tables, judged, fol
 
 def test_reextract_changed_layout(spark, tables, offers, tmp_path):
     pages = [page for page in table_rows(tables, "offer_pages") if page["status"] in range(200, 300)]
-    new_cards = brute_force.extracted_cards(pages, DEFAULT_SELECTORS.accepting(collection.SECOND_LAYOUT))
+    new_cards = brute_force.extracted_cards(pages, brute_force.SITE_SELECTORS.accepting(collection.SECOND_LAYOUT))
     counted = {"offers": "price", "promotions": "discount_percent", "sellers": "seller"}
     counts = {itemgetter(*PAGE_ID)(page): defaultdict(int, page) for page in pages}
     for side, found in {"old": offers, "new": offers_of(new_cards, tables, tmp_path)}.items():
@@ -100,10 +100,12 @@ def test_collect_dry_run(spark, tables, judged):
     assert_same_rows(plans.collect_dry_run(spark, tables), expected)
 
 
-def test_scheduled_ingest_equals_one_merge_of_all_runs(spark, tables, offers, stored):
+def test_scheduled_ingest_equals_one_merge_of_all_runs(spark, tables, offers, stored, monkeypatch):
     judged = brute_force.judged_pages(table_rows(tables, "offer_pages"), offers, max_pages=2)
     expected = brute_force.merged(stored, brute_force.promotions_of(judged))
-    assert_same_rows(scheduled_ingest_stream(spark, tables), expected)
+    assert_same_rows(streaming.scheduled_ingest_stream(spark, tables), expected)
+    monkeypatch.setattr(streaming, "_caught_up", replay)
+    assert_same_rows(streaming.scheduled_ingest_stream(spark, tables), expected)
 
 
 def test_load_offers_json(spark, tables):

@@ -1,14 +1,17 @@
 """Stream jobs under late rows, repeated deliveries, and failures in the middle of a micro-batch."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from offerlake.plans.collect import default_categories
 from offerlake.schemas import HISTORY
+from offerlake.sources.scratch import shared_root
 from offerlake.streaming.deadlines import RunDeadlines
 from offerlake.streaming.ingest import ScheduledIngest
 from offerlake.streaming.items import CurrentPrices, NewOffers, RecordLows
+from offerlake.streaming.queries import stream_run_deadlines
 from offerlake.streaming.windows import BadgeSessions, HourlyCategoryStats
 from tests.builders import at, card, frame, land, money, offer, page
 from tests.compare import values_of
@@ -37,7 +40,8 @@ def test_ingest_resumes_after_a_failed_merge_and_takes_late_and_repeated_runs(sp
     def restarted():
         return ScheduledIngest(spark, state, str(tmp_path / "history"), default_categories(spark))
 
-    newer = page(card(seller="Nova", badge="oferta do dia"), name="newer", hours=48)
+    broken = card("MLB9", None, seller="&#" + "9" * 5000)
+    newer = page(broken + card(seller="Nova", badge="oferta do dia"), name="newer", hours=48)
     restarted().table().create()
     with stopping_before_commit_of("history"):
         deliver(restarted(), newer)
@@ -117,3 +121,11 @@ def test_a_completion_may_arrive_before_its_start(spark, state, deliver):
     assert values_of(job.result(), "state") == [("unfinished",)]
     deliver(job, entry(0, "run started"), {"entry_id": 1, "landed_at": at(), "line": "not JSON"})
     assert values_of(job.result(), "completed_at", "state") == [(at(seconds=120), "on_time")]
+
+
+def test_a_table_is_streamed_where_it_lies(spark, awkward_dir):
+    shared = Path(shared_root(spark))
+    before = set(shared.iterdir())
+    stream_run_deadlines(spark, awkward_dir)
+    written = {path.name for folder in set(shared.iterdir()) - before for path in folder.iterdir()}
+    assert written == {"checkpoint", "runs"}
