@@ -5,12 +5,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain, count, takewhile
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,9 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, leve
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         files.create_dir(root)
-        members, numbers = _members(batches, level), count()
-        for first in members:
-            name = f"part-{TaskContext.get().partitionId():05d}-{next(numbers):03d}.warc.gz"
+        members = _members(batches, level)
+        names = (f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz" for number in count())
+        for first, name in zip(members, names, strict=False):
             draft, written, size = f"{root}/.{uuid.uuid4().hex}", 0, 0
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
                 for member in chain([first], members):
@@ -99,6 +99,9 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, leve
                         break
             files.move(draft, f"{root}/{name}")
             yield pa.record_batch({"file": [name], "records": [written], "bytes": [size]})
+        # A lost attempt of this task may have met its rows in another order, and needed more files for them.
+        for name in takewhile(lambda left: files.get_file_info(f"{root}/{left}").type == FileType.File, names):
+            files.delete_file(f"{root}/{name}")
 
     block = F.concat(F.coalesce("http_head", F.lit(b"")), F.coalesce("payload", F.lit(b"")))
     laid_out = records.select(_header_lines().alias("lines"), block.alias("block"))
