@@ -1,4 +1,4 @@
-"""Every query copes with tables that have no rows yet."""
+"""Every query copes with tables that have no rows yet, and returns the columns that its readers rely on."""
 
 import pytest
 
@@ -6,6 +6,7 @@ from offerlake.catalog import named_queries
 from offerlake.schemas import TABLES
 from tests.builders import land
 from tests.compare import rows_of
+from tests.result_columns import RESULT_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -18,4 +19,6 @@ def empty_tables(tmp_path_factory):
 
 @pytest.mark.parametrize("name", named_queries())
 def test_nothing_in_gives_nothing_out(spark, empty_tables, name):
-    assert len(rows_of(named_queries()[name](spark, empty_tables))) == (1 if name == "validate_last_24h" else 0)
+    result = named_queries()[name](spark, empty_tables)
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(RESULT_COLUMNS[name].split())
+    assert len(rows_of(result)) == (1 if name == "validate_last_24h" else 0)
