@@ -11,10 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import as_binary, bounded_slices, flat, offsets_of
+from offerlake.llm.arrays import as_binary, bounded_slices, flat, flat_bytes, offsets_of
 from offerlake.llm.bpe import Codec, broadcast_vocabulary
 from offerlake.llm.frames import text_of
 from offerlake.llm.ordering import running_total
@@ -63,9 +64,9 @@ class _Curve:
         return hilbert_keys((np.tanh(points) + 1) / 2 * (2**self._bits - 1), self._bits)
 
 
-def _encoded(texts: DataFrame, tokenizer: str | None, separator: int, dimensions: int, seed: int) -> DataFrame:
-    vocabulary = broadcast_vocabulary(texts.sparkSession, tokenizer)
-
+def _encoded(
+    texts: DataFrame, vocabulary: Broadcast, separator: int, width: int, dimensions: int, seed: int
+) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(**vocabulary.value)
         curve = _Curve(codec.size, dimensions, seed)
@@ -75,8 +76,8 @@ def _encoded(texts: DataFrame, tokenizer: str | None, separator: int, dimensions
                 starts = range(0, len(lists), VECTORS_AT_ONCE)
                 keys = np.concatenate([curve.keys(*flat(lists.slice(start, VECTORS_AT_ONCE))) for start in starts])
                 ids, offsets = flat(lists)
-                ended, lengths = np.insert(ids, offsets[1:], separator).astype("<u4"), np.diff(offsets) + 1
-                packed = as_binary(ended.view(np.uint8), offsets_of(lengths) * ID_BYTES)
+                ended, lengths = np.insert(ids, offsets[1:], separator).astype(f"<u{width}"), np.diff(offsets) + 1
+                packed = as_binary(ended.view(np.uint8), offsets_of(lengths) * width)
                 columns = {"doc_id": batch["doc_id"][rows], "curve_key": keys, "doc_tokens": lengths, "ids": packed}
                 yield pa.record_batch(columns)
 
@@ -84,6 +85,15 @@ def _encoded(texts: DataFrame, tokenizer: str | None, separator: int, dimensions
     return texts.mapInArrow(encode, f"doc_id {id_type}, curve_key long, doc_tokens long, ids binary")
 
 
+def _widened(ids: str, width: int) -> Column:
+    @F.arrow_udf("binary")
+    def widen(narrow: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(narrow)
+        return as_binary(data.view(f"<u{width}").astype(f"<u{ID_BYTES}").view(np.uint8), offsets // width * ID_BYTES)
+
+    return F.col(ids) if width == ID_BYTES else widen(ids)
+
+
 def pack_documents(
     docs: DataFrame,
     sequence_length: int = 1024,
@@ -107,8 +117,11 @@ def pack_documents(
     if sequence_length < 1 or not 1 <= dimensions <= KEY_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions between 1 and {KEY_BITS}")
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer)
+    # Until they are cut into pieces, ids are stored and shuffled in two bytes each if they fit.
+    width = 2 if max(len(vocabulary.value["tokens"]) - 1, separator) < 1 << 16 else ID_BYTES
     encoded = materialize(
-        _encoded(texts, tokenizer, separator, dimensions, seed).withColumns(
+        _encoded(texts, vocabulary, separator, width, dimensions, seed).withColumns(
             {"ids_hash": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
         )
     )
@@ -131,8 +144,9 @@ def pack_documents(
             "sequence_id",
             f"(position + start) % {size} AS offset",
             "curve_key",
-            f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS ids",
+            f"substring(ids, int(start * {width} + 1), int(length * {width})) AS ids",
         )
+        .withColumn("ids", _widened("ids", width))
     )
 
 
