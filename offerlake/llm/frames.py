@@ -21,8 +21,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def text_of(column: str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def whole_row() -> Column:

@@ -61,7 +61,7 @@ COUNTS = tuple(dict.fromkeys(name for part, whole in RATIOS.values() for name in
 
 SYMBOL = "[#*$%&|<>]"
 BULLET = rf"^{SPACE}*+[-*•‣◦▪]"
-ELLIPSIS = rf"(\.\.\.|…){SPACE}*+$"
+ELLIPSIS = rf"(\.\.\.|…){SPACE}*+\z"
 REPEAT_WINDOW = 5
 
 

@@ -73,6 +73,11 @@ def test_odd_rows(spark, library_tokenizer):
     assert values_of(decode_ids(lists), "decoded") == [("",), ("ab",)]
 
 
+def test_bytes_that_are_no_text_become_replacement_characters(spark):
+    docs = spark.range(1).selectExpr("concat('a', string(X'FF'), id) AS text")
+    assert values_of(decode_ids(encode_texts(docs)), "decoded") == [("a\ufffd0",)]
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         encode_texts(table(spark, []), str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))

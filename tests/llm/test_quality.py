@@ -26,7 +26,7 @@ def test_the_report_equals_its_statement(spark, data_dir):
 def test_the_report_is_one_pass_of_built_in_functions(spark, data_dir):
     plan = plan_of(quality_report(spark, data_dir))
     assert not any(step in plan for step in ("Exchange", "Python", "Generate"))
-    assert plan.count("regexp_extract_all(coalesce(text") == 2
+    assert plan.count("regexp_extract_all(") == 2
 
 
 def test_counts_equal_plain_python_on_jumbled_texts(spark):
