@@ -17,15 +17,10 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread: Sequence[str],
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join in which the most frequent keys of `rows` are divided by their `spread` columns.
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a `_salt` to join on, which divides the most frequent keys of `rows` by `spread`.
 
     Only those keys' rows of `lookup` are copied. Any other key holds less than one `HOT_KEYS`-th of the
     rows. `sizes` spares the counting if the caller already has each key's `count`.
@@ -41,4 +36,17 @@ def spread_join(
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts"), copied.drop("_salts")
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which no task gets all the rows of a hot key."""
+    salted, copied = with_salts(rows, lookup, keys, spread, sizes)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

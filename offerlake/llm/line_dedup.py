@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.frames import WORD, exact_share, let, restore_row, text_of, whole_row
-from offerlake.llm.joins import broadcast_if_small, spread_join
+from offerlake.llm.joins import broadcast_if_small, spread_join, with_salts
 from offerlake.operators.ranking import drop_copies, first_per_group
 from offerlake.sources.scratch import Scratch, materialize
 
@@ -139,37 +139,43 @@ def _contents(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFra
     return drop_copies(found.select(F.inline(picked)).select("line", "content"), ["line"])
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
-    """Each `line` whose token set really is similar to that of an `earlier` line it is paired with."""
-    others = contents.selectExpr("line AS earlier", "content AS other")
-    both = spread_join(pairs, others, ["earlier"], ["line"]).join(contents, "line")
-
-    def similar(left: Column, right: Column) -> Column:
+def _is_similar(one: str, other: str, share: Fraction) -> Column:
+    def reaches(left: Column, right: Column) -> Column:
         overlap, sizes = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
         return overlap.cast("long") * (share.numerator + share.denominator) >= sizes.cast("long") * share.numerator
 
-    verdict = let(_tokens(both.content), lambda left: let(_tokens(both.other), lambda right: similar(left, right)))
-    return both.where(verdict).select("line").distinct()
-
+    return let(_tokens(F.col(one)), lambda left: let(_tokens(F.col(other)), lambda right: reaches(left, right)))
 
-def _later_matches(entries: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
-    """Each `line` that is similar to an earlier one.
 
-    One match is enough, so a line first tries the earliest line that has the same size and the same token
-    at the same position. That settles a large family of variants with a few pairs each. Only the lines
-    left over are paired with all earlier entries of their tokens.
-    """
+def _matching_a_leader(entries: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """Each `line` that is similar to the earliest line under one of its tokens, as most edited copies are."""
     entry = F.struct("place", *SIGNATURE, "position")
-    cell = ["token", "size", "position"]
+    leaders = entries.groupBy("token").agg(F.min(entry).alias("b"))
+    pairs = scratch.keep(
+        spread_join(entries.select("token", entry.alias("a")), leaders, ["token"], ["a.line"])
+        .where(F.expr("a.line != b.line") & _may_match(share))
+        .selectExpr("a.line", "b.line AS leader")
+        .distinct()
+    )
+    theirs = contents.selectExpr("line AS leader", "content AS other")
+    both = spread_join(pairs, theirs, ["leader"], ["line"]).join(contents, "line")
+    return both.where(_is_similar("content", "other", share)).select("line").distinct()
 
-    def matches(met: DataFrame) -> DataFrame:
-        pairs = met.where(F.expr("b.place < a.place") & _may_match(share)).selectExpr("a.line", "b.line AS earlier")
-        return _verified(scratch.keep(pairs.distinct()), contents, share)
 
-    leaders = entries.groupBy(cell).agg(F.min(entry).alias("b"))
-    settled = scratch.keep(matches(spread_join(entries.select(*cell, entry.alias("a")), leaders, cell, ["a.line"])))
-    probes = entries.join(settled, "line", "left_anti").select("token", entry.alias("a"))
-    return settled.union(matches(spread_join(entries.select("token", entry.alias("b")), probes, ["token"], ["b.line"])))
+def _matching_any_earlier(
+    probes: DataFrame, entries: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Each `line` of the probes that is similar to any earlier one.
+
+    One match is enough, so these are semi joins, which stop at the first and never list a family's pairs.
+    """
+    meets = F.expr("a.token = b.token AND a._salt = b._salt") & _may_match(share) & F.expr("b.place < a.place")
+    listed, asking = with_salts(entries, probes, ["token"], ["line"])
+    sought = scratch.keep(listed.alias("b").join(asking.alias("a"), meets, "left_semi").drop("_salt"))
+    hopeful = spread_join(probes, sought.select("token").distinct(), ["token"], ["line"])
+    listed, asking = with_salts(sought.join(contents, "line"), hopeful.join(contents, "line"), ["token"], ["line"])
+    verified = meets & _is_similar("a.content", "b.content", share)
+    return asking.alias("a").join(listed.alias("b"), verified, "left_semi").select("line")
 
 
 def remove_similar_lines(
@@ -216,7 +222,9 @@ def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, coun
         firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share))
         entries = scratch.keep(_suspect_entries(firsts, share))
         contents = scratch.keep(_contents(texts, entries, scratch))
-        staying = firsts.join(_later_matches(entries, contents, share, scratch), "line", "left_anti")
+        settled = scratch.keep(_matching_a_leader(entries, contents, share, scratch))
+        others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, contents, share, scratch)
+        staying = firsts.join(settled.union(others), "line", "left_anti")
         kept = materialize(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept")))
 
     def rewrite(lines: Column) -> Column:
