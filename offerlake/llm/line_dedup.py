@@ -8,6 +8,7 @@ the filters loses a match, and everything is built-in functions.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,24 @@ LEVELS_PER_DOUBLING = 2
 LEVEL_SHIFT = 56
 # A token is common if it makes up more than this share of all tokens.
 COMMON_SHARE = 2**-16
+# A line of more tokens would saturate one bitmap, so half of its tokens get a second one.
+LONG_LINE = 80
 
-SIGNATURE = ("line", "size", "low_bits", "high_bits")
+SIGNATURE = ("line", "size", "bits", "half_bits")
 
 
-def _words(text: Column) -> Column:
-    """The lower-cased words, and an empty one wherever white space repeats. Splitting at one character is fast."""
-    return F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
+def _words(line: Column) -> Column:
+    """The lower-cased words. Replacing and splitting single characters is much faster than a pattern."""
+    spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower(line))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(_words(line), ""))
+    return F.array_distinct(_words(line))
+
+
+def _counter(token: Column, counters: int) -> Column:
+    return F.pmod(F.hash(token), F.lit(counters))
 
 
 def _level(count: Column) -> Column:
@@ -45,8 +53,9 @@ def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     Tokens share a fixed number of counters, so a line can look its tokens up where it is read instead of
     sending each through a join. Sharing only blurs the order, and any fixed order keeps the join exact.
     """
-    tokens = texts.select(F.explode(_words(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(F.pmod(F.xxhash64("token"), F.lit(counters)).alias("id")).count()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
+    tokens = lines.select(F.explode(_words(lines.content)).alias("token"))
+    counts = tokens.groupBy(_counter(tokens.token, counters).cast("long").alias("id")).count()
     every = texts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + _level(F.col("count"))))
     return every.agg(
@@ -55,35 +64,33 @@ def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     )
 
 
-def _parities(codes: Column) -> Column:
+def _parities(keys: Column) -> Column:
     """64 bits, of which each of the tokens flips one. Two lines differ in no more bits than tokens."""
     one = F.lit(1).cast("long")
-    return F.aggregate(codes, one - 1, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code)))
+    return F.aggregate(keys, one - 1, lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(key))))
 
 
 def _signature(line: Column, counters: int, share: Fraction) -> Column:
-    """A line's number of tokens, its bitmap, its prefix, and how many of the prefix's tokens are not common."""
+    """A line's number of tokens, its bitmaps, its prefix, and how many of the prefix's tokens are not common."""
 
-    def rarest_first(code: Column) -> Column:
-        level = F.get("levels", F.pmod(code, F.lit(counters)).cast("int")).cast("long")
-        return F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(code, 64 - LEVEL_SHIFT))
+    def rarest_first(token: Column) -> Column:
+        # Keys that cannot be null are sorted as plain numbers, which is several times faster.
+        level = F.coalesce(F.get("levels", _counter(token, counters)).cast("long"), F.lit(0))
+        return F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - LEVEL_SHIFT))
 
-    def describe(keys: Column, codes: Column) -> Column:
+    def describe(keys: Column) -> Column:
         size = F.size(keys)
         length = (size - F.ceil(size.cast("long") * share.numerator / share.denominator) + 1).cast("int")
-        rare = F.filter(F.slice(keys, 1, length), lambda key: F.shiftright(key, LEVEL_SHIFT) < F.col("common"))
+        prefix = F.slice(keys, 1, length)
         return F.struct(
             size.alias("size"),
-            _parities(F.filter(codes, lambda code: code < 0)).alias("low_bits"),
-            _parities(F.filter(codes, lambda code: code >= 0)).alias("high_bits"),
-            F.slice(codes, 1, length).alias("prefix"),
-            F.size(rare).alias("rare"),
+            _parities(keys).alias("bits"),
+            F.when(size > LONG_LINE, _parities(F.filter(keys, lambda key: key % 2 == 0))).alias("half_bits"),
+            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            F.size(F.filter(prefix, lambda key: F.shiftright(key, LEVEL_SHIFT) < F.col("common"))).alias("rare"),
         )
 
-    ordered = F.sort_array(F.transform(F.transform(_tokens(line), lambda token: F.xxhash64(token)), rarest_first))
-    return let(
-        ordered, lambda keys: let(F.transform(keys, lambda key: F.hash(key)), lambda codes: describe(keys, codes))
-    )
+    return let(F.sort_array(F.array_distinct(F.transform(_words(line), rarest_first))), describe)
 
 
 def _first_occurrences(texts: DataFrame, frequencies: DataFrame, counters: int, share: Fraction) -> DataFrame:
@@ -103,28 +110,32 @@ def _first_occurrences(texts: DataFrame, frequencies: DataFrame, counters: int,
 
 
 def _may_match(share: Fraction) -> Column:
-    """The length, positional and bitmap filters for two prefix entries `a` and `b` of one token."""
+    """The bitmap, length and positional filters for two prefix entries `a` and `b` of one token."""
     part, whole = f"{share.numerator}L", f"{share.denominator}L"
+    in_half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
     return F.expr(
-        f"""{whole} * least(a.size, b.size) >= {part} * greatest(a.size, b.size)
+        f"""{part} * bit_count(a.bits ^ b.bits) <= ({whole} - {part}) * a.size
+        AND {whole} * least(a.size, b.size) >= {part} * greatest(a.size, b.size)
         AND ({whole} + {part}) * least(a.size - a.position, b.size - b.position) >= {part} * (a.size + b.size)
-        AND ({whole} + {part}) * (bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits))
+        AND ({whole} + {part}) * (bit_count({in_half}) + bit_count({in_half} ^ a.bits ^ b.bits))
             <= ({whole} - {part}) * (a.size + b.size)"""
     )
 
 
-def _suspect_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
+def _suspect_entries(firsts: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     """The prefix entries that may lead to a match, with their line's place.
 
     A semi join clears the entries that no other line passes the filters with, which is nearly all of
     them, and emits no pairs. Entries of common tokens would crowd single tasks, so they go on unchecked.
     """
-    entries = firsts.select(*SIGNATURE, "rare", F.posexplode("prefix").alias("position", "token"))
-    rare = entries.where("position < rare").drop("rare")
-    meets = F.expr("a.token = b.token AND a.line != b.line") & _may_match(share)
+    entries = firsts.select(*SIGNATURE, "prefix", "rare", F.posexplode("prefix").alias("position", "token"))
+    rare = entries.where("position < rare").drop("prefix", "rare")
+    meets = F.expr("a.token = b.token") & _may_match(share) & F.expr("a.line != b.line")
     met = rare.alias("a").join(rare.alias("b"), meets, "left_semi")
-    suspects = met.unionByName(entries.where("position >= rare").drop("rare")).select("line", "position", "token")
-    return suspects.join(firsts.select(*SIGNATURE, "place"), "line")
+    unchecked = entries.where("rare < size(prefix) AND position >= rare").select(met.columns)
+    own = F.collect_list(F.struct("position", "token")).alias("own")
+    suspects = broadcast_if_small(scratch.keep(met.union(unchecked).groupBy("line").agg(own)), 32 + 32 * F.size("own"))
+    return firsts.join(suspects, "line").select(*SIGNATURE, "place", F.inline("own"))
 
 
 def _contents(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -220,11 +231,11 @@ def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, coun
     with Scratch(docs.sparkSession) as scratch:
         frequencies = scratch.keep(_frequency_levels(texts, counters))
         firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share))
-        entries = scratch.keep(_suspect_entries(firsts, share))
+        entries = scratch.keep(_suspect_entries(firsts, share, scratch))
         contents = scratch.keep(_contents(texts, entries, scratch))
         settled = scratch.keep(_matching_a_leader(entries, contents, share, scratch))
         others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, contents, share, scratch)
-        staying = firsts.join(settled.union(others), "line", "left_anti")
+        staying = firsts.join(broadcast_if_small(settled.union(scratch.keep(others)), 32), "line", "left_anti")
         kept = materialize(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept")))
 
     def rewrite(lines: Column) -> Column:
