@@ -4,7 +4,8 @@ The join follows Xiao et al. (2008), "Efficient Similarity Joins for Near Duplic
 tokens are ordered rarest first, and two lines can only be similar if their prefixes share a token, their
 lengths are close, and enough tokens follow the shared one. A parity bitmap (Sandes et al., 2020) rules
 out most remaining pairs, so that texts are fetched only for the few lines that need verifying. None of
-the filters loses a match, and everything is built-in functions.
+the filters loses a match. Everything is built-in functions, unless `use_arrow` hands the filtering to the
+cheaper steps in `line_filters`.
 """
 
 from fractions import Fraction
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm import line_filters
 from offerlake.llm.frames import WORD, exact_share, let, restore_row, text_of, whole_row
 from offerlake.llm.joins import broadcast_if_small, spread_join, with_salts
 from offerlake.operators.ranking import drop_copies, first_per_group
@@ -35,10 +37,6 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _tokens(line: Column) -> Column:
-    return F.array_distinct(_words(line))
-
-
 def _counter(token: Column, counters: int) -> Column:
     return F.pmod(F.hash(token), F.lit(counters))
 
@@ -47,16 +45,22 @@ def _level(count: Column) -> Column:
     return F.floor(F.log2(count + 1) * LEVELS_PER_DOUBLING)
 
 
-def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
+def _token_counts(texts: DataFrame, counters: int, use_arrow: bool) -> DataFrame:
+    if use_arrow:
+        counted = line_filters.count_tokens(texts.select(F.lower("text")), counters)
+        return counted.groupBy("id").agg(F.sum("count").alias("count"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
+    tokens = lines.select(F.explode(_words(lines.content)).alias("token"))
+    return tokens.groupBy(_counter(tokens.token, counters).cast("long").alias("id")).count()
+
+
+def _frequency_levels(counts: DataFrame, counters: int) -> DataFrame:
     """One row: the logarithmic frequency `levels` of all tokens, by hash, and the level of `common` ones.
 
     Tokens share a fixed number of counters, so a line can look its tokens up where it is read instead of
     sending each through a join. Sharing only blurs the order, and any fixed order keeps the join exact.
     """
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
-    tokens = lines.select(F.explode(_words(lines.content)).alias("token"))
-    counts = tokens.groupBy(_counter(tokens.token, counters).cast("long").alias("id")).count()
-    every = texts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
+    every = counts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + _level(F.col("count"))))
     return every.agg(
         F.transform(in_order, lambda packed: (packed % 128).cast("tinyint")).alias("levels"),
@@ -93,18 +97,21 @@ def _signature(line: Column, counters: int, share: Fraction) -> Column:
     return let(F.sort_array(F.array_distinct(F.transform(_words(line), rarest_first))), describe)
 
 
-def _first_occurrences(texts: DataFrame, frequencies: DataFrame, counters: int, share: Fraction) -> DataFrame:
+def _first_occurrences(
+    texts: DataFrame, frequencies: DataFrame, counters: int, share: Fraction, use_arrow: bool
+) -> DataFrame:
     """One row per distinct line: a number `line`, the `place` where it first occurs, and its signature."""
     lines = (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
         .where(F.col("content").rlike(WORD))
         .withColumns({name: frequencies.select(name).scalar() for name in frequencies.columns})
     )
-    signed = lines.select(
-        F.unhex(F.md5("content")).alias("digest"),
-        F.struct("doc", "line_no").alias("place"),
-        _signature(F.col("content"), counters, share).alias("signature"),
-    )
+    if use_arrow:
+        signature = line_filters.signature(F.lower("content"), frequencies, share)
+    else:
+        signature = _signature(F.col("content"), counters, share)
+    place = F.struct("doc", "line_no").alias("place")
+    signed = lines.select(F.unhex(F.md5("content")).alias("digest"), place, signature.alias("signature"))
     firsts = first_per_group(signed, ["digest"], ["place"])
     return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "signature.*")
 
@@ -122,24 +129,31 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _suspect_entries(firsts: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+def _entries(firsts: DataFrame) -> DataFrame:
+    return firsts.select(*SIGNATURE, "rare", F.posexplode("prefix").alias("position", "token"))
+
+
+def _partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
+    """The few entries of rare tokens that another line passes the filters with. A semi join emits no pairs."""
+    rare = _entries(firsts).where("position < rare").drop("rare")
+    meets = F.expr("a.token = b.token") & _may_match(share) & F.expr("a.line != b.line")
+    return rare.alias("a").join(rare.alias("b"), meets, "left_semi").select("line", "position", "token")
+
+
+def _suspect_entries(firsts: DataFrame, partnered: DataFrame, scratch: Scratch) -> DataFrame:
     """The prefix entries that may lead to a match, with their line's place.
 
-    A semi join clears the entries that no other line passes the filters with, which is nearly all of
-    them, and emits no pairs. Entries of common tokens would crowd single tasks, so they go on unchecked.
+    Entries of common tokens would crowd single tasks in the search for partners, so they go on unchecked.
     """
-    entries = firsts.select(*SIGNATURE, "prefix", "rare", F.posexplode("prefix").alias("position", "token"))
-    rare = entries.where("position < rare").drop("prefix", "rare")
-    meets = F.expr("a.token = b.token") & _may_match(share) & F.expr("a.line != b.line")
-    met = rare.alias("a").join(rare.alias("b"), meets, "left_semi")
-    unchecked = entries.where("rare < size(prefix) AND position >= rare").select(met.columns)
+    unchecked = _entries(firsts.where("rare < size(prefix)")).where("position >= rare").select(partnered.columns)
     own = F.collect_list(F.struct("position", "token")).alias("own")
-    suspects = broadcast_if_small(scratch.keep(met.union(unchecked).groupBy("line").agg(own)), 32 + 32 * F.size("own"))
-    return firsts.join(suspects, "line").select(*SIGNATURE, "place", F.inline("own"))
+    suspects = scratch.keep(partnered.union(unchecked).groupBy("line").agg(own))
+    placed = firsts.join(broadcast_if_small(suspects, 32 + 32 * F.size("own")), "line")
+    return placed.select(*SIGNATURE, "place", F.inline("own"))
 
 
-def _contents(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """The text of each `line` that has entries, read again from its document."""
+def _token_sets(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The hashed `tokens` of each `line` that has entries, read again from its document."""
     places = entries.select("line", "place.*").distinct()
     wanted = scratch.keep(places.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
     found = texts.join(broadcast_if_small(wanted, 80 + 32 * F.size("wanted")), "doc")
@@ -147,18 +161,17 @@ def _contents(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFra
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda one: one.withField("content", lines[one.line_no])),
     )
-    return drop_copies(found.select(F.inline(picked)).select("line", "content"), ["line"])
+    lines = drop_copies(found.select(F.inline(picked)).select("line", "content"), ["line"])
+    tokens = F.array_distinct(F.transform(_words(lines.content), lambda word: F.xxhash64(word)))
+    return lines.select("line", tokens.alias("tokens"))
 
 
 def _is_similar(one: str, other: str, share: Fraction) -> Column:
-    def reaches(left: Column, right: Column) -> Column:
-        overlap, sizes = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
-        return overlap.cast("long") * (share.numerator + share.denominator) >= sizes.cast("long") * share.numerator
-
-    return let(_tokens(F.col(one)), lambda left: let(_tokens(F.col(other)), lambda right: reaches(left, right)))
+    overlap, sizes = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
+    return overlap.cast("long") * (share.numerator + share.denominator) >= sizes.cast("long") * share.numerator
 
 
-def _matching_a_leader(entries: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+def _matching_a_leader(entries: DataFrame, sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     """Each `line` that is similar to the earliest line under one of its tokens, as most edited copies are."""
     entry = F.struct("place", *SIGNATURE, "position")
     leaders = entries.groupBy("token").agg(F.min(entry).alias("b"))
@@ -168,13 +181,13 @@ def _matching_a_leader(entries: DataFrame, contents: DataFrame, share: Fraction,
         .selectExpr("a.line", "b.line AS leader")
         .distinct()
     )
-    theirs = contents.selectExpr("line AS leader", "content AS other")
-    both = spread_join(pairs, theirs, ["leader"], ["line"]).join(contents, "line")
-    return both.where(_is_similar("content", "other", share)).select("line").distinct()
+    theirs = sets.selectExpr("line AS leader", "tokens AS other")
+    both = spread_join(pairs, theirs, ["leader"], ["line"]).join(sets, "line")
+    return both.where(_is_similar("tokens", "other", share)).select("line").distinct()
 
 
 def _matching_any_earlier(
-    probes: DataFrame, entries: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch
+    probes: DataFrame, entries: DataFrame, sets: DataFrame, share: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Each `line` of the probes that is similar to any earlier one.
 
@@ -184,8 +197,8 @@ def _matching_any_earlier(
     listed, asking = with_salts(entries, probes, ["token"], ["line"])
     sought = scratch.keep(listed.alias("b").join(asking.alias("a"), meets, "left_semi").drop("_salt"))
     hopeful = spread_join(probes, sought.select("token").distinct(), ["token"], ["line"])
-    listed, asking = with_salts(sought.join(contents, "line"), hopeful.join(contents, "line"), ["token"], ["line"])
-    verified = meets & _is_similar("a.content", "b.content", share)
+    listed, asking = with_salts(sought.join(sets, "line"), hopeful.join(sets, "line"), ["token"], ["line"])
+    verified = meets & _is_similar("a.tokens", "b.tokens", share)
     return asking.alias("a").join(listed.alias("b"), verified, "left_semi").select("line")
 
 
@@ -195,20 +208,21 @@ def remove_similar_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     counters: int = COUNTERS,
+    use_arrow: bool = False,
 ) -> DataFrame:
     """Add `clean_text`, the text without the lines that repeat or resemble an earlier line of the corpus.
 
     Lines end at `\\n`, and their tokens are their distinct lower-cased words. A line goes if its Jaccard
     similarity to any earlier line, kept or not, is at least `threshold`. Earlier means a smaller id, then
     a smaller line number. `removed_lines` lists the numbers, from 0, and `n_kept_lines` counts the lines
-    with words that stay. `counters` sizes the table of token frequencies and affects only speed.
+    with words that stay. `counters`, the size of the table of frequencies, and `use_arrow` affect only speed.
 
     Every row comes back. Lines without words always stay, a null text stays null, and no line or text is
     too long. Null ids come last, and a hash of the text orders different texts that share an id. Rows
     equal in id and text count as one document and get the same result. An empty table gives an empty
     one. Columns named like the added ones are replaced.
     """
-    cleaned = _cleaned(docs, threshold, id_col, text_col, counters)
+    cleaned = _cleaned(docs, threshold, id_col, text_col, counters, use_arrow)
     return restore_row(cleaned, "clean_text", "removed_lines", "n_kept_lines")
 
 
@@ -218,23 +232,26 @@ def dedupe_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     counters: int = COUNTERS,
+    use_arrow: bool = False,
 ) -> DataFrame:
     """The rows with their text as `remove_similar_lines` leaves it, but for those that lose all their words."""
-    left = _cleaned(docs, threshold, id_col, text_col, counters).where("n_kept_lines > 0 OR size(removed_lines) = 0")
+    cleaned = _cleaned(docs, threshold, id_col, text_col, counters, use_arrow)
+    left = cleaned.where("n_kept_lines > 0 OR size(removed_lines) = 0")
     return left.select(F.col("row").withField(text_col, F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, counters: int) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, counters: int, use_arrow: bool) -> DataFrame:
     share = exact_share(threshold)
     doc = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     texts = docs.select(doc.alias("doc"), text_of(text_col).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        frequencies = scratch.keep(_frequency_levels(texts, counters))
-        firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share))
-        entries = scratch.keep(_suspect_entries(firsts, share, scratch))
-        contents = scratch.keep(_contents(texts, entries, scratch))
-        settled = scratch.keep(_matching_a_leader(entries, contents, share, scratch))
-        others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, contents, share, scratch)
+        frequencies = scratch.keep(_frequency_levels(_token_counts(texts, counters, use_arrow), counters))
+        firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share, use_arrow))
+        partnered = (line_filters.partnered_entries if use_arrow else _partnered_entries)(firsts, share)
+        entries = scratch.keep(_suspect_entries(firsts, partnered, scratch))
+        sets = scratch.keep(_token_sets(texts, entries, scratch))
+        settled = scratch.keep(_matching_a_leader(entries, sets, share, scratch))
+        others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, sets, share, scratch)
         staying = firsts.join(broadcast_if_small(settled.union(scratch.keep(others)), 32), "line", "left_anti")
         kept = materialize(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept")))
 

@@ -3,12 +3,17 @@ from fractions import Fraction
 
 import pytest
 
-from offerlake.llm import joins, line_dedup
+from offerlake.llm import joins, line_dedup, line_filters
 from offerlake.llm.line_dedup import dedupe_lines, remove_similar_lines
 from tests.compare import values_of
 from tests.llm.corpus import assert_query_equals_its_statement, made_up_words, table, words_of
 
 
+@pytest.fixture(params=[False, True], ids=["built-in", "arrow"])
+def use_arrow(request):
+    return request.param
+
+
 def brute_force(texts: list[str], threshold: Fraction) -> list[tuple]:
     earlier, results = [], []
     for doc_id, text in enumerate(texts):
@@ -41,12 +46,13 @@ def test_the_query_equals_its_statement(spark, data_root):
 
 
 @pytest.mark.parametrize("threshold, common_share", [(Fraction(4, 5), 1), (Fraction(1, 2), 0.004)])
-def test_no_filter_loses_a_match(spark, monkeypatch, threshold, common_share):
+def test_no_filter_loses_a_match(spark, monkeypatch, threshold, common_share, use_arrow):
     monkeypatch.setattr(line_dedup, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(line_filters, "BUCKET_ENTRIES", 200)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     texts = edited_lines(threshold.numerator)
-    cleaned = remove_similar_lines(table(spark, enumerate(texts)), float(threshold), counters=256)
+    cleaned = remove_similar_lines(table(spark, enumerate(texts)), float(threshold), counters=256, use_arrow=use_arrow)
     assert values_of(cleaned, "doc_id", "clean_text", "removed_lines") == brute_force(texts, threshold)
 
 
@@ -56,7 +62,7 @@ def test_a_large_family_of_variants_leaves_its_first_line(spark):
     assert values_of(dedupe_lines(table(spark, enumerate(texts)), counters=4096), "doc_id", "text") == [(0, texts[0])]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, use_arrow):
     long_line = " ".join(made_up_words(30_000))
     rows = [
         (None, "a b c d\nown", 1, 1),
@@ -69,7 +75,7 @@ def test_odd_rows(spark):
         (6, long_line + " more\nend", 8, 8),
     ]
     docs = table(spark, rows, "doc_id long, text string, kept int, clean_text int")
-    cleaned = remove_similar_lines(docs, counters=64)
+    cleaned = remove_similar_lines(docs, counters=64, use_arrow=use_arrow)
     assert values_of(cleaned, "kept", "clean_text", "removed_lines", "n_kept_lines") == [
         (1, "own", [0], 1),
         (2, None, [], 0),
@@ -87,6 +93,10 @@ def test_texts_that_share_an_id_keep_one_copy_of_a_line(spark):
     assert sorted("\n".join(text for (text,) in values_of(cleaned, "text")).split("\n")) == ["one", "same line", "two"]
 
 
+def test_an_empty_table_stays_empty(spark, use_arrow):
+    assert remove_similar_lines(table(spark, []), counters=64, use_arrow=use_arrow).count() == 0
+
+
 def test_a_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(table(spark, []), threshold=80)
