@@ -17,36 +17,48 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def with_salts(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str], sizes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables with a `_salt` to join on, which divides the most frequent keys of `rows` by `spread`.
-
-    Only those keys' rows of `lookup` are copied. Any other key holds less than one `HOT_KEYS`-th of the
-    rows. `sizes` spares the counting if the caller already has each key's `count`.
-    """
-    keys = list(keys)
-    sizes = rows.groupBy(keys).count() if sizes is None else sizes
-    hot = F.broadcast(
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent keys with their number of salts. Any other has less than one `HOT_KEYS`-th of the rows."""
+    return F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(HOT_KEYS)
         .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS)).alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts"), copied.drop("_salts")
+
+
+def _with_salt_counts(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(hot, keys, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+
+
+def _under_own_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), "_salts"))
+
+
+def salted(rows: DataFrame, keys: list[str], spread: Sequence[str]) -> DataFrame:
+    """Add the key's number of `_salts`, which is 1 unless it is hot, and the row's own `_salt` among them."""
+    return _under_own_salt(_with_salt_counts(rows, _hot_keys(rows.groupBy(keys).count(), keys), keys), spread)
+
+
+def under_every_salt(rows: DataFrame) -> DataFrame:
+    """A copy of each row for each of its key's `_salts`, so that it meets all the salted rows of that key."""
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
 
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     spread: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which no task gets all the rows of a hot key."""
-    salted, copied = with_salts(rows, lookup, keys, spread, sizes)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    """An inner or left join in which the hot keys of `rows` are divided by their `spread` columns.
+
+    Only those keys' rows of `lookup` are copied. `sizes` spares the counting if the caller already has
+    each key's `count`.
+    """
+    hot = _hot_keys(rows.groupBy(keys).count() if sizes is None else sizes, keys)
+    divided = _under_own_salt(_with_salt_counts(rows, hot, keys), spread).drop("_salts")
+    copied = under_every_salt(_with_salt_counts(lookup, hot, keys)).drop("_salts")
+    return divided.join(copied, [*keys, "_salt"], how).drop("_salt")

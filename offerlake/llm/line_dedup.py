@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlake.llm import line_filters
 from offerlake.llm.frames import WORD, exact_share, let, restore_row, text_of, whole_row
-from offerlake.llm.joins import broadcast_if_small, spread_join, with_salts
+from offerlake.llm.joins import broadcast_if_small, salted, spread_join, under_every_salt
 from offerlake.operators.ranking import drop_copies, first_per_group
 from offerlake.sources.scratch import Scratch, materialize
 
@@ -141,15 +141,14 @@ def _partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _suspect_entries(firsts: DataFrame, partnered: DataFrame, scratch: Scratch) -> DataFrame:
-    """The prefix entries that may lead to a match, with their line's place.
+    """The prefix entries that may lead to a match, with their line's place and their token's salt.
 
     Entries of common tokens would crowd single tasks in the search for partners, so they go on unchecked.
     """
     unchecked = _entries(firsts.where("rare < size(prefix)")).where("position >= rare").select(partnered.columns)
-    own = F.collect_list(F.struct("position", "token")).alias("own")
-    suspects = scratch.keep(partnered.union(unchecked).groupBy("line").agg(own))
-    placed = firsts.join(broadcast_if_small(suspects, 32 + 32 * F.size("own")), "line")
-    return placed.select(*SIGNATURE, "place", F.inline("own"))
+    suspects = scratch.keep(partnered.union(unchecked))
+    lines = firsts.join(broadcast_if_small(suspects.select("line"), 16), "line", "left_semi")
+    return salted(suspects, ["token"], ["line"]).join(lines.select(*SIGNATURE, "place"), "line")
 
 
 def _token_sets(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -174,9 +173,10 @@ def _is_similar(one: str, other: str, share: Fraction) -> Column:
 def _matching_a_leader(entries: DataFrame, sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     """Each `line` that is similar to the earliest line under one of its tokens, as most edited copies are."""
     entry = F.struct("place", *SIGNATURE, "position")
-    leaders = entries.groupBy("token").agg(F.min(entry).alias("b"))
+    leaders = under_every_salt(entries.groupBy("token", "_salts").agg(F.min(entry).alias("b")))
     pairs = scratch.keep(
-        spread_join(entries.select("token", entry.alias("a")), leaders, ["token"], ["a.line"])
+        entries.select("token", "_salt", entry.alias("a"))
+        .join(leaders, ["token", "_salt"])
         .where(F.expr("a.line != b.line") & _may_match(share))
         .selectExpr("a.line", "b.line AS leader")
         .distinct()
@@ -192,14 +192,14 @@ def _matching_any_earlier(
     """Each `line` of the probes that is similar to any earlier one.
 
     One match is enough, so these are semi joins, which stop at the first and never list a family's pairs.
+    Token sets are attached only to the entries of either side that pass the filters with some partner.
     """
     meets = F.expr("a.token = b.token AND a._salt = b._salt") & _may_match(share) & F.expr("b.place < a.place")
-    listed, asking = with_salts(entries, probes, ["token"], ["line"])
-    sought = scratch.keep(listed.alias("b").join(asking.alias("a"), meets, "left_semi").drop("_salt"))
-    hopeful = spread_join(probes, sought.select("token").distinct(), ["token"], ["line"])
-    listed, asking = with_salts(sought.join(sets, "line"), hopeful.join(sets, "line"), ["token"], ["line"])
+    asking = under_every_salt(scratch.keep(probes)).alias("a")
+    sought = scratch.keep(entries.alias("b").join(asking, meets, "left_semi"))
+    hopeful = asking.join(sought.alias("b"), meets, "left_semi").join(sets, "line")
     verified = meets & _is_similar("a.tokens", "b.tokens", share)
-    return asking.alias("a").join(listed.alias("b"), verified, "left_semi").select("line")
+    return hopeful.alias("a").join(sought.join(sets, "line").alias("b"), verified, "left_semi").select("line")
 
 
 def remove_similar_lines(
