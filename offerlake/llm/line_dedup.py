@@ -54,17 +54,18 @@ def _token_counts(texts: DataFrame, counters: int, use_arrow: bool) -> DataFrame
     return tokens.groupBy(_counter(tokens.token, counters).cast("long").alias("id")).count()
 
 
-def _frequency_levels(counts: DataFrame, counters: int) -> DataFrame:
+def _frequency_levels(counts: DataFrame, counters: int, longest_list: int | None) -> DataFrame:
     """One row: the logarithmic frequency `levels` of all tokens, by hash, and the level of `common` ones.
 
     Tokens share a fixed number of counters, so a line can look its tokens up where it is read instead of
     sending each through a join. Sharing only blurs the order, and any fixed order keeps the join exact.
+    A token that occurs more often than `longest_list` is common whatever its share.
     """
     every = counts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + _level(F.col("count"))))
     return every.agg(
         F.transform(in_order, lambda packed: (packed % 128).cast("tinyint")).alias("levels"),
-        (_level(F.sum("count") * COMMON_SHARE) + 1).alias("common"),
+        (_level(F.least(F.sum("count") * COMMON_SHARE, F.lit(longest_list))) + 1).alias("common"),
     )
 
 
@@ -245,7 +246,8 @@ def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, coun
     doc = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     texts = docs.select(doc.alias("doc"), text_of(text_col).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        frequencies = scratch.keep(_frequency_levels(_token_counts(texts, counters, use_arrow), counters))
+        longest_list = line_filters.LONGEST_LIST if use_arrow else None
+        frequencies = scratch.keep(_frequency_levels(_token_counts(texts, counters, use_arrow), counters, longest_list))
         firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share, use_arrow))
         partnered = (line_filters.partnered_entries if use_arrow else _partnered_entries)(firsts, share)
         entries = scratch.keep(_suspect_entries(firsts, partnered, scratch))
@@ -253,7 +255,9 @@ def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, coun
         settled = scratch.keep(_matching_a_leader(entries, sets, share, scratch))
         others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, sets, share, scratch)
         staying = firsts.join(broadcast_if_small(settled.union(scratch.keep(others)), 32), "line", "left_anti")
-        kept = materialize(staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept")))
+        # A document's lines are scattered by now, so gathering them before the shuffle would gain nothing.
+        by_doc = staying.select("place.*").repartition("doc").groupBy("doc")
+        kept = materialize(by_doc.agg(F.collect_list("line_no").alias("kept")))
 
     def rewrite(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)

@@ -21,6 +21,8 @@ LEVEL_BITS = 7
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BUCKET_ENTRIES = 250_000
 PACKED_ENTRIES = 1_000_000
+# One token's entries are sifted in memory, so more frequent tokens are left to the salted joins.
+LONGEST_LIST = 1_000_000
 
 BYTE_MASKS = np.array([256**length - 1 for length in range(9)], np.uint64)
 ENTRY = np.dtype(
