@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Up to this length, a list of keys is held against each page's range and not only against Bloom filters.
     "spark.sql.parquet.pushdown.inFilterThreshold": "500",
+    # A stored table has a folder per date, and a few months of them are listed faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
