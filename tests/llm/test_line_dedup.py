@@ -5,8 +5,9 @@ import pytest
 
 from offerlake.llm import joins, line_dedup, line_filters
 from offerlake.llm.line_dedup import dedupe_lines, remove_similar_lines
+from offerlake.sources.scratch import Scratch
 from tests.compare import values_of
-from tests.llm.corpus import assert_query_equals_its_statement, made_up_words, table, words_of
+from tests.llm.corpus import assert_query_equals_its_statement, made_up_words, plan_of, table, words_of
 
 
 @pytest.fixture(params=[False, True], ids=["built-in", "arrow"])
@@ -32,7 +33,7 @@ def brute_force(texts: list[str], threshold: Fraction) -> list[tuple]:
 def edited_lines(seed: int) -> list[str]:
     """Made-up texts whose lines are edits of each other, so that many pairs lie near any threshold."""
     draw, vocabulary = random.Random(seed), made_up_words(150)
-    lines = [draw.sample(vocabulary, draw.choice([1, 2, 4, 5, 9, 10, 20, 60])) for _ in range(60)]
+    lines = [draw.sample(vocabulary, draw.choice([1, 2, 4, 5, 9, 10, 20, 60, 85])) for _ in range(60)]
     while len(lines) < 600:
         words = [word for word in draw.choice(lines) if draw.random() > 0.1]
         lines.append(words + draw.sample(vocabulary, draw.randrange(3)))
@@ -97,6 +98,20 @@ def test_an_empty_table_stays_empty(spark, use_arrow):
     assert remove_similar_lines(table(spark, []), counters=64, use_arrow=use_arrow).count() == 0
 
 
+def test_the_default_form_needs_no_python(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def note_and_keep(scratch, rows):
+        plans.append(plan_of(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    plans.append(plan_of(remove_similar_lines(table(spark, [(1, "a b")]), counters=64)))
+    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
+    # The table of frequencies is looked up in place, and never copied into the rows.
+    assert not any("AS levels" in plan for plan in plans[1:])
+
+
 def test_a_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(table(spark, []), threshold=80)
