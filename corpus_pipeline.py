@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents` table. Only the last stage's result stays on disk."""
+    """Apply all stages to the folder's `documents` table. The earlier stages' tables are removed at the end."""
     docs = read_corpus_table(spark, sf_dir)
     *filters, (_, last) = STAGES
     with Scratch(spark) as scratch:
