@@ -241,7 +241,9 @@ def dedupe_lines(
     return left.select(F.col("row").withField(text_col, F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float, id_col: str, text_col: str, counters: int, use_arrow: bool) -> DataFrame:
+def _cleaned(
+    docs: DataFrame, threshold: float, id_col: str, text_col: str, counters: int, use_arrow: bool
+) -> DataFrame:
     share = exact_share(threshold)
     doc = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     texts = docs.select(doc.alias("doc"), text_of(text_col).alias("text"))

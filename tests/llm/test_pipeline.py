@@ -3,6 +3,8 @@
 import random
 
 import corpus_pipeline
+from offerlake.llm.packing import assemble_sequences
+from offerlake.llm.sharding import assign_shards, write_shards
 from tests.compare import table_rows, values_of
 from tests.llm.corpus import made_up_words, table
 
@@ -54,7 +56,11 @@ def test_every_stage_passes_an_empty_table_on(spark, tmp_path):
     assert all(result.count() == 0 for result in staged(spark, table(spark, [], COLUMNS), tmp_path).values())
 
 
-def test_the_sample_keeps_most_documents_and_no_copies(spark, data_root):
+def test_the_sample_becomes_shards_with_most_documents_and_no_copies(spark, data_root, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_root / "sf0.001", "documents")}
-    packed = values_of(corpus_pipeline.run(spark, str(data_root / "sf0.001")).where("start = 0"), "doc_id")
+    pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    write_shards(assign_shards(assemble_sequences(pieces), 4, key="sequence_id"), str(tmp_path / "shards"))
+    sequences = spark.read.parquet(str(tmp_path / "shards"))
+    assert sequences.where("length(ids) != 4 * 1024").isEmpty()
+    packed = values_of(sequences.selectExpr("inline(pieces)").where("start = 0"), "doc_id")
     assert len({texts[doc_id] for (doc_id,) in packed}) == len(packed) > 0.6 * len(texts)
