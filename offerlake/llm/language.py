@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import coded_words, flat_bytes, offsets_of, ranges, row_sums, text_slices
 from offerlake.llm.frames import restore_row, text_of, whole_row
-from offerlake.operators.ranking import top_per_group
 from offerlake.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
@@ -51,14 +50,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, scratch: Scratch) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only hashes and lengths are ranked."""
+    """Each language's texts are hashed into `max_documents` slots, and each slot draws its smallest hash.
+
+    That is a plain aggregation of hashes and lengths, so even the largest language is never ranked in one task.
+    """
     keyed = labelled.withColumn("draw", F.xxhash64("text"))
-    sizes = keyed.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-    drawn = scratch.keep(top_per_group(sizes, ["lang"], ["draw"], max_documents))
-    languages = drawn.where("position = 1").count()
+    slots = keyed.groupBy("lang", F.pmod("draw", F.lit(max_documents)).alias("slot"))
+    drawn = scratch.keep(slots.agg(F.min("draw").alias("draw"), F.min_by(F.octet_length("text"), "draw").alias("size")))
+    languages = drawn.select("lang").distinct().count()
     if languages > MOST_LANGUAGES:
         raise ValueError(f"{languages} different labels are too many to be languages")
-    before = F.sum("size").over(Window.partitionBy("lang").orderBy("position")) - F.col("size")
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("slot")) - F.col("size")
     chosen = drawn.withColumn("before", before).where(F.col("before") * languages < max_bytes)
     return keyed.join(F.broadcast(chosen.select("lang", "draw")), ["lang", "draw"]).select("lang", "text").distinct()
 
