@@ -6,25 +6,29 @@ lengths are close, and enough tokens follow the shared one. A parity bitmap (San
 out most remaining pairs, so that texts are fetched only for the few lines that need verifying. None of
 the filters loses a match. Everything is built-in functions, unless `use_arrow` hands the filtering to the
 cheaper steps in `line_filters`.
+
+Texts are split into words once, into 32-bit token hashes that counting and filtering work on.
+A line keeps one hash for each distinct word, so words with equal hashes can add candidates but lose none.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.llm import line_filters
 from offerlake.llm.frames import WORD, exact_share, let, restore_row, text_of, whole_row
 from offerlake.llm.joins import broadcast_if_small, salted, spread_join, under_every_salt
+from offerlake.llm.work_tables import WorkTables
 from offerlake.operators.ranking import drop_copies, first_per_group
 from offerlake.sources.scratch import Scratch, materialize
 
 COUNTERS = 1 << 20
-LEVELS_PER_DOUBLING = 2
-LEVEL_SHIFT = 56
-# A token is common if it makes up more than this share of all tokens.
+# A token is common if it makes up more than this share of all tokens, or occurs in more than `LONGEST_LIST` lines.
 COMMON_SHARE = 2**-16
+LONGEST_LIST = 1_000_000
 # A line of more tokens would saturate one bitmap, so half of its tokens get a second one.
 LONG_LINE = 80
 
@@ -32,89 +36,86 @@ SIGNATURE = ("line", "size", "bits", "half_bits")
 
 
 def _words(line: Column) -> Column:
-    """The lower-cased words. Replacing and splitting single characters is much faster than a pattern."""
+    """The distinct lower-cased words. Replacing and splitting single characters is much faster than a pattern."""
     spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower(line))
-    return F.array_remove(F.split(spaced, " "), "")
-
-
-def _counter(token: Column, counters: int) -> Column:
-    return F.pmod(F.hash(token), F.lit(counters))
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
-def _level(count: Column) -> Column:
-    return F.floor(F.log2(count + 1) * LEVELS_PER_DOUBLING)
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """For each distinct line with words, the `place` where it first occurs and the `hashes` of its tokens."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    hashed = lines.where("content != ''").select(
+        F.xxhash64("content").alias("digest"),
+        F.xxhash64(F.lit(1), "content").alias("second_digest"),
+        F.struct("doc", "line_no").alias("place"),
+        F.transform(_words(lines.content), lambda word: F.hash(word)).alias("hashes"),
+    )
+    firsts = first_per_group(hashed, ["digest", "second_digest"], ["place"])
+    return firsts.where(F.size("hashes") > 0).select("place", "hashes")
 
 
-def _token_counts(texts: DataFrame, counters: int, use_arrow: bool) -> DataFrame:
-    if use_arrow:
-        counted = line_filters.count_tokens(texts.select(F.lower("text")), counters)
-        return counted.groupBy("id").agg(F.sum("count").alias("count"))
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
-    tokens = lines.select(F.explode(_words(lines.content)).alias("token"))
-    return tokens.groupBy(_counter(tokens.token, counters).cast("long").alias("id")).count()
+def _counter_shift(counters: int) -> int:
+    """How many bits of a token's hash follow those that choose its counter."""
+    if not 2 <= counters <= 1 << 24 or counters.bit_count() != 1:
+        raise ValueError(f"counters must be a power of two from 2 to 2**24, not {counters}")
+    return 33 - counters.bit_length()
 
 
-def _frequency_levels(counts: DataFrame, counters: int, longest_list: int | None) -> DataFrame:
-    """One row: the logarithmic frequency `levels` of all tokens, by hash, and the level of `common` ones.
+def _rarity_order(lines: DataFrame, shift: int) -> Column:
+    """An array of fixed size: each counter's mask, and at last the number of counters that are not common.
 
     Tokens share a fixed number of counters, so a line can look its tokens up where it is read instead of
     sending each through a join. Sharing only blurs the order, and any fixed order keeps the join exact.
-    A token that occurs more often than `longest_list` is common whatever its share.
+    A mask swaps the leading bits of a hash for their counter's rank, which gives keys that sort rarest first.
     """
-    every = counts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
-    in_order = F.sort_array(F.collect_list(F.col("id") * 128 + _level(F.col("count"))))
-    return every.agg(
-        F.transform(in_order, lambda packed: (packed % 128).cast("tinyint")).alias("levels"),
-        (_level(F.least(F.sum("count") * COMMON_SHARE, F.lit(longest_list))) + 1).alias("common"),
+    counters = 1 << (32 - shift)
+    tokens = lines.select(F.explode("hashes").alias("hash"))
+    counts = tokens.groupBy(F.shiftrightunsigned("hash", shift).cast("long").alias("id")).count()
+    every = lines.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
+    rarest_first = Window.orderBy("count", "id")
+    total = F.sum("count").over(rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = every.select(
+        (F.col("id") * counters + F.row_number().over(rarest_first) - 1).alias("id_and_rank"),
+        (F.col("count") <= F.least(total * COMMON_SHARE, F.lit(LONGEST_LIST))).alias("rare"),
     )
 
+    def mask(id_and_rank: Column, counter: Column) -> Column:
+        signed_rank = (id_and_rank % counters - counters // 2).cast("int")
+        return F.shiftleft(signed_rank.bitwiseXOR(counter), shift)
 
-def _parities(keys: Column) -> Column:
-    """64 bits, of which each of the tokens flips one. Two lines differ in no more bits than tokens."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(keys, one - 1, lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(key))))
+    masks = F.transform(F.sort_array(F.collect_list("id_and_rank")), mask)
+    return ranked.agg(F.concat(masks, F.array(F.count_if("rare").cast("int")))).scalar()
 
 
-def _signature(line: Column, counters: int, share: Fraction) -> Column:
-    """A line's number of tokens, its bitmaps, its prefix, and how many of the prefix's tokens are not common."""
+def _parities(hashes: Column, flip: Callable[[Column], Column]) -> Column:
+    """64 bits, of which each token with a `flip` of 1 flips one. Two lines differ in no more bits than tokens."""
+    none = F.lit(0).cast("long")
+    return F.aggregate(hashes, none, lambda bits, one: bits.bitwiseXOR(F.call_function("shiftleft", flip(one), one)))
 
-    def rarest_first(token: Column) -> Column:
-        # Keys that cannot be null are sorted as plain numbers, which is several times faster.
-        level = F.coalesce(F.get("levels", _counter(token, counters)).cast("long"), F.lit(0))
-        return F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - LEVEL_SHIFT))
-
-    def describe(keys: Column) -> Column:
-        size = F.size(keys)
-        length = (size - F.ceil(size.cast("long") * share.numerator / share.denominator) + 1).cast("int")
-        prefix = F.slice(keys, 1, length)
-        return F.struct(
-            size.alias("size"),
-            _parities(keys).alias("bits"),
-            F.when(size > LONG_LINE, _parities(F.filter(keys, lambda key: key % 2 == 0))).alias("half_bits"),
-            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
-            F.size(F.filter(prefix, lambda key: F.shiftright(key, LEVEL_SHIFT) < F.col("common"))).alias("rare"),
-        )
 
-    return let(F.sort_array(F.array_distinct(F.transform(_words(line), rarest_first))), describe)
+def _signatures(lines: DataFrame, shift: int, share: Fraction) -> DataFrame:
+    """Each line's number `line`, place, size, bitmaps and prefix, and the key from which tokens are `common`.
 
+    The counting is a subquery over the same lines, so both read one shuffle and the texts are not split again.
+    """
+    counters = 1 << (32 - shift)
+    order, hashes, size = _rarity_order(lines, shift), F.col("hashes"), F.size("hashes")
 
-def _first_occurrences(
-    texts: DataFrame, frequencies: DataFrame, counters: int, share: Fraction, use_arrow: bool
-) -> DataFrame:
-    """One row per distinct line: a number `line`, the `place` where it first occurs, and its signature."""
-    lines = (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-        .where(F.col("content").rlike(WORD))
-        .withColumns({name: frequencies.select(name).scalar() for name in frequencies.columns})
+    def key(one: Column) -> Column:
+        # Keys that cannot be null are sorted as plain numbers, which is several times faster.
+        return F.coalesce(one.bitwiseXOR(F.col("masks")[F.shiftrightunsigned(one, shift)]), F.lit(0))
+
+    length = (size - F.ceil(size.cast("long") * share.numerator / share.denominator) + 1).cast("int")
+    half_bits = _parities(hashes, lambda one: F.shiftrightunsigned(one, 31).cast("long"))
+    signed = lines.withColumn("masks", order).select(
+        "place",
+        size.alias("size"),
+        _parities(hashes, lambda one: F.lit(1).cast("long")).alias("bits"),
+        F.when(size > LONG_LINE, half_bits).alias("half_bits"),
+        F.slice(F.sort_array(F.transform(hashes, key)), 1, length).alias("prefix"),
+        F.shiftleft(order[counters].cast("long") - counters // 2, shift).alias("common"),
     )
-    if use_arrow:
-        signature = line_filters.signature(F.lower("content"), frequencies, share)
-    else:
-        signature = _signature(F.col("content"), counters, share)
-    place = F.struct("doc", "line_no").alias("place")
-    signed = lines.select(F.unhex(F.md5("content")).alias("digest"), place, signature.alias("signature"))
-    firsts = first_per_group(signed, ["digest"], ["place"])
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "signature.*")
+    return signed.withColumn("line", F.monotonically_increasing_id())
 
 
 def _may_match(share: Fraction) -> Column:
@@ -131,39 +132,62 @@ def _may_match(share: Fraction) -> Column:
 
 
 def _entries(firsts: DataFrame) -> DataFrame:
-    return firsts.select(*SIGNATURE, "rare", F.posexplode("prefix").alias("position", "token"))
+    return firsts.select(*SIGNATURE, "common", F.posexplode("prefix").alias("position", "token"))
 
 
-def _partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
-    """The few entries of rare tokens that another line passes the filters with. A semi join emits no pairs."""
-    rare = _entries(firsts).where("position < rare").drop("rare")
+def _partnered_entries(entries: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """The few entries that another line passes the filters with. Semi joins emit no pairs.
+
+    Of two such entries, the shorter line's lies in about the first half of its prefix. Only those `early`
+    entries are searched, and their tokens are the rarest, so the lists are several times shorter. A second
+    join finds the early entries that have a late partner, so some come twice, which does no harm.
+    """
+    part, whole = share.numerator, share.denominator
+    early = F.expr(f"{whole + part}L * (size - position) >= {2 * part}L * size")
     meets = F.expr("a.token = b.token") & _may_match(share) & F.expr("a.line != b.line")
-    return rare.alias("a").join(rare.alias("b"), meets, "left_semi").select("line", "position", "token")
+    index = entries.where(early).alias("b")
+    finders = scratch.keep(entries.alias("a").join(index, meets, "left_semi"))
+    found = index.join(broadcast_if_small(finders.where(~early)).alias("a"), meets, "left_semi")
+    return finders.union(found).select("line", "position", "token")
 
 
-def _suspect_entries(firsts: DataFrame, partnered: DataFrame, scratch: Scratch) -> DataFrame:
-    """The prefix entries that may lead to a match, with their line's place and their token's salt.
+def _suspect_entries(firsts: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """`line`, `position` and `token` of the prefix entries that may lead to a match.
 
     Entries of common tokens would crowd single tasks in the search for partners, so they go on unchecked.
     """
-    unchecked = _entries(firsts.where("rare < size(prefix)")).where("position >= rare").select(partnered.columns)
-    suspects = scratch.keep(partnered.union(unchecked))
-    lines = firsts.join(broadcast_if_small(suspects.select("line"), 16), "line", "left_semi")
-    return salted(suspects, ["token"], ["line"]).join(lines.select(*SIGNATURE, "place"), "line")
+    entries = _entries(firsts)
+    partnered = _partnered_entries(entries.where("token < common").drop("common"), share, scratch)
+    return partnered.union(entries.where("token >= common").select(partnered.columns))
+
+
+def _described(suspects: DataFrame, firsts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The lines of the suspect entries, and the entries with their line's place and their token's salt."""
+    lines = firsts.select(*SIGNATURE, "place")
+    lines = scratch.keep(lines.join(broadcast_if_small(suspects.select("line"), 16), "line", "left_semi"))
+    return lines, scratch.keep(salted(suspects, ["token"], ["line"]).join(lines, "line"))
+
+
+def _by_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each `doc` with a list of one value for each of its lines.
+
+    A document's lines are scattered by now, so gathering them before the shuffle would gain nothing. The
+    grouping sorts them, which is far quicker when its first key is a plain number.
+    """
+    placed = lines.select("line", "place.*", "place.doc.hash").repartition("hash", "doc")
+    return placed.groupBy("hash", "doc").agg(F.collect_list(value).alias(name)).drop("hash")
 
 
-def _token_sets(texts: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """The hashed `tokens` of each `line` that has entries, read again from its document."""
-    places = entries.select("line", "place.*").distinct()
-    wanted = scratch.keep(places.groupBy("doc").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
+def _token_sets(texts: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `tokens` of each suspect `line` as 64-bit hashes, read again from its document."""
+    wanted = scratch.keep(_by_document(suspects, F.struct("line", "line_no"), "wanted"))
     found = texts.join(broadcast_if_small(wanted, 80 + 32 * F.size("wanted")), "doc")
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda one: one.withField("content", lines[one.line_no])),
     )
     lines = drop_copies(found.select(F.inline(picked)).select("line", "content"), ["line"])
-    tokens = F.array_distinct(F.transform(_words(lines.content), lambda word: F.xxhash64(word)))
-    return lines.select("line", tokens.alias("tokens"))
+    return lines.select("line", F.transform(_words(lines.content), lambda word: F.xxhash64(word)).alias("tokens"))
 
 
 def _is_similar(one: str, other: str, share: Fraction) -> Column:
@@ -216,7 +240,8 @@ def remove_similar_lines(
     Lines end at `\\n`, and their tokens are their distinct lower-cased words. A line goes if its Jaccard
     similarity to any earlier line, kept or not, is at least `threshold`. Earlier means a smaller id, then
     a smaller line number. `removed_lines` lists the numbers, from 0, and `n_kept_lines` counts the lines
-    with words that stay. `counters`, the size of the table of frequencies, and `use_arrow` affect only speed.
+    with words that stay. `counters`, the size of the table of frequencies, is a power of two. It and
+    `use_arrow` affect only speed.
 
     Every row comes back. Lines without words always stay, a null text stays null, and no line or text is
     too long. Null ids come last, and a hash of the text orders different texts that share an id. Rows
@@ -244,22 +269,24 @@ def dedupe_lines(
 def _cleaned(
     docs: DataFrame, threshold: float, id_col: str, text_col: str, counters: int, use_arrow: bool
 ) -> DataFrame:
-    share = exact_share(threshold)
+    share, shift = exact_share(threshold), _counter_shift(counters)
     doc = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     texts = docs.select(doc.alias("doc"), text_of(text_col).alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        longest_list = line_filters.LONGEST_LIST if use_arrow else None
-        frequencies = scratch.keep(_frequency_levels(_token_counts(texts, counters, use_arrow), counters, longest_list))
-        firsts = scratch.keep(_first_occurrences(texts, frequencies, counters, share, use_arrow))
-        partnered = (line_filters.partnered_entries if use_arrow else _partnered_entries)(firsts, share)
-        entries = scratch.keep(_suspect_entries(firsts, partnered, scratch))
-        sets = scratch.keep(_token_sets(texts, entries, scratch))
+    with WorkTables(docs.sparkSession) as scratch:
+        if use_arrow:
+            frequencies = scratch.keep(line_filters.frequency_levels(texts, counters, COMMON_SHARE))
+            firsts = scratch.keep(line_filters.first_occurrences(texts, frequencies, share))
+            suspects = line_filters.suspect_entries(firsts, share)
+        else:
+            firsts = scratch.keep(_signatures(_distinct_lines(texts), shift, share))
+            suspects = _suspect_entries(firsts, share, scratch)
+        suspect_lines, entries = _described(scratch.keep(suspects), firsts, scratch)
+        sets = scratch.keep(_token_sets(texts, suspect_lines, scratch))
         settled = scratch.keep(_matching_a_leader(entries, sets, share, scratch))
-        others = _matching_any_earlier(entries.join(settled, "line", "left_anti"), entries, sets, share, scratch)
+        unsettled = entries.join(broadcast_if_small(settled, 32), "line", "left_anti")
+        others = _matching_any_earlier(unsettled, entries, sets, share, scratch)
         staying = firsts.join(broadcast_if_small(settled.union(scratch.keep(others)), 32), "line", "left_anti")
-        # A document's lines are scattered by now, so gathering them before the shuffle would gain nothing.
-        by_doc = staying.select("place.*").repartition("doc").groupBy("doc")
-        kept = materialize(by_doc.agg(F.collect_list("line_no").alias("kept")))
+        kept = materialize(_by_document(staying, F.col("line_no"), "kept"))
 
     def rewrite(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import as_binary, as_lists, flat, flat_bytes, offsets_of, ranges, row_sums, text_slices
+from offerlake.llm.frames import WORD
+from offerlake.operators.ranking import first_per_group
 
 LEVEL_BITS = 7
+LEVELS_PER_DOUBLING = 2
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BUCKET_ENTRIES = 250_000
 PACKED_ENTRIES = 1_000_000
@@ -55,7 +58,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 
 
-def count_tokens(lowered: DataFrame, counters: int) -> DataFrame:
+def _count_tokens(lowered: DataFrame, counters: int) -> DataFrame:
     """From one column of lower-cased texts, the `count` of each counter `id` in each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +70,21 @@ def count_tokens(lowered: DataFrame, counters: int) -> DataFrame:
     return lowered.mapInArrow(count, "id long, count long")
 
 
+def frequency_levels(texts: DataFrame, counters: int, common_share: float) -> DataFrame:
+    """One row: the logarithmic frequency `levels` of all counters, and the level from which tokens are `common`."""
+
+    def level(count: Column) -> Column:
+        return F.floor(F.log2(count + 1) * LEVELS_PER_DOUBLING)
+
+    counts = _count_tokens(texts.select(F.lower("text")), counters).groupBy("id").agg(F.sum("count").alias("count"))
+    every = texts.sparkSession.range(counters).join(counts, "id", "left").fillna(0)
+    in_order = F.sort_array(F.collect_list(F.col("id") * 128 + level(F.col("count"))))
+    return every.agg(
+        F.transform(in_order, lambda packed: (packed % 128).cast("tinyint")).alias("levels"),
+        (level(F.least(F.sum("count") * common_share, F.lit(LONGEST_LIST))) + 1).alias("common"),
+    )
+
+
 def _signatures(lines: pa.Array, levels: np.ndarray, common: int, share: Fraction) -> pa.StructArray:
     words, offsets = _word_hashes(lines)
     codes, hashes = pd.factorize(words, size_hint=len(words) // 4)
@@ -94,7 +112,7 @@ def _signatures(lines: pa.Array, levels: np.ndarray, common: int, share: Fractio
     return pa.record_batch(signature).to_struct_array()
 
 
-def signature(lowered_line: Column, frequencies: DataFrame, share: Fraction) -> Column:
+def _signature(lowered_line: Column, frequencies: DataFrame, share: Fraction) -> Column:
     """The signature of a line that has a word. The one row of `frequencies` has a byte per counter."""
     table = frequencies.toArrow()
     levels = frequencies.sparkSession.sparkContext.broadcast(table["levels"][0].values.to_numpy())
@@ -107,6 +125,18 @@ def signature(lowered_line: Column, frequencies: DataFrame, share: Fraction) ->
     return sign(lowered_line)
 
 
+def first_occurrences(texts: DataFrame, frequencies: DataFrame, share: Fraction) -> DataFrame:
+    """One row per distinct line: a number `line`, the `place` where it first occurs, and its signature."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    signed = lines.where(F.col("content").rlike(WORD)).select(
+        F.unhex(F.md5("content")).alias("digest"),
+        F.struct("doc", "line_no").alias("place"),
+        _signature(F.lower("content"), frequencies, share).alias("signature"),
+    )
+    firsts = first_per_group(signed, ["digest"], ["place"])
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "signature.*")
+
+
 def _rare_entries(lines: pa.RecordBatch) -> np.ndarray:
     tokens, offsets = flat(lines["prefix"])
     rare = lines["rare"].to_numpy()
@@ -146,7 +176,7 @@ def _partnered(entries: np.ndarray, share: Fraction) -> np.ndarray:
     return entries[found]
 
 
-def partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
+def _partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
     """`line`, `position` and `token` of the rare prefix entries that another entry passes the filters with."""
     buckets = math.ceil((firsts.agg(F.sum("rare")).first()[0] or 1) / BUCKET_ENTRIES)
 
@@ -165,3 +195,9 @@ def partnered_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
 
     blocks = firsts.drop("place").mapInArrow(pack, "bucket long, entries binary")
     return blocks.groupBy("bucket").applyInArrow(sift, "line long, position int, token int")
+
+
+def suspect_entries(firsts: DataFrame, share: Fraction) -> DataFrame:
+    """The partnered entries of rare tokens, and all entries of common ones."""
+    entries = firsts.where("rare < size(prefix)").selectExpr("line", "rare", "posexplode(prefix) AS (position, token)")
+    return _partnered_entries(firsts, share).union(entries.where("position >= rare").drop("rare"))

@@ -1,11 +1,14 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlake.llm import joins, line_dedup, line_filters
 from offerlake.llm.line_dedup import dedupe_lines, remove_similar_lines
-from offerlake.sources.scratch import Scratch
+from offerlake.llm.queries import read_corpus_table
+from offerlake.llm.work_tables import SHUFFLE_CLEANUP, WorkTables
 from tests.compare import values_of
 from tests.llm.corpus import assert_query_equals_its_statement, made_up_words, plan_of, table, words_of
 
@@ -98,18 +101,38 @@ def test_an_empty_table_stays_empty(spark, use_arrow):
     assert remove_similar_lines(table(spark, []), counters=64, use_arrow=use_arrow).count() == 0
 
 
-def test_the_default_form_needs_no_python(spark, monkeypatch):
-    plans, keep = [], Scratch.keep
+def test_words_with_equal_hashes_neither_lose_nor_make_a_match(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    alike = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    one, other = min(values_of(alike.where("size(words) = 2"), "words"))[0]
+    texts = [f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y", f"{other} x y", one, other]
+    cleaned = remove_similar_lines(table(spark, enumerate(texts)), counters=64)
+    assert values_of(cleaned, "doc_id", "clean_text", "removed_lines") == brute_force(texts, Fraction(4, 5))
+
+
+def test_the_default_form_needs_no_python_and_splits_the_texts_once(spark, monkeypatch, data_root):
+    steps, keep = [], WorkTables.keep
 
     def note_and_keep(scratch, rows):
-        plans.append(plan_of(rows))
+        if not steps:
+            rows.collect()
+        steps.append(plan_of(rows))
         return keep(scratch, rows)
 
-    monkeypatch.setattr(Scratch, "keep", note_and_keep)
-    plans.append(plan_of(remove_similar_lines(table(spark, [(1, "a b")]), counters=64)))
-    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
+    monkeypatch.setattr(WorkTables, "keep", note_and_keep)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    docs = read_corpus_table(spark, str(data_root / "sf0.001"))
+    steps.append(plan_of(remove_similar_lines(docs, counters=4096)))
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+    assert not any("Python" in plan or "Arrow" in plan for plan in steps)
+    assert re.search(r"ReusedExchange \[digest", steps[0])
     # The table of frequencies is looked up in place, and never copied into the rows.
-    assert not any("AS levels" in plan for plan in plans[1:])
+    assert "AS masks" not in steps[0]
+
+
+def test_counters_must_be_a_power_of_two(spark):
+    with pytest.raises(ValueError):
+        remove_similar_lines(table(spark, []), counters=1000)
 
 
 def test_a_threshold_must_be_a_share(spark):
