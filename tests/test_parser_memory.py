@@ -80,3 +80,8 @@ def in_small_batches(spark, monkeypatch, tmp_path):
 def test_pagination_is_cut_in_small_batches(in_small_batches):
     rows, pages = in_small_batches("cut_pagination", "outcome", "new_keys")
     assert rows == [("kept", 1)] * pages
+
+
+def test_a_dry_run_parses_small_batches(in_small_batches):
+    rows, pages = in_small_batches("collect_dry_run", "sample_no", "promotions")
+    assert rows == [(number, pages) for number in range(1, 6)]
