@@ -85,3 +85,8 @@ def test_pagination_is_cut_in_small_batches(in_small_batches):
 def test_a_dry_run_parses_small_batches(in_small_batches):
     rows, pages = in_small_batches("collect_dry_run", "sample_no", "promotions")
     assert rows == [(number, pages) for number in range(1, 6)]
+
+
+def test_a_persisted_run_parses_small_batches(in_small_batches):
+    rows, pages = in_small_batches("collect_run_summary", "collected", "inserted", "duplicates")
+    assert rows == [(pages, 0, pages)]
