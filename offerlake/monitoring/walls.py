@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.collection.extraction import DEFAULT_SELECTORS, Selectors
+from offerlake.collection.extraction import DEFAULT_SELECTORS, Selectors, feed_parser
 from offerlake.collection.normalization import valid_cards
 from offerlake.collection.page_classes import WALL_MARKERS, carries_marker, page_class
 from offerlake.functions.http import succeeded
@@ -43,7 +43,7 @@ def _describe_pages(pages: DataFrame, selectors: Selectors, markers: Sequence[st
     input_names = F.regexp_extract_all(html, F.lit(_INPUT_NAME))
     inputs = F.transform(input_names, lambda name: F.concat(F.lit("asks for "), name))
     return (
-        use_all_cores(pages.where(succeeded()))
+        feed_parser(pages.where(succeeded()))
         .withColumn("offers", F.size(valid_cards(selectors.cards())))
         .withColumns({"marked": carries_marker(markers), "redirect": _redirect()})
         .withColumn("signs", F.array_append(inputs, F.concat(F.lit("redirects to "), "redirect")))

@@ -90,3 +90,8 @@ def test_a_dry_run_parses_small_batches(in_small_batches):
 def test_a_persisted_run_parses_small_batches(in_small_batches):
     rows, pages = in_small_batches("collect_run_summary", "collected", "inserted", "duplicates")
     assert rows == [(pages, 0, pages)]
+
+
+def test_walls_are_sought_in_small_batches(in_small_batches):
+    rows, _ = in_small_batches("detect_unmarked_walls", "wall_id")
+    assert rows == []
