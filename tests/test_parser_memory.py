@@ -95,3 +95,8 @@ def test_a_persisted_run_parses_small_batches(in_small_batches):
 def test_walls_are_sought_in_small_batches(in_small_batches):
     rows, _ = in_small_batches("detect_unmarked_walls", "wall_id")
     assert rows == []
+
+
+def test_cards_are_extracted_in_small_batches(in_small_batches):
+    rows, pages = in_small_batches("extract_cards", "card_index", "price_fraction")
+    assert rows == [(0, "100")] * pages
