@@ -100,3 +100,8 @@ def test_walls_are_sought_in_small_batches(in_small_batches):
 def test_cards_are_extracted_in_small_batches(in_small_batches):
     rows, pages = in_small_batches("extract_cards", "card_index", "price_fraction")
     assert rows == [(0, "100")] * pages
+
+
+def test_selectors_are_learned_in_small_batches(in_small_batches):
+    rows, pages = in_small_batches("propose_selectors", "field", "proposed_selector", "confirmed_cards")
+    assert rows == [("seller", ".loja-v2", pages)]
