@@ -5,7 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.collection.extraction import Selectors
+from offerlake.collection.extraction import Selectors, feed_parser
 from offerlake.collection.normalization import normalize_offers, valid_cards
 from offerlake.functions.cards import seller_name
 from offerlake.functions.columns import all_of, any_of
@@ -13,7 +13,6 @@ from offerlake.functions.http import succeeded
 from offerlake.functions.markup import Selector
 from offerlake.functions.money import is_promotion, parse_price
 from offerlake.operators.ranking import drop_copies
-from offerlake.operators.skew import use_all_cores
 from offerlake.schemas import PAGE_ID
 from offerlake.sources.editions import new_edition
 from offerlake.sources.scratch import materialize
@@ -57,7 +56,7 @@ def reextract_changed_pages(
     """
     carried = [*PAGE_ID, "run_ts", "source", "collected_at"]
     changed = materialize(
-        use_all_cores(pages.where(succeeded() & _may_differ(old, new)))
+        feed_parser(pages.where(succeeded() & _may_differ(old, new)))
         .select(*carried, old.cards().alias("old_cards"), new.cards().alias("cards"))
         .withColumns({"old": valid_cards("old_cards"), "new": valid_cards("cards")})
         .select(*carried, "cards", _counts("old").alias("old"), _counts("new").alias("new"))

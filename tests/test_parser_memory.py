@@ -105,3 +105,8 @@ def test_cards_are_extracted_in_small_batches(in_small_batches):
 def test_selectors_are_learned_in_small_batches(in_small_batches):
     rows, pages = in_small_batches("propose_selectors", "field", "proposed_selector", "confirmed_cards")
     assert rows == [("seller", ".loja-v2", pages)]
+
+
+def test_pages_are_read_again_in_small_batches(in_small_batches):
+    rows, pages = in_small_batches("reextract_changed_layout", "old_sellers", "new_sellers")
+    assert rows == [(0, 1)] * pages
