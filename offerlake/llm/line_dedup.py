@@ -13,13 +13,13 @@ A line keeps one hash for each distinct word, so words with equal hashes can add
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.columns import any_of
 from offerlake.llm import line_filters
-from offerlake.llm.frames import WORD, exact_share, let, restore_row, text_of, whole_row
+from offerlake.llm.frames import SPACE, WORD, exact_share, let, restore_row, text_of, whole_row
 from offerlake.llm.joins import broadcast_if_small, salted, spread_join, under_every_salt
 from offerlake.llm.work_tables import WorkTables
 from offerlake.operators.ranking import drop_copies, first_per_group
@@ -36,9 +36,9 @@ SIGNATURE = ("line", "size", "bits", "half_bits")
 
 
 def _words(line: Column) -> Column:
-    """The distinct lower-cased words. Replacing and splitting single characters is much faster than a pattern."""
-    spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower(line))
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    """The distinct lower-cased words. A line spaced by blanks alone is split without a pattern, which is faster."""
+    mixed, lowered = any_of(line.contains(space) for space in "\t\v\f\r"), F.lower(line)
+    return F.array_except(F.when(mixed, F.split(lowered, SPACE)).otherwise(F.split(lowered, " ")), F.array(F.lit("")))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:

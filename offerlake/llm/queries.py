@@ -43,7 +43,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that are at least 80% like an earlier line."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    cleaned = line_dedup.remove_similar_lines(docs, use_arrow=True)
+    cleaned = line_dedup.remove_similar_lines(docs)
     return cleaned.selectExpr("doc_id", "clean_text AS text", "n_kept_lines", "size(removed_lines) AS n_removed_lines")
 
 

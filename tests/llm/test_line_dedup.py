@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.llm import joins, line_dedup, line_filters
 from offerlake.llm.line_dedup import dedupe_lines, remove_similar_lines
-from offerlake.llm.queries import read_corpus_table
+from offerlake.llm.queries import deduplicated_lines, read_corpus_table
 from offerlake.llm.work_tables import SHUFFLE_CLEANUP, WorkTables
 from tests.compare import values_of
 from tests.llm.corpus import assert_query_equals_its_statement, made_up_words, plan_of, table, words_of
@@ -130,6 +130,21 @@ def test_the_default_form_needs_no_python_and_splits_the_texts_once(spark, monke
     assert "AS masks" not in steps[0]
 
 
+def test_the_query_runs_no_python_and_splits_at_every_kind_of_space(spark, monkeypatch, tmp_path):
+    steps, keep = [], WorkTables.keep
+
+    def note_and_keep(scratch, rows):
+        steps.append(plan_of(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(WorkTables, "keep", note_and_keep)
+    texts = [f"a{space}B c" for space in " \t\v\f\r\xa0"]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = deduplicated_lines(spark, str(tmp_path))
+    assert not any(re.search("Python|Arrow|Pandas", plan) for plan in [*steps, plan_of(cleaned)])
+    assert values_of(cleaned, "doc_id", "text") == list(enumerate([texts[0], "", "", "", "", texts[5]]))
+
+
 def test_counters_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(table(spark, []), counters=1000)
