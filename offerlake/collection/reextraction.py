@@ -10,7 +10,7 @@ from offerlake.collection.normalization import normalize_offers, valid_cards
 from offerlake.functions.cards import seller_name
 from offerlake.functions.columns import all_of, any_of
 from offerlake.functions.http import succeeded
-from offerlake.functions.markup import Selector
+from offerlake.functions.markup import Selector, card_fields_by_layout
 from offerlake.functions.money import is_promotion, parse_price
 from offerlake.operators.ranking import drop_copies
 from offerlake.schemas import PAGE_ID
@@ -55,9 +55,11 @@ def reextract_changed_pages(
     no shuffle, and only changed pages go any further.
     """
     carried = [*PAGE_ID, "run_ts", "source", "collected_at"]
+    found = card_fields_by_layout("html", old_cards=(old.card, old.fields()), cards=(new.card, new.fields()))
     changed = materialize(
         feed_parser(pages.where(succeeded() & _may_differ(old, new)))
-        .select(*carried, old.cards().alias("old_cards"), new.cards().alias("cards"))
+        .select(*carried, found.alias("found"))
+        .select(*carried, "found.*")
         .withColumns({"old": valid_cards("old_cards"), "new": valid_cards("cards")})
         .select(*carried, "cards", _counts("old").alias("old"), _counts("new").alias("new"))
         .where("old != new")

@@ -110,3 +110,35 @@ def test_selectors_are_learned_in_small_batches(in_small_batches):
 def test_pages_are_read_again_in_small_batches(in_small_batches):
     rows, pages = in_small_batches("reextract_changed_layout", "old_sellers", "new_sellers")
     assert rows == [(0, 1)] * pages
+
+
+@pytest.fixture
+def in_large_batches(spark, monkeypatch, tmp_path):
+    """Runs a query on one batch of 8 MB of cards per core, with a parser that refuses to hold over 5 MB of them."""
+    read = markup._CardReader.read
+
+    def read_without_hoarding(reader, pages, *more):
+        before = pa.total_allocated_bytes()
+        for stretch in read(reader, pages, *more):
+            if (held := pa.total_allocated_bytes() - before) > 5 * MEGABYTE:
+                raise MemoryError(f"{held} bytes of cards")
+            yield stretch
+
+    monkeypatch.setattr(markup._CardReader, "read", read_without_hoarding)
+    items = [f"MLB{1_000_000 + number}" for number in range(32 * spark.sparkContext.defaultParallelism)]
+    bodies = [card(item).replace("Item ", "x" * (MEGABYTE // 4)) for item in items]
+    rows = {
+        "offer_pages": [page(html, source_index=index) for index, html in enumerate(bodies)],
+        "price_history": [offer(item) for item in items[:3]],
+        "feed_categories": [],
+    }
+    for name in rows:
+        land(tmp_path / f"{name}.parquet", rows[name], TABLES[name])
+    spark.conf.set(BATCH_SETTING, "64m")
+    yield lambda query, *columns: (values_of(named_queries()[query](spark, str(tmp_path)), *columns), items)
+    spark.conf.unset(BATCH_SETTING)
+
+
+def test_a_dry_run_holds_few_cards_of_a_large_batch(in_large_batches):
+    rows, items = in_large_batches("collect_dry_run", "sample_no", "item_id", "promotions")
+    assert rows == [(number, item, len(items)) for number, item in enumerate(items[:5], 1)]
