@@ -142,3 +142,8 @@ def in_large_batches(spark, monkeypatch, tmp_path):
 def test_a_dry_run_holds_few_cards_of_a_large_batch(in_large_batches):
     rows, items = in_large_batches("collect_dry_run", "sample_no", "item_id", "promotions")
     assert rows == [(number, item, len(items)) for number, item in enumerate(items[:5], 1)]
+
+
+def test_a_persisted_run_holds_few_cards_of_a_large_batch(in_large_batches):
+    rows, items = in_large_batches("collect_run_summary", "collected", "inserted", "duplicates")
+    assert rows == [(len(items), len(items) - 3, 3)]
