@@ -147,3 +147,10 @@ def test_a_dry_run_holds_few_cards_of_a_large_batch(in_large_batches):
 def test_a_persisted_run_holds_few_cards_of_a_large_batch(in_large_batches):
     rows, items = in_large_batches("collect_run_summary", "collected", "inserted", "duplicates")
     assert rows == [(len(items), len(items) - 3, 3)]
+
+
+def test_extraction_holds_few_cards_of_a_large_batch(in_large_batches):
+    rows, items = in_large_batches("extract_cards", "source_index", "title")
+    assert sorted((index, title.count("x"), title.lstrip("x")) for index, title in rows) == [
+        (index, MEGABYTE // 4, item) for index, item in enumerate(items)
+    ]
