backfill_history: shuffle sightings once, by key

Symptom: Rebuilding the history from 0.09 GB of sightings wrote and read 656 MB of shuffle data.
Evidence: Whole rows moved twice: 342 MB by run and key to deduplicate, then 253 MB by key, since the first shuffle had scattered each key's runs.
Fix: Shuffle once by key, in item order so that repeated texts compress, and deduplicate and collapse in that task on a shared sort. Hot items keep the run-by-run plan. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 874 -> 846 s, shuffle 7.97 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.13 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 705 MB; at 6 GB of input CPU 3430 -> 3629 s, shuffle 49.40 -> 15.39 GB, spill 12.20 -> 8.36 GB, read 7.33 -> 13.04 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 707 -> 935 s, shuffle 7.68 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 2.03 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 839 -> 570 MB.

@@ -26,8 +26,9 @@ def keep_real_promotions(offers: DataFrame) -> DataFrame:
 
 def collected_offers(sightings: DataFrame) -> DataFrame:
     """What each run collected: its distinct sightings, keyed and deduplicated, discounted or not."""
-    # Copies share their key, so dropping later pages has already brought them together, nearly in this order.
-    identity = ["execution_id", "dedupe_key", "source_index", "page", "card_index"]
+    # Copies share their key, so dropping later pages has already brought them together. With the key first,
+    # the sort that finds them also serves a later grouping by key.
+    identity = ["dedupe_key", *CARD_ID]
     distinct = drop_copies(dedupe_first_seen(add_dedupe_keys(sightings)), identity)
     return derive_discounts(distinct).select(PLACED_OFFER)
 

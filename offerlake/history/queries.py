@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.collection.runs import run_promotions
 from offerlake.history import audit, changes, merge
 from offerlake.history.archive import archive_stale
+from offerlake.history.backfill import rebuild_history
 from offerlake.history.current import CurrentTable, publish_current_view
 from offerlake.history.recent_window import number_versions
 from offerlake.history.table import HistoryTable, working_copy
@@ -61,9 +61,9 @@ def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new history built from the archive of sightings alone."""
-    promotions = run_promotions(read_table(spark, data_dir, "offer_sightings"))
+    sightings = read_table(spark, data_dir, "offer_sightings")
     history = HistoryTable(spark, Scratch(spark).path("history"))
-    history.create(merge.collapse_runs(merge.as_batch(promotions)))
+    history.create(rebuild_history(sightings))
     return history.rows()
 
 
