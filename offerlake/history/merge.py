@@ -70,18 +70,21 @@ def collapse_runs(batch: DataFrame) -> DataFrame:
     )
 
 
-def _match(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per key of the batch, its `incoming` and `stored` rows and whether the former is `earlier` or `later`."""
+def _match(known: DataFrame, batch: DataFrame, how: str = "left") -> DataFrame:
+    """Per key of the batch, its `incoming` and `stored` rows and whether the former is `earlier` or `later`.
+
+    A full join also gives the known keys that the batch lacks, which are neither.
+    """
 
     def wins(comparison: str, time: str, run: str) -> str:
-        return f"""coalesce(
+        return f"""incoming IS NOT NULL AND coalesce(
             stored.{time} IS NULL OR incoming.{time} {comparison} stored.{time}
             OR incoming.{time} = stored.{time} AND incoming.{run} {comparison} stored.{run}, false)"""
 
     return (
         collapse_runs(batch)
         .selectExpr("dedupe_key", "struct(*) AS incoming")
-        .join(known.selectExpr("dedupe_key", "struct(*) AS stored"), "dedupe_key", "left")
+        .join(known.selectExpr("dedupe_key", "struct(*) AS stored"), "dedupe_key", how)
         .selectExpr(
             "*",
             f"{wins('<', 'inserted_at', 'inserted_by')} AS earlier",
@@ -96,9 +99,17 @@ def _merged(name: str) -> str:
     return f"IF({wins}, incoming.{name}, stored.{name}) AS {name}"
 
 
+def _would_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes these rows for small enough to join them without shuffling the other side."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The history after the batch, with its run marks. A small batch does not shuffle the history."""
+    """The history after the batch, with its run marks. A large batch shuffles the history once, a small one never."""
     history, keys = with_run_marks(history), batch.select("dedupe_key").distinct()
+    if not _would_be_broadcast(keys):
+        return _match(history, batch, "full").selectExpr(*map(_merged, MARKED_HISTORY.names))
     touched = _match(history.join(keys, "dedupe_key", "left_semi"), batch)
     others = history.join(keys, "dedupe_key", "left_anti").select(MARKED_HISTORY.names)
     return touched.selectExpr(*map(_merged, MARKED_HISTORY.names)).unionByName(others)
