@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from offerlake.functions.times import latest_first
 from offerlake.operators.key_set import KeySet
 from offerlake.operators.ranking import first_per_group
+from offerlake.operators.skew import BROADCAST_ROWS
 from offerlake.schemas import HISTORY
 from offerlake.sources.keyed import KeyedTable
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import Scratch, materialize
 
 CURRENT_VIEW = "current_promotions"
 
@@ -43,11 +44,16 @@ class CurrentTable(KeyedTable):
     def create(self, history: DataFrame) -> None:
         """Fill the table from a history, unless it exists already."""
         if not self.exists():
-            self.upsert(current_offers(history))
+            # The write reads its rows twice, first to find its ranges of keys.
+            with Scratch(self.spark) as scratch:
+                self.upsert(scratch.keep(current_offers(history)))
 
     def refresh(self, merged_history: DataFrame, batch: DataFrame) -> DataFrame:
         """Update the items that a merged batch touched, and return those whose current key changed."""
         touched = KeySet(batch, "item_id")
+        if batch.agg(F.approx_count_distinct("item_id")).first()[0] > BROADCAST_ROWS:
+            # A filter for so many items reads its rows twice and shuffles them all, so give it one row per item.
+            merged_history = materialize(current_offers(merged_history.select(HISTORY.names)))
         whole_row = F.struct(*HISTORY.names)
         changes = materialize(
             current_offers(touched.filter(merged_history, spread=["dedupe_key"]))

@@ -1,12 +1,16 @@
 """A batch too large to broadcast gives the same history and current rows, and moves them no more than it must."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from offerlake.history import current
+from offerlake.history.current import CurrentTable, current_offers
 from offerlake.history.merge import merge_history
+from offerlake.operators import key_set, skew
 from offerlake.schemas import HISTORY, STAGED_OFFERS
 from offerlake.sources.tables import read_table
 from tests.builders import land, offer
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
 from tests.shuffles import executed_steps, shuffled
 
 
@@ -22,6 +26,14 @@ def landed(spark, tmp_path):
     return read_back
 
 
+@pytest.fixture
+def every_batch_is_large(setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(key_set, "LISTED_KEYS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(current, "BROADCAST_ROWS", 0)
+
+
 def test_a_merge_shuffles_history_and_batch_once(landed, setting):
     setting("spark.sql.adaptive.enabled", False)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -48,3 +60,42 @@ def test_odd_rows_merge_as_they_do_with_a_small_batch(landed, setting):
 def test_a_refresh_without_broadcasts_equals_its_statement(spark, tables, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(spark, tables, "refresh_current_promotions")
+
+
+def test_a_refresh_of_very_many_items_equals_its_statement(spark, tables, every_batch_is_large):
+    assert_matches_sql(spark, tables, "refresh_current_promotions")
+
+
+def test_a_new_current_table_is_written_from_rows_that_are_ranked_already(spark, landed, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    history, _ = landed([offer(price=100), offer(price=90, hours=1)], [])
+    table, written = CurrentTable(spark, str(tmp_path / "current")), []
+    table.upsert = lambda rows: written.append((rows.count(), shuffled(rows)))
+    table.create(history)
+    assert written == [(1, 0)]
+
+
+def test_a_refresh_of_very_many_items_reads_the_history_once(spark, landed, tmp_path, every_batch_is_large):
+    stored = [offer(f"MLB{n % 4}", price=n, hours=n) for n in range(40)]
+    history, batch = landed(stored, stored[-2:])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        rows_read.add(1)
+        return key
+
+    watched = history.withColumn("dedupe_key", F.udf(counted).asNondeterministic()("dedupe_key"))
+    assert CurrentTable(spark, str(tmp_path / "current")).refresh(watched, batch).count() == 2
+    assert rows_read.value == len(stored)
+
+
+def test_a_refresh_of_very_many_items_writes_only_touched_ones(spark, landed, tmp_path, every_batch_is_large):
+    stored = [offer("MLB1"), offer("MLB2"), offer("MLB3"), offer(None)]
+    staged = [offer("MLB1", 90, hours=1), offer("MLB2", hours=1), offer("MLB4", seller=None), offer(None, 90, hours=1)]
+    history, batch = landed(2 * stored, 2 * staged)
+    table, merged = CurrentTable(spark, str(tmp_path / "current")), merge_history(history, batch)
+    table.create(history.where("item_id IS DISTINCT FROM 'MLB3'"))
+    assert values_of(table.refresh(merged, batch), "item_id", "change") == [("MLB1", "cheaper"), ("MLB4", "new_item")]
+    assert_same_rows(table.rows(), [offer(None), *rows_of(current_offers(merged).where("item_id != 'MLB3'"))])
+    assert table.refresh(merged, batch).isEmpty() and table.refresh(merged, batch.limit(0)).isEmpty()
+    assert table.manifest.version == 2
