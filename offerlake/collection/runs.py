@@ -10,6 +10,9 @@ from offerlake.schemas import CARD_ID, PAGE_ID
 
 DEFAULT_SAMPLE_SIZE = 5
 
+# The columns that decide which sightings a run stages.
+_DECIDING = [*CARD_ID, "marketplace", "item_id", "price", "original_price"]
+
 
 def dedupe_first_seen(offers: DataFrame) -> DataFrame:
     """Keep a key's offers on the first page of its run that shows it, repeats on that page included.
@@ -37,8 +40,10 @@ def run_promotions(sightings: DataFrame) -> DataFrame:
     """Each run's staging batch.
 
     Deduplication comes first, so an undiscounted sighting hides a discounted one on a later page.
+    That is all it can do, so it goes through the shuffle without its texts and times.
     """
-    return keep_real_promotions(collected_offers(sightings))
+    details = {name: F.when(is_promotion(), F.col(name)) for name in sightings.columns if name not in _DECIDING}
+    return keep_real_promotions(collected_offers(sightings.withColumns(details)))
 
 
 def sample_run(promotions: DataFrame, size: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
